@@ -83,19 +83,16 @@ def dense_rank_desc(
     no task ever holds a whole partition group.
     """
     parts = list(partition_by)
-    values = df.select(*parts, value_col).distinct()
-    order = [F.col(p).asc_nulls_first() for p in parts] + [F.col(value_col).desc_nulls_last()]
+    pcols = [f"_ll_p_{i}" for i in range(len(parts))]
+    values = df.select(*[F.col(p).alias(c) for p, c in zip(parts, pcols)], F.col(value_col).alias("_ll_v")).distinct()
+    order = [F.col(c).asc_nulls_first() for c in pcols] + [F.col("_ll_v").desc_nulls_last()]
     indexed = dense_index(values, order, "_ll_idx", num_partitions)
-    first = indexed.groupBy(*parts).agg(F.min("_ll_idx").alias("_ll_base"))
-    ranks = (
-        indexed.join(first, [indexed[p].eqNullSafe(first[p]) for p in parts])
-        .select(
-            *[indexed[p].alias(f"_ll_p_{i}") for i, p in enumerate(parts)],
-            indexed[value_col].alias("_ll_v"),
-            (indexed["_ll_idx"] - first["_ll_base"] + F.lit(1)).cast("int").alias(rank_name),
-        )
+    first = indexed.groupBy(*pcols).agg(F.min("_ll_idx").alias("_ll_base"))
+    first = first.select(*[F.col(c).alias(f"{c}_b") for c in pcols], "_ll_base")
+    ranks = indexed.join(first, [F.col(c).eqNullSafe(F.col(f"{c}_b")) for c in pcols]).select(
+        *pcols, "_ll_v", (F.col("_ll_idx") - F.col("_ll_base") + F.lit(1)).cast("int").alias(rank_name)
     )
-    cond = [df[p].eqNullSafe(ranks[f"_ll_p_{i}"]) for i, p in enumerate(parts)]
-    cond.append(df[value_col].eqNullSafe(ranks["_ll_v"]))
+    cond = [F.col(p).eqNullSafe(F.col(c)) for p, c in zip(parts, pcols)]
+    cond.append(F.col(value_col).eqNullSafe(F.col("_ll_v")))
     joined = df.join(ranks, cond, "left")
-    return joined.drop(*[f"_ll_p_{i}" for i in range(len(parts))], "_ll_v")
+    return joined.drop(*pcols, "_ll_v")

@@ -1,0 +1,4 @@
+"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL states,
+over views named after the raw entities. Used by the tests to compare."""
+
+ORACLE_SQL: dict[str, str] = {}
