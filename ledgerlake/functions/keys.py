@@ -13,18 +13,34 @@ instead:
 4. join the offsets back (broadcast: one row per partition, a bound fixed by
    the partition count) and add the row's position within its partition.
 
-A repartition with an explicit partition count is never coalesced by AQE,
-and the sort inside each partition makes positions reproducible, so a
-recomputed task assigns the same numbers.
+The tagged rows are persisted before steps 3 and 4 read them, so both read
+one computation: range boundaries come from sampling, and two independent
+evaluations of the plan could sample differently. A recomputed cache block
+reads the same shuffle partition under the same, already fixed, boundaries
+and sorts it the same way, so it gets the same numbers. Callers release the
+cached rows with ``release_cached`` once the keyed result is written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import threading
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_CACHED: list[DataFrame] = []
+_CACHED_LOCK = threading.Lock()
+
+
+def release_cached() -> None:
+    """Unpersist the tagged rows kept by ``dense_index`` calls so far."""
+    with _CACHED_LOCK:
+        while _CACHED:
+            _CACHED.pop().unpersist()
+
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -51,7 +67,9 @@ def dense_index(
     ranged = df.repartitionByRange(_partitions(df, num_partitions), *cols).sortWithinPartitions(*cols)
     tagged = ranged.withColumns(
         {"_ll_part": F.spark_partition_id(), "_ll_pos": F.monotonically_increasing_id()}
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    with _CACHED_LOCK:
+        _CACHED.append(tagged)
     counts = tagged.groupBy("_ll_part").agg(
         F.count(F.lit(1)).alias("_ll_n"), F.min("_ll_pos").alias("_ll_first")
     )

@@ -14,9 +14,18 @@ from pyspark.sql import functions as F
 
 from . import money as M
 
-NET = F.col("net_sales_signed")
-IS_INVOICE = F.col("source_document_type") == F.lit("invoice")
-IS_CREDIT = F.col("source_document_type") == F.lit("credit_memo")
+
+
+def net() -> Column:
+    return F.col("net_sales_signed")
+
+
+def is_invoice() -> Column:
+    return F.col("source_document_type") == F.lit("invoice")
+
+
+def is_credit() -> Column:
+    return F.col("source_document_type") == F.lit("credit_memo")
 
 
 def sales_parts(customer_col: str = "customer_key", active_needs_value: bool = True) -> list[Column]:
@@ -25,15 +34,15 @@ def sales_parts(customer_col: str = "customer_key", active_needs_value: bool = T
     Active customers count customers with a non-zero net line; with
     ``active_needs_value=False`` every customer with a row counts.
     """
-    active = F.when(NET != 0, F.col(customer_col)) if active_needs_value else F.col(customer_col)
+    active = F.when(net() != 0, F.col(customer_col)) if active_needs_value else F.col(customer_col)
     return [
-        M.sum0(NET).alias("net_sales"),
+        M.sum0(net()).alias("net_sales"),
         M.sum0(F.col("cogs_signed")).alias("cogs"),
         M.sum0(F.col("gross_sales_signed")).alias("gross_sales"),
         M.sum0(F.col("quantity_signed")).alias("units_sold"),
         M.sum0(F.col("discount_signed")).alias("discount_value"),
-        M.sum0(F.when(IS_INVOICE, NET)).alias("invoice_sales"),
-        M.sum0(F.when(IS_CREDIT, NET)).alias("credit_memo_sales"),
+        M.sum0(F.when(is_invoice(), net())).alias("invoice_sales"),
+        M.sum0(F.when(is_credit(), net())).alias("credit_memo_sales"),
         F.count_distinct(active).alias("active_customers"),
         F.count(F.lit(1)).alias("sales_rows"),
     ]

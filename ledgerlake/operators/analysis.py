@@ -311,7 +311,7 @@ def hierarchy_matrix(
     if prior_rows is not None:
         p = (
             prior_rows.rollup(*levels)
-            .agg(M.sum0(K.NET).alias("net_sales_py"), F.grouping_id().alias("_gid"))
+            .agg(M.sum0(K.net()).alias("net_sales_py"), F.grouping_id().alias("_gid"))
             .withColumn("level", _level_column(levels, names))
             .drop("_gid")
         )
@@ -363,7 +363,7 @@ TOP_SALESPEOPLE = "rank int, salesperson_id string, display_name string, net_sal
 def top_salespeople(star: Mapping[str, DataFrame], n: int = 10) -> DataFrame:
     """The ``n`` salespeople with the highest net sales over all dates."""
     by_sp = (
-        star["fact_sales"].groupBy("salesperson_key").agg(M.sum0(K.NET).alias("net_sales"))
+        star["fact_sales"].groupBy("salesperson_key").agg(M.sum0(K.net()).alias("net_sales"))
         .join(star["dim_salesperson"].select("salesperson_key", "salesperson_id", "display_name"), "salesperson_key")
     )
     return conform(top_n(by_sp, "net_sales", ["salesperson_id"], n), TOP_SALESPEOPLE)
@@ -432,7 +432,7 @@ def monthly_trend(star: Mapping[str, DataFrame]) -> DataFrame:
         period.sales().groupBy(R._month_key(F.col("date_key")).alias("_ym")).agg(*K.sales_parts())
     )
     prev = period.prior_sales().groupBy((R._month_key(F.col("date_key")) + 100).alias("_ym")).agg(
-        M.sum0(K.NET).alias("_py")
+        M.sum0(K.net()).alias("_py")
     )
     out = cur.join(prev, "_ym", "left").select(
         R._year_month(F.col("_ym")).alias("year_month"),
@@ -450,7 +450,7 @@ def top_categories(star: Mapping[str, DataFrame], n: int = 10) -> DataFrame:
     period = ReportingPeriod(star)
     rows = _with_product(period.sales(), star, "category_code", "category_name")
     by_cat = rows.groupBy("category_code").agg(
-        F.max("category_name").alias("category_name"), M.sum0(K.NET).alias("net_sales")
+        F.max("category_name").alias("category_name"), M.sum0(K.net()).alias("net_sales")
     )
     return conform(top_n(by_cat, "net_sales", ["category_code"], n), TOP_CATEGORIES)
 
@@ -678,7 +678,7 @@ def kpi_cards(star: Mapping[str, DataFrame], positions: DataFrame) -> DataFrame:
     at the latest snapshot."""
     period = ReportingPeriod(star)
     s = K.with_sales_finals(period.sales().agg(*K.sales_parts()))
-    py = period.prior_sales().agg(M.sum0(K.NET).alias("_py"))
+    py = period.prior_sales().agg(M.sum0(K.net()).alias("_py"))
     o = period.orders().agg(*K.order_parts()).withColumns(K.order_finals())
     inv = R.inventory_totals(positions)
     cogs = R.cogs_trailing_365d(star["fact_sales"], star["fact_inventory_snapshot"]).select(F.col("cogs").alias("_cogs"))

@@ -124,8 +124,8 @@ def sales_growth_row(sales: DataFrame) -> DataFrame:
         sales.select("date_key", "net_sales_signed")
         .crossJoin(F.broadcast(bounds))
         .agg(
-            M.sum0(F.when((d > F.col("_y1_key")) & (d <= F.col("_m_key")), K.NET)).alias("current_12m_sales"),
-            M.sum0(F.when((d > F.col("_y2_key")) & (d <= F.col("_y1_key")), K.NET)).alias("previous_12m_sales"),
+            M.sum0(F.when((d > F.col("_y1_key")) & (d <= F.col("_m_key")), K.net())).alias("current_12m_sales"),
+            M.sum0(F.when((d > F.col("_y2_key")) & (d <= F.col("_y1_key")), K.net())).alias("previous_12m_sales"),
         )
     )
     return row.withColumn(
@@ -564,7 +564,7 @@ NET_SALES_PRIOR_YEAR = (
 def net_sales_prior_year(sales: DataFrame) -> DataFrame:
     """Net sales per month beside the same calendar month a year earlier
     (whole month to whole month) and the growth between them."""
-    monthly = sales.groupBy(_month_key(F.col("date_key")).alias("_ym")).agg(M.sum0(K.NET).alias("net_sales"))
+    monthly = sales.groupBy(_month_key(F.col("date_key")).alias("_ym")).agg(M.sum0(K.net()).alias("net_sales"))
     prior = monthly.select((F.col("_ym") + 100).alias("_ym"), F.col("net_sales").alias("_py"))
     out = monthly.join(prior, "_ym", "left").select(
         _year_month(F.col("_ym")).alias("year_month"),

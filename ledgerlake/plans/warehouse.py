@@ -16,12 +16,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 import threading
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import DEFAULT_SNAPSHOT_DATE
+from ..functions.keys import release_cached
 from ..operators import dimensions, facts, staging
 from ..session import new_run_dir
 from ..sources.raw import RawTables
@@ -34,6 +36,7 @@ STAR_TABLES = DIMENSIONS + FACTS
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return a reader of the files."""
     df.write.mode("overwrite").parquet(path)
+    release_cached()
     return df.sparkSession.read.parquet(path)
 
 
@@ -103,11 +106,11 @@ class Warehouse:
             "dim_salesperson": dimensions.dim_salesperson(self.raw),
         }
 
-    def build_facts(self, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Lazy fact tables over the given dimensions."""
+    def fact_builders(self, dims: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+        """Builders of the lazy fact tables over the given dimensions."""
         values = self.raw.unique("value_entry")
         return {
-            "fact_sales": facts.fact_sales(
+            "fact_sales": lambda: facts.fact_sales(
                 self.stg_sales_document_line,
                 values,
                 dims["dim_date"],
@@ -116,7 +119,7 @@ class Warehouse:
                 dims["dim_warehouse"],
                 dims["dim_salesperson"],
             ),
-            "fact_sales_order": facts.fact_sales_order(
+            "fact_sales_order": lambda: facts.fact_sales_order(
                 self.stg_sales_order_line,
                 dims["dim_date"],
                 dims["dim_customer"],
@@ -124,10 +127,10 @@ class Warehouse:
                 dims["dim_warehouse"],
                 dims["dim_salesperson"],
             ),
-            "fact_inventory_movement": facts.fact_inventory_movement(
+            "fact_inventory_movement": lambda: facts.fact_inventory_movement(
                 self.stg_inventory_movement, values, dims["dim_date"], dims["dim_product"], dims["dim_warehouse"]
             ),
-            "fact_inventory_snapshot": facts.fact_inventory_snapshot(
+            "fact_inventory_snapshot": lambda: facts.fact_inventory_snapshot(
                 self.stg_inventory_balance, dims["dim_date"], dims["dim_product"], dims["dim_warehouse"]
             ),
         }
@@ -135,8 +138,14 @@ class Warehouse:
     def write_star(self, location: str) -> dict[str, DataFrame]:
         """Build and write all nine tables under ``location``; dimensions
         first so that the facts join against the written dimensions."""
-        dims = {name: write_table(df, f"{location}/{name}") for name, df in self.build_dimensions().items()}
-        fcts = {name: write_table(df, f"{location}/{name}") for name, df in self.build_facts(dims).items()}
+        dims = {}
+        for name, df in self.build_dimensions().items():
+            dims[name] = write_table(df, f"{location}/{name}")
+        fcts = {}
+        for name, build in self.fact_builders(dims).items():
+            # Built right before its write: surrogate keys keep their numbered
+            # rows cached only until the table is written.
+            fcts[name] = write_table(build(), f"{location}/{name}")
         return {**dims, **fcts}
 
     @property
