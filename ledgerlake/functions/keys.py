@@ -114,3 +114,68 @@ def dense_rank_desc(
     cond.append(F.col(value_col).eqNullSafe(F.col("_ll_v")))
     joined = df.join(ranks, cond, "left")
     return joined.drop(*pcols, "_ll_v")
+
+
+def dense_ranks_desc(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    id_cols: Sequence[str],
+    ranks: dict[str, str],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Several dense ranks in one pass: ``ranks`` maps each rank column to
+    the value column it ranks (highest first, NULL last, ties share a rank)
+    within ``partition_by``. ``id_cols`` identify a row of ``df``.
+
+    All (partition, metric, value) triples are numbered by a single
+    ``dense_index``; a rank is the triple's number minus the first number of
+    its (partition, metric) group, plus one. Decimal and floating values are
+    kept in separate columns so that no value is rounded before ranking.
+    """
+    parts = list(partition_by)
+    ids = list(id_cols)
+    names = list(ranks)
+    dec_type = "decimal(38,4)"
+    long_rows = None
+    for i, rank_name in enumerate(names):
+        col = ranks[rank_name]
+        is_dec = str(df.schema[col].dataType).startswith("Decimal")
+        piece = df.select(
+            *ids,
+            *[p for p in parts if p not in ids],
+            F.lit(i).alias("_ll_m"),
+            (F.col(col).cast(dec_type) if is_dec else F.lit(None).cast(dec_type)).alias("_ll_vd"),
+            (F.lit(None).cast("double") if is_dec else F.col(col).cast("double")).alias("_ll_vf"),
+        )
+        long_rows = piece if long_rows is None else long_rows.unionByName(piece)
+    pcols = [f"_ll_p_{i}" for i in range(len(parts))]
+    triples = long_rows.select(
+        *[F.col(p).alias(c) for p, c in zip(parts, pcols)], "_ll_m", "_ll_vd", "_ll_vf"
+    ).distinct()
+    order = (
+        [F.col(c).asc_nulls_first() for c in pcols]
+        + [F.col("_ll_m").asc(), F.col("_ll_vd").desc_nulls_last(), F.col("_ll_vf").desc_nulls_last()]
+    )
+    indexed = dense_index(triples, order, "_ll_idx", num_partitions)
+    base = indexed.groupBy(*pcols, "_ll_m").agg(F.min("_ll_idx").alias("_ll_base"))
+    base = base.select(*[F.col(c).alias(f"{c}_b") for c in pcols], F.col("_ll_m").alias("_ll_m_b"), "_ll_base")
+    numbered = indexed.join(
+        base, [F.col(c).eqNullSafe(F.col(f"{c}_b")) for c in pcols] + [F.col("_ll_m") == F.col("_ll_m_b")]
+    ).select(*pcols, "_ll_m", "_ll_vd", "_ll_vf", (F.col("_ll_idx") - F.col("_ll_base") + F.lit(1)).alias("_ll_r"))
+    cond = [F.col(p).eqNullSafe(F.col(c)) for p, c in zip(parts, pcols)] + [
+        F.col("_ll_m").eqNullSafe(F.col("_ll_m2")),
+        F.col("_ll_vd").eqNullSafe(F.col("_ll_vd2")),
+        F.col("_ll_vf").eqNullSafe(F.col("_ll_vf2")),
+    ]
+    renamed = numbered.select(
+        *pcols,
+        F.col("_ll_m").alias("_ll_m2"),
+        F.col("_ll_vd").alias("_ll_vd2"),
+        F.col("_ll_vf").alias("_ll_vf2"),
+        "_ll_r",
+    )
+    ranked = long_rows.join(renamed, cond, "left")
+    wide = ranked.groupBy(*ids).agg(
+        *[F.max(F.when(F.col("_ll_m") == i, F.col("_ll_r"))).cast("int").alias(name) for i, name in enumerate(names)]
+    )
+    return df.join(wide, ids, "left")

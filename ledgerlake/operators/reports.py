@@ -18,7 +18,7 @@ from ..functions import measures as K
 from ..functions import money as M
 from ..functions.dates import date_key
 from ..functions.frames import conform, union_all
-from ..functions.keys import dense_rank_desc
+from ..functions.keys import dense_ranks_desc
 
 
 def _date(col) -> F.Column:
@@ -275,19 +275,20 @@ def driver_kpis(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFram
     return K.with_sales_finals(union_all([cust, prod, cat]))
 
 
-def sales_margin_drivers(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Driver KPIs with four dense ranks within each entity type (highest
-    first, ties share a rank, NULL last): net sales, gross profit, discount
-    rate and return rate."""
-    df = driver_kpis(sales, dim_customer, dim_product)
-    for value, rank in (
-        ("net_sales", "net_sales_rank"),
-        ("gross_profit", "gross_profit_rank"),
-        ("discount_rate_pct", "discount_rate_rank"),
-        ("return_rate_pct", "return_rate_rank"),
-    ):
-        df = dense_rank_desc(df, ["entity_type"], value, rank)
-    return conform(df, SALES_MARGIN_DRIVERS)
+DRIVER_RANKS = {
+    "net_sales_rank": "net_sales",
+    "gross_profit_rank": "gross_profit",
+    "discount_rate_rank": "discount_rate_pct",
+    "return_rate_rank": "return_rate_pct",
+}
+
+
+def sales_margin_drivers(kpis: DataFrame) -> DataFrame:
+    """Driver KPIs (from ``driver_kpis``) with four dense ranks within each
+    entity type (highest first, ties share a rank, NULL last): net sales,
+    gross profit, discount rate and return rate."""
+    ranked = dense_ranks_desc(kpis, ["entity_type"], ["entity_type", "entity_key"], DRIVER_RANKS)
+    return conform(ranked, SALES_MARGIN_DRIVERS)
 
 
 @dataclass(frozen=True)

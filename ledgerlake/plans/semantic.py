@@ -56,13 +56,16 @@ def sales_margin_monthly(wh: Warehouse) -> DataFrame:
     return R.sales_margin_monthly(wh["fact_sales"], wh["fact_sales_order"])
 
 
-def sales_margin_drivers(wh: Warehouse) -> DataFrame:
+def driver_kpis(wh: Warehouse) -> DataFrame:
     return wh.semantic_table(
-        "sales_margin_drivers",
-        lambda w: R.sales_margin_drivers(w["fact_sales"], w["dim_customer"], w["dim_product"]),
+        "driver_kpis", lambda w: R.driver_kpis(w["fact_sales"], w["dim_customer"], w["dim_product"])
     )
 
 
+def sales_margin_drivers(wh: Warehouse) -> DataFrame:
+    return wh.semantic_table("sales_margin_drivers", lambda w: R.sales_margin_drivers(driver_kpis(w)))
+
+
 def sales_margin_exceptions(wh: Warehouse) -> DataFrame:
     return R.sales_margin_exceptions(sales_margin_drivers(wh), wh["fact_sales"], SCREENS)
 

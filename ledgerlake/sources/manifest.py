@@ -7,9 +7,10 @@ order, nor on the cluster size:
 * every row is encoded as a string where each field is either ``N`` (NULL)
   or ``V<length>:<text>``, so NULL differs from every value (the empty
   string included) and field boundaries are unambiguous;
-* the SHA-256 of that string is cut into four 60-bit numbers, and each is
-  summed over the entity's rows as an exact decimal - addition is
-  commutative, so order does not matter, and a repeated row adds twice;
+* the string is hashed twice with 64-bit xxHash (once plain, once behind a
+  fixed prefix), and both hashes are summed over the entity's rows as exact
+  decimals - addition is commutative, so order does not matter, and a
+  repeated row adds twice;
 * the per-entity sums, row counts and column lists are hashed together on
   the driver (twelve short strings).
 """
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 
 from ..functions.frames import union_all
 
-_SLICES = 4
-_SLICE_HEX = 15
+_SLICES = 2
+# Prefix that makes the second row hash independent of the first.
+_SECOND_HASH_PREFIX = "ledgerlake-row"
 
 
 def manifest(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -51,13 +53,11 @@ def _field(c: Column) -> Column:
 
 
 def row_digest_sums(df: DataFrame) -> DataFrame:
-    """One row: the row count and the four summed 60-bit slices of the rows'
-    SHA-256 digests."""
+    """One row: the row count and the two summed 64-bit hashes of the rows."""
     encoded = F.concat(*[_field(F.col(c)) for c in df.columns]) if df.columns else F.lit("")
-    h = F.sha2(encoded, 256)
     slices = [
-        F.conv(F.substring(h, 1 + i * _SLICE_HEX, _SLICE_HEX), 16, 10).cast("decimal(20,0)")
-        for i in range(_SLICES)
+        F.xxhash64(encoded).cast("decimal(20,0)"),
+        F.xxhash64(F.lit(_SECOND_HASH_PREFIX), encoded).cast("decimal(20,0)"),
     ]
     return df.select(*[s.alias(f"s{i}") for i, s in enumerate(slices)]).agg(
         F.count(F.lit(1)).alias("row_count"),
