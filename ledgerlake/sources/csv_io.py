@@ -37,7 +37,11 @@ CSV_OPTIONS = {
 }
 
 READ_OPTIONS = {
-    **{k: v for k, v in CSV_OPTIONS.items() if k not in ("quoteAll", "emptyValue")},
+    **{k: v for k, v in CSV_OPTIONS.items() if k not in ("quoteAll", "emptyValue", "nullValue")},
+    # An unquoted empty field is NULL; a quoted one ("") is the empty string.
+    # The reader's NULL marker is a character that never occurs in the text,
+    # so that "" is not mistaken for NULL.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "mode": "FAILFAST",
     "enforceSchema": "false",
