@@ -31,15 +31,22 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_CACHED: list[DataFrame] = []
-_CACHED_LOCK = threading.Lock()
+# Tagged rows kept by dense_index, per driver thread, so that tables built
+# concurrently from several threads each release only their own rows.
+_CACHED = threading.local()
+
+
+def _cached() -> list[DataFrame]:
+    if not hasattr(_CACHED, "frames"):
+        _CACHED.frames = []
+    return _CACHED.frames
 
 
 def release_cached() -> None:
-    """Unpersist the tagged rows kept by ``dense_index`` calls so far."""
-    with _CACHED_LOCK:
-        while _CACHED:
-            _CACHED.pop().unpersist()
+    """Unpersist the tagged rows kept by this thread's ``dense_index`` calls."""
+    frames = _cached()
+    while frames:
+        frames.pop().unpersist()
 
 
 def _as_col(c: Column | str) -> Column:
@@ -68,8 +75,7 @@ def dense_index(
     tagged = ranged.withColumns(
         {"_ll_part": F.spark_partition_id(), "_ll_pos": F.monotonically_increasing_id()}
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    with _CACHED_LOCK:
-        _CACHED.append(tagged)
+    _cached().append(tagged)
     counts = tagged.groupBy("_ll_part").agg(
         F.count(F.lit(1)).alias("_ll_n"), F.min("_ll_pos").alias("_ll_first")
     )

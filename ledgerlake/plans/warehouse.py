@@ -17,6 +17,7 @@ import datetime as dt
 import os
 import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,19 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_concurrently(builders: dict[str, Callable[[], DataFrame]], location: str) -> dict[str, DataFrame]:
+    """Build and write independent tables as concurrent Spark jobs.
+
+    Each table is built in its own driver thread right before its write, so
+    the numbered rows its surrogate key caches are released by that thread
+    once the table is written. Spark schedules the jobs side by side, which
+    keeps executors busy while small tables finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(builders))) as pool:
+        futures = {name: pool.submit(lambda n=name, b=build: write_table(b(), f"{location}/{n}")) for name, build in builders.items()}
+        return {name: fut.result() for name, fut in futures.items()}
+
+
 class Warehouse:
     """Staged tables and the star schema built from one set of raw tables."""
 
@@ -138,14 +152,9 @@ class Warehouse:
     def write_star(self, location: str) -> dict[str, DataFrame]:
         """Build and write all nine tables under ``location``; dimensions
         first so that the facts join against the written dimensions."""
-        dims = {}
-        for name, df in self.build_dimensions().items():
-            dims[name] = write_table(df, f"{location}/{name}")
-        fcts = {}
-        for name, build in self.fact_builders(dims).items():
-            # Built right before its write: surrogate keys keep their numbered
-            # rows cached only until the table is written.
-            fcts[name] = write_table(build(), f"{location}/{name}")
+        dim_builders = {name: (lambda df=df: df) for name, df in self.build_dimensions().items()}
+        dims = write_concurrently(dim_builders, location)
+        fcts = write_concurrently(self.fact_builders(dims), location)
         return {**dims, **fcts}
 
     @property

@@ -111,8 +111,12 @@ def read_entity_parquet(spark: SparkSession, path: str, entity: str) -> DataFram
         for f in declared.fields
         if present[f.name] != f.dataType
     ]
-    if wrong:
-        # Parquet physical types that differ from the declaration are cast
-        # explicitly; a value that does not fit fails the job (ANSI casts).
-        return found.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
-    return spark.read.schema(declared).parquet(path)
+    # Columns come out in declared order with declared types; a stored type
+    # that differs is cast explicitly and a value that does not fit fails the
+    # job (ANSI casts). Matching types are selected as they are.
+    return found.select(
+        [
+            (F.col(f.name).cast(f.dataType) if f.name in wrong else F.col(f.name)).alias(f.name)
+            for f in declared.fields
+        ]
+    )
