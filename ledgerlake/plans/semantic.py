@@ -84,3 +84,24 @@ def inventory_by_category(wh: Warehouse) -> DataFrame:
 
 def inventory_by_warehouse(wh: Warehouse) -> DataFrame:
     return R.inventory_by_warehouse(inventory_reporting_position(wh))
+
+
+def register_views(wh: Warehouse, prefix: str = "") -> list[str]:
+    """Register the star schema and the semantic tables as temporary views,
+    so that SQL users can query them with ``spark.sql``. Returns the names."""
+    tables = dict(wh.star)
+    tables.update(
+        {
+            "inventory_position": inventory_position(wh),
+            "inventory_reporting_position": inventory_reporting_position(wh),
+            "inventory_risk_detail": inventory_risk_detail(wh),
+            "kpi_scorecard": kpi_scorecard(wh),
+            "sales_margin_monthly": sales_margin_monthly(wh),
+            "sales_margin_drivers": sales_margin_drivers(wh),
+        }
+    )
+    names = []
+    for name, df in tables.items():
+        df.createOrReplaceTempView(f"{prefix}{name}")
+        names.append(f"{prefix}{name}")
+    return names

@@ -49,6 +49,8 @@ class RawTables(Mapping[str, DataFrame]):
         self._frames = dict(frames)
         self._rules = dict(DEDUP_RULES if dedup_rules is None else dedup_rules)
         self._unique: dict[str, DataFrame] = {}
+        # Derived one-row aggregates shared by several checks, by name.
+        self.memo: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:

@@ -233,3 +233,11 @@ def test_header_total_gap_and_one_leg_transfer(spark):
     transfers = {r["check_name"]: r for r in C.reconcile_transfers(raw).collect()}
     assert not transfers["raw_transfer.legs"]["passed"]
     assert not transfers["raw_transfer.net"]["passed"]
+
+
+def test_views_for_sql_users(spark, wh):
+    names = S.register_views(wh, prefix="t_")
+    assert "t_fact_sales" in names
+    total = spark.sql("SELECT sum(net_sales_signed) AS n FROM t_fact_sales").collect()[0]["n"]
+    kpi = spark.sql("SELECT numeric_value FROM t_kpi_scorecard WHERE kpi_id = 'net_sales'").collect()[0][0]
+    assert float(total) == kpi
