@@ -73,27 +73,20 @@ def _empty(spark: SparkSession) -> DataFrame:
 # Raw layer
 # --------------------------------------------------------------------------
 
-def raw_profile(raw: RawTables, entity: str) -> DataFrame:
-    """One-row profile of an entity as stored: row count, NULL cells per
-    declared NOT NULL column, distinct identifiers and, per business key,
-    complete rows and distinct values. The NULL, primary-key and unique-key
-    checks all read this one aggregate, so each table is scanned once for
-    the three (Spark reuses the identical exchange)."""
-    key = f"profile:{entity}"
+def null_profile(raw: RawTables, entity: str) -> DataFrame:
+    """One-row aggregate of an entity as stored: NULL cells per declared
+    NOT NULL column (one scan for all of them).
+
+    Distinct counts (identifiers, business keys) are kept in aggregates of
+    their own: several distinct counts in one aggregate make Spark expand
+    every row once per distinct group, which costs more than extra scans."""
+    key = f"nulls:{entity}"
     if key not in raw.memo:
         df = raw[entity]
-        aggs = [F.count(F.lit(1)).alias("rows"), F.count_distinct(F.col(schemas.PRIMARY_KEYS[entity])).alias("pk_distinct")]
+        aggs = [F.count(F.lit(1)).alias("rows")]
         for i, c in enumerate(schemas.not_null_columns(entity)):
             if c in df.columns:
                 aggs.append(F.count_if(F.col(c).isNull()).alias(f"null_{i}"))
-        for j, (ent, cols) in enumerate(schemas.UNIQUE_KEYS):
-            if ent != entity:
-                continue
-            complete = F.lit(True)
-            for c in cols:
-                complete = complete & F.col(c).isNotNull()
-            aggs.append(F.count_if(complete).alias(f"uq_complete_{j}"))
-            aggs.append(F.count_distinct(*[F.col(c) for c in cols]).alias(f"uq_distinct_{j}"))
         raw.memo[key] = df.agg(*aggs)
     return raw.memo[key]
 
@@ -113,7 +106,7 @@ def check_required(raw: RawTables, missing: Mapping[str, Sequence[str]] | None =
         cols = [(i, c) for i, c in enumerate(schemas.not_null_columns(entity)) if c in raw[entity].columns]
         if cols:
             parts.append(
-                rows_from(raw_profile(raw, entity), [(f"raw_not_null.{entity}.{c}", F.col(f"null_{i}"), eq0) for i, c in cols])
+                rows_from(null_profile(raw, entity), [(f"raw_not_null.{entity}.{c}", F.col(f"null_{i}"), eq0) for i, c in cols])
             )
     parts.insert(0, rows_from(spark.range(1), present_flags))
     return union_all(parts)
@@ -122,12 +115,11 @@ def check_required(raw: RawTables, missing: Mapping[str, Sequence[str]] | None =
 def check_primary_keys(raw: RawTables) -> DataFrame:
     """Rows beyond the first per identifying value, plus rows with a NULL
     identifier, per entity (exact repeats count)."""
-    return union_all(
-        [
-            rows_from(raw_profile(raw, e), [(f"raw_pk.{e}", F.col("rows") - F.col("pk_distinct"), eq0)])
-            for e in schemas.ENTITIES
-        ]
-    )
+    parts = []
+    for e in schemas.ENTITIES:
+        wide = raw[e].agg((F.count(F.lit(1)) - F.count_distinct(F.col(schemas.PRIMARY_KEYS[e]))).alias("m"))
+        parts.append(rows_from(wide, [(f"raw_pk.{e}", F.col("m"), eq0)]))
+    return union_all(parts)
 
 
 def check_foreign_keys(raw: RawTables) -> DataFrame:
@@ -143,9 +135,12 @@ def check_foreign_keys(raw: RawTables) -> DataFrame:
 def check_unique_keys(raw: RawTables) -> DataFrame:
     """Rows without NULL in the business key minus distinct key values."""
     parts = []
-    for j, (entity, cols) in enumerate(schemas.UNIQUE_KEYS):
-        measured = F.col(f"uq_complete_{j}") - F.col(f"uq_distinct_{j}")
-        parts.append(rows_from(raw_profile(raw, entity), [(f"raw_unique.{entity}.{'+'.join(cols)}", measured, eq0)]))
+    for entity, cols in schemas.UNIQUE_KEYS:
+        complete = F.lit(True)
+        for c in cols:
+            complete = complete & F.col(c).isNotNull()
+        wide = raw[entity].agg((F.count_if(complete) - F.count_distinct(*[F.col(c) for c in cols])).alias("m"))
+        parts.append(rows_from(wide, [(f"raw_unique.{entity}.{'+'.join(cols)}", F.col("m"), eq0)]))
     return union_all(parts)
 
 
