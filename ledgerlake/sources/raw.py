@@ -22,6 +22,7 @@ from . import schemas
 
 # How exact repeats are removed: a column list, "all" for whole-row distinct,
 # or None where the identifying column is unique (no repeats possible).
+# Invoice lines are first clustered by their invoice id (see CLUSTER_BY).
 DEDUP_RULES: dict[str, list[str] | str | None] = {
     "product_category": None,
     "warehouse": None,
@@ -31,13 +32,19 @@ DEDUP_RULES: dict[str, list[str] | str | None] = {
     "sales_order_header": ["sales_order_id"],
     "sales_order_line": None,
     "sales_invoice_header": None,
-    "sales_invoice_line": ["sales_invoice_line_id"],
+    "sales_invoice_line": ["sales_invoice_id", "sales_invoice_line_id"],
     "sales_credit_memo": None,
     "inventory_ledger_entry": ["inventory_ledger_entry_id"],
     "value_entry": None,
 }
 
 
+# Entities hash-partitioned on a column before de-duplication, because every
+# consumer joins or groups them on it: the de-duplication (on a superset of
+# that column) and the following join then share one shuffle instead of two.
+CLUSTER_BY: dict[str, str] = {"sales_invoice_line": "sales_invoice_id"}
+
+
 class MissingEntityError(RuntimeError):
     """An entity, or one of its declared columns, is absent from the input."""
 
@@ -75,6 +82,8 @@ class RawTables(Mapping[str, DataFrame]):
             if rule == "all":
                 df = df.dropDuplicates()
             elif rule:
+                if name in CLUSTER_BY:
+                    df = df.repartition(CLUSTER_BY[name])
                 df = df.dropDuplicates(list(rule))
             self._unique[name] = df
         return self._unique[name]
