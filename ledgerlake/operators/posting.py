@@ -255,29 +255,37 @@ def document_totals(raw: RawTables, tax_rate: Decimal = TAX_RATE) -> DataFrame:
 def calibration_factor(
     raw: RawTables,
     annual_revenue: Decimal,
-    history_start: dt.date,
+    history_start: dt.date | None,
     history_end: dt.date,
     scale_factor: float = 1.0,
 ) -> DataFrame:
     """One row: current net sales, the target and the rescaling factor.
 
     target = annual revenue x years x scale, with years = max(1/12, days /
-    365.25); factor = target / (invoice net - credit net). The job fails
-    when current net sales are not positive.
+    365.25) over the history (from ``history_start``, or from the first
+    order date when it is None, to ``history_end``); factor = target /
+    (invoice net - credit net). The job fails when current net sales are not
+    positive.
     """
-    years = max(1.0 / 12.0, (history_end - history_start).days / 365.25)
-    target = float(annual_revenue) * years * scale_factor
+    start = (
+        lit_date(history_start)
+        if history_start is not None
+        else F.col("_first_order")
+    )
+    first = raw["sales_order_header"].agg(F.min("order_date").alias("_first_order"))
     inv = raw.unique("sales_invoice_line").agg(M.sum0(F.col("net_line_amount")).alias("invoice_net"))
     cr = raw.unique("sales_credit_memo").agg(M.sum0(F.col("net_credit_amount")).alias("credit_net"))
-    row = inv.crossJoin(cr).select(
+    years = F.greatest(F.lit(1.0 / 12.0), F.datediff(lit_date(history_end), start) / F.lit(365.25))
+    target = F.lit(float(annual_revenue)) * years * F.lit(float(scale_factor))
+    row = inv.crossJoin(cr).crossJoin(first).select(
         (F.col("invoice_net") - F.col("credit_net")).alias("current_net_sales"),
-        F.lit(target).alias("target_net_sales"),
+        target.alias("target_net_sales"),
     )
     return row.withColumn(
         "factor",
         F.when(
             F.col("current_net_sales") > 0,
-            F.lit(target) / F.col("current_net_sales").cast("double"),
+            F.col("target_net_sales") / F.col("current_net_sales").cast("double"),
         ).otherwise(
             F.raise_error(F.lit("cannot calibrate revenue: current net sales are not positive")).cast("double")
         ),
@@ -295,7 +303,7 @@ CALIBRATED_COLUMNS = {
 def calibrate_revenue(
     raw: RawTables,
     annual_revenue: Decimal,
-    history_start: dt.date,
+    history_start: dt.date | None,
     history_end: dt.date,
     scale_factor: float = 1.0,
     tax_rate: Decimal = TAX_RATE,

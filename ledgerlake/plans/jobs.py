@@ -92,10 +92,9 @@ def calibrate_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     the first order date to the snapshot date; one row per rescaled entity
     with its main amount before and after."""
     raw = _raw(spark, raw_dir)
-    start = raw["sales_order_header"].agg(F.min("order_date")).collect()[0][0]
     end = _wh(spark, raw_dir).snapshot_date
-    out = posting.calibrate_revenue(raw, CALIBRATION_ANNUAL_REVENUE, start, end)
-    factor = posting.calibration_factor(raw, CALIBRATION_ANNUAL_REVENUE, start, end).select("factor")
+    out = posting.calibrate_revenue(raw, CALIBRATION_ANNUAL_REVENUE, None, end)
+    factor = posting.calibration_factor(raw, CALIBRATION_ANNUAL_REVENUE, None, end).select("factor")
     amount = {
         "product": "standard_sales_price",
         "sales_order_line": "net_line_amount",
