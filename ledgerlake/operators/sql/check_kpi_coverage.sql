@@ -3,8 +3,10 @@ ids AS (SELECT * FROM (VALUES ('net_sales'), ('sales_growth_pct'), ('gross_profi
   ('average_order_value'), ('active_customers'), ('units_sold'), ('discount_value'), ('discount_rate_pct'), ('return_value'),
   ('return_rate_pct'), ('inventory_value'), ('inventory_turnover'), ('stock_coverage_days'), ('slow_moving_inventory_value'),
   ('excess_inventory_value'), ('stockout_risk_sku_count')) t(kpi_id)),
-ex_ids AS (SELECT * FROM {{executive_kpis}}),
-ex AS (SELECT sc.* FROM sc JOIN ex_ids USING (kpi_id)),
+ex_ids AS (SELECT * FROM (VALUES ('net_sales'), ('sales_growth_pct'), ('gross_profit'), ('gross_margin_pct'),
+  ('active_customers'), ('discount_rate_pct'), ('return_rate_pct'), ('inventory_value'), ('slow_moving_inventory_value'),
+  ('excess_inventory_value'), ('stockout_risk_sku_count')) t(kpi_id)),
+ex AS (SELECT * FROM {{executive_kpis}}),
 m AS (
   SELECT 'sem_kpi_coverage' AS check_name,
          (SELECT count(*) FROM ids WHERE kpi_id NOT IN (SELECT kpi_id FROM sc WHERE kpi_id IS NOT NULL))

@@ -10,7 +10,17 @@ i AS (
          sum(excess_inventory_value_60d) AS excess,
          count(DISTINCT product_key) FILTER (WHERE stockout_risk_flag) AS sku
   FROM inventory_position)
-SELECT kpi_id, CAST(v AS DOUBLE) AS numeric_value FROM (
+SELECT kpi_id, CAST(v AS DOUBLE) AS numeric_value,
+       CASE WHEN kpi_id = 'sales_growth_pct' THEN 'latest_12_months_vs_previous_12_months'
+            WHEN kpi_id IN ('order_count', 'average_order_value') THEN 'all_loaded_orders'
+            WHEN kpi_id = 'inventory_value' THEN 'latest_inventory_snapshot'
+            WHEN kpi_id = 'inventory_turnover' THEN 'trailing_365d_cogs_over_current_positive_inventory_value'
+            WHEN kpi_id = 'stock_coverage_days' THEN 'current_on_hand_over_trailing_90d_average_daily_invoice_units'
+            WHEN kpi_id = 'slow_moving_inventory_value' THEN 'no_positive_invoice_units_in_trailing_90_days'
+            WHEN kpi_id = 'excess_inventory_value' THEN 'inventory_above_60_days_of_trailing_90d_average_demand'
+            WHEN kpi_id = 'stockout_risk_sku_count' THEN 'distinct_products_with_open_demand_above_available_quantity'
+            ELSE 'all_loaded_sales' END AS reference_scope
+FROM (
   SELECT 'net_sales' AS kpi_id, CAST(s.net_sales AS DOUBLE) AS v FROM sales_parts s
   UNION ALL SELECT 'sales_growth_pct', CASE WHEN b <> 0 THEN CAST(a - b AS DOUBLE) / abs(CAST(b AS DOUBLE)) * 100 END FROM g
   UNION ALL SELECT 'gross_profit', CAST(net_sales - cogs AS DOUBLE) FROM sales_parts
