@@ -25,10 +25,6 @@ def date_key(col: Column) -> Column:
     return (F.year(col) * 10000 + F.month(col) * 100 + F.dayofmonth(col)).cast("int")
 
 
-def key_to_date(col: Column) -> Column:
-    return F.to_date(col.cast("string"), "yyyyMMdd")
-
-
 def year_month(col: Column) -> Column:
     return F.date_format(col, "yyyy-MM")
 

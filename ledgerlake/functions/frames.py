@@ -39,32 +39,6 @@ def _split_spec(spec: str) -> list[str]:
     return parts
 
 
-def spec_schema(spec: str) -> T.StructType:
-    """StructType for a ``"name type, ..."`` spec (all fields nullable)."""
-    return T.StructType(
-        [T.StructField(p.split(None, 1)[0], _parse_type(p.split(None, 1)[1].strip()), True) for p in _split_spec(spec)]
-    )
-
-
-def _parse_type(kind: str) -> T.DataType:
-    kind = kind.lower()
-    simple = {
-        "string": T.StringType(),
-        "boolean": T.BooleanType(),
-        "int": T.IntegerType(),
-        "bigint": T.LongType(),
-        "double": T.DoubleType(),
-        "date": T.DateType(),
-        "timestamp_ntz": T.TimestampNTZType(),
-    }
-    if kind in simple:
-        return simple[kind]
-    if kind.startswith("decimal"):
-        p, s = kind[kind.index("(") + 1 : kind.index(")")].split(",")
-        return T.DecimalType(int(p), int(s))
-    raise ValueError(f"unsupported type {kind}")
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     frames = list(frames)
     out = frames[0]

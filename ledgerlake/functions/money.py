@@ -27,11 +27,6 @@ def zero() -> Column:
     return F.lit(Decimal("0")).cast(DEC)
 
 
-def to_dec(col: Column | str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast(DEC)
-
-
 def round2(col: Column) -> Column:
     """Round half away from zero to cents."""
     return F.round(col, 2)
@@ -81,10 +76,6 @@ def sum0(col: Column) -> Column:
     return F.coalesce(F.sum(col), zero()).cast(DEC)
 
 
-def sum_dec(col: Column) -> Column:
-    return F.sum(col).cast(DEC)
-
-
 def round4_exact_ratio(num_scaled8: Column, den_int: int) -> Column:
     """round(n / den_int, 4) for a non-negative 8-decimal value n, exactly.
 

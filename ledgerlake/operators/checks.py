@@ -65,10 +65,6 @@ def _count(df: DataFrame, alias: str = "n") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(alias))
 
 
-def _empty(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], CHECK_SCHEMA)
-
-
 # --------------------------------------------------------------------------
 # Raw layer
 # --------------------------------------------------------------------------

@@ -232,16 +232,3 @@ def fact_inventory_snapshot(
     keyed = dense_index(f, ["product_id", "warehouse_id"], "inventory_snapshot_fact_key")
     return conform(keyed, FACT_INVENTORY_SNAPSHOT)
 
-
-def snapshot_date_of(snapshot: DataFrame) -> F.Column:
-    """Date column of a snapshot fact row (from its yyyyMMdd key)."""
-    return F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
-
-
-__all__ = [
-    "fact_sales",
-    "fact_sales_order",
-    "fact_inventory_movement",
-    "fact_inventory_snapshot",
-    "date_key",
-]

@@ -576,4 +576,3 @@ def net_sales_prior_year(sales: DataFrame) -> DataFrame:
     return conform(out, NET_SALES_PRIOR_YEAR)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]

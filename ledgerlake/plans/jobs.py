@@ -482,4 +482,3 @@ def validate_inventory_reports(spark, raw_dir):
     return _suite("validate_inventory_reports", spark, raw_dir)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "dt", "Decimal")]

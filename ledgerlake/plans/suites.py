@@ -86,10 +86,6 @@ def run(suite: str, parts: list[DataFrame]) -> ValidationReport:
     return ValidationReport(suite, frozen, rows)
 
 
-def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
-    return df.filter(F.col("check_name").startswith(prefix))
-
-
 # Parts of each check family, by layer ------------------------------------
 
 def raw_checks(wh: Warehouse) -> dict[str, list[DataFrame]]:
@@ -427,4 +423,4 @@ SUITES = {
 }
 
 
-__all__ = ["ValidationReport", "ValidationFailed", "SUITES", "_prefixed"]
+__all__ = ["ValidationReport", "ValidationFailed", "SUITES"]

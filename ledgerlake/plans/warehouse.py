@@ -165,11 +165,6 @@ class Warehouse:
                 self._star = self.write_star(self.location)
             return self._star
 
-    def adopt_star(self, tables: dict[str, DataFrame]) -> None:
-        """Use already written star tables (for example a published run)."""
-        with self._lock:
-            self._star = dict(tables)
-            self._semantic.clear()
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.star[name]
