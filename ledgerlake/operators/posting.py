@@ -477,3 +477,142 @@ def inventory_balance(raw: RawTables, snapshot_date: dt.date = DEFAULT_SNAPSHOT_
         M.coalesce0(F.col("_reserved")).alias("reserved_quantity"),
     ).withColumn("available_quantity", F.col("on_hand_quantity") - F.col("reserved_quantity"))
     return conform(out, INVENTORY_BALANCE)
+
+
+STOCK_ENTRIES = (
+    "entry_type string, document_type string, document_no string, document_line_no int, posting_date date, "
+    "product_id string, warehouse_id string, quantity decimal(18,4), remaining_quantity decimal(18,4), "
+    "transfer_pair_id string, cost_amount_actual decimal(38,4)"
+)
+
+
+def _entries(df: DataFrame) -> DataFrame:
+    out = df.withColumn(
+        "remaining_quantity", F.greatest(F.col("quantity"), F.lit(Decimal("0")).cast("decimal(18,4)"))
+    )
+    if "transfer_pair_id" not in out.columns:
+        out = out.withColumn("transfer_pair_id", F.lit(None).cast("string"))
+    return conform(out, STOCK_ENTRIES)
+
+
+def post_opening_balances(openings: DataFrame) -> DataFrame:
+    """Opening stock as positive adjustments with their value.
+
+    Input columns: product_id, warehouse_id, posting_date, quantity,
+    unit_cost, document_no. Openings of zero or negative quantity post
+    nothing.
+    """
+    rows = openings.filter(F.col("quantity") > 0)
+    return _entries(
+        rows.select(
+            F.lit("positive_adjustment").alias("entry_type"),
+            F.lit("opening_balance").alias("document_type"),
+            "document_no",
+            F.lit(10000).alias("document_line_no"),
+            "posting_date",
+            "product_id",
+            "warehouse_id",
+            F.col("quantity").cast("decimal(18,4)").alias("quantity"),
+            M.money_times(F.col("quantity"), F.col("unit_cost")).alias("cost_amount_actual"),
+        )
+    )
+
+
+def post_purchase_receipts(receipt_lines: DataFrame) -> DataFrame:
+    """Receipt lines as stock increases valued at receipt cost.
+
+    Input columns: receipt_no, line_no, product_id, warehouse_id,
+    posting_date, quantity and either receipt_cost (the line's cost) or
+    unit_cost (cost = quantity x unit cost, to cents).
+    """
+    cost = (
+        F.col("receipt_cost").cast(M.DEC)
+        if "receipt_cost" in receipt_lines.columns
+        else M.money_times(F.col("quantity"), F.col("unit_cost"))
+    )
+    return _entries(
+        receipt_lines.select(
+            F.lit("purchase_receipt").alias("entry_type"),
+            F.lit("purchase_receipt").alias("document_type"),
+            F.col("receipt_no").alias("document_no"),
+            F.col("line_no").alias("document_line_no"),
+            "posting_date",
+            "product_id",
+            "warehouse_id",
+            F.col("quantity").cast("decimal(18,4)").alias("quantity"),
+            cost.alias("cost_amount_actual"),
+        )
+    )
+
+
+def post_transfers(transfer_lines: DataFrame, unit_cost: DataFrame | None = None) -> DataFrame:
+    """Each transfer line as two ledger legs sharing its pair id: the
+    quantity leaves the source warehouse and enters the target warehouse.
+
+    Input columns: transfer_pair_id, transfer_no, line_no, product_id,
+    posting_date, from_warehouse_id, to_warehouse_id, quantity. With
+    ``unit_cost`` (product_id, unit_cost) the legs are valued at that cost,
+    negative out and positive in; otherwise their cost is 0. The two legs
+    come from one row with ``inline``, so no join or shuffle is needed.
+    """
+    lines = transfer_lines
+    if unit_cost is not None:
+        lines = lines.join(unit_cost.select("product_id", "unit_cost"), "product_id", "left")
+        value = M.coalesce0(M.money_times(F.col("quantity"), F.col("unit_cost")))
+    else:
+        value = M.zero()
+    qty = F.col("quantity").cast("decimal(18,4)")
+
+    def leg(entry_type: str, warehouse: str, sign: int):
+        return F.struct(
+            F.lit(entry_type).alias("entry_type"),
+            F.col(warehouse).alias("warehouse_id"),
+            (qty if sign > 0 else -qty).alias("quantity"),
+            (value if sign > 0 else -value).cast(M.DEC).alias("cost_amount_actual"),
+        )
+
+    legs = lines.select(
+        "transfer_pair_id",
+        "transfer_no",
+        "line_no",
+        "product_id",
+        "posting_date",
+        F.inline(F.array(leg("transfer_out", "from_warehouse_id", -1), leg("transfer_in", "to_warehouse_id", 1))),
+    )
+    return _entries(
+        legs.select(
+            "entry_type",
+            F.lit("warehouse_transfer").alias("document_type"),
+            F.col("transfer_no").alias("document_no"),
+            F.col("line_no").alias("document_line_no"),
+            "posting_date",
+            "product_id",
+            "warehouse_id",
+            "quantity",
+            "transfer_pair_id",
+            "cost_amount_actual",
+        )
+    )
+
+
+def post_negative_adjustments(adjustments: DataFrame) -> DataFrame:
+    """Stock write-offs: the quantity (given as a positive amount) leaves
+    stock and its value is reversed.
+
+    Input columns: document_no, line_no, product_id, warehouse_id,
+    posting_date, quantity, unit_cost.
+    """
+    value = M.money_times(F.col("quantity"), F.col("unit_cost"))
+    return _entries(
+        adjustments.select(
+            F.lit("negative_adjustment").alias("entry_type"),
+            F.lit("inventory_adjustment").alias("document_type"),
+            "document_no",
+            F.col("line_no").alias("document_line_no"),
+            "posting_date",
+            "product_id",
+            "warehouse_id",
+            (-F.col("quantity").cast("decimal(18,4)")).alias("quantity"),
+            (-value).alias("cost_amount_actual"),
+        )
+    )
