@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import measures as K
@@ -576,3 +576,40 @@ def net_sales_prior_year(sales: DataFrame) -> DataFrame:
     return conform(out, NET_SALES_PRIOR_YEAR)
 
 
+
+
+INVENTORY_VALUE_BY_MONTH = (
+    "warehouse_id string, year_month string, receipts_quantity decimal(38,4), issues_quantity decimal(38,4), "
+    "net_quantity decimal(38,4), value_movement decimal(38,4), closing_quantity decimal(38,4), "
+    "closing_value decimal(38,4)"
+)
+
+
+def inventory_value_by_month(movements: DataFrame, dim_warehouse: DataFrame) -> DataFrame:
+    """Stock movements per warehouse and posting month: quantities in and
+    out, the signed value movement, and the closing quantity and value at
+    month end (running sums over the warehouse's months).
+
+    Movements are aggregated to (warehouse, month) first; the running sums
+    then run over one small partition per warehouse (one row per month), so
+    no task holds a warehouse's raw movements.
+    """
+    monthly = (
+        movements.join(dim_warehouse.select("warehouse_key", "warehouse_id"), "warehouse_key")
+        .groupBy("warehouse_id", _month_key(F.col("date_key")).alias("_ym"))
+        .agg(
+            M.sum0(F.when(F.col("quantity_signed") > 0, F.col("quantity_signed"))).alias("receipts_quantity"),
+            M.sum0(F.when(F.col("quantity_signed") < 0, -F.col("quantity_signed"))).alias("issues_quantity"),
+            M.sum0(F.col("quantity_signed")).alias("net_quantity"),
+            M.sum0(F.col("inventory_value_movement_signed")).alias("value_movement"),
+        )
+    )
+    to_date = Window.partitionBy("warehouse_id").orderBy("_ym").rowsBetween(Window.unboundedPreceding, 0)
+    out = monthly.withColumns(
+        {
+            "year_month": _year_month(F.col("_ym")),
+            "closing_quantity": F.sum("net_quantity").over(to_date),
+            "closing_value": F.sum("value_movement").over(to_date),
+        }
+    )
+    return conform(out, INVENTORY_VALUE_BY_MONTH)

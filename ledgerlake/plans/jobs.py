@@ -265,6 +265,11 @@ def cogs_trailing_365d(spark, raw_dir):
     return R.cogs_trailing_365d(wh["fact_sales"], wh["fact_inventory_snapshot"])
 
 
+def inventory_value_by_month(spark, raw_dir):
+    wh = _wh(spark, raw_dir)
+    return R.inventory_value_by_month(wh["fact_inventory_movement"], wh["dim_warehouse"])
+
+
 def latest_complete_months(spark, raw_dir):
     return R.latest_complete_months(_wh(spark, raw_dir)["fact_sales"])
 
