@@ -110,16 +110,20 @@ class Warehouse:
         return staging.stg_inventory_balance(self.raw, self.snapshot_date)
 
     # Star schema -----------------------------------------------------------
-    def build_dimensions(self) -> dict[str, DataFrame]:
-        """Lazy dimension tables."""
+    def dimension_builders(self) -> dict[str, Callable[[], DataFrame]]:
+        """Builders of the lazy dimension tables."""
         return {
-            "dim_date": dimensions.dim_date(self.raw, self.snapshot_date),
-            "dim_customer": dimensions.dim_customer(self.stg_customer),
-            "dim_product": dimensions.dim_product(self.stg_product),
-            "dim_warehouse": dimensions.dim_warehouse(self.raw),
-            "dim_salesperson": dimensions.dim_salesperson(self.raw),
+            "dim_date": lambda: dimensions.dim_date(self.raw, self.snapshot_date),
+            "dim_customer": lambda: dimensions.dim_customer(self.stg_customer),
+            "dim_product": lambda: dimensions.dim_product(self.stg_product),
+            "dim_warehouse": lambda: dimensions.dim_warehouse(self.raw),
+            "dim_salesperson": lambda: dimensions.dim_salesperson(self.raw),
         }
 
+    def build_dimensions(self) -> dict[str, DataFrame]:
+        """Lazy dimension tables."""
+        return {name: build() for name, build in self.dimension_builders().items()}
+
     def fact_builders(self, dims: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
         """Builders of the lazy fact tables over the given dimensions."""
         values = self.raw.unique("value_entry")
@@ -152,8 +156,7 @@ class Warehouse:
     def write_star(self, location: str) -> dict[str, DataFrame]:
         """Build and write all nine tables under ``location``; dimensions
         first so that the facts join against the written dimensions."""
-        dim_builders = {name: (lambda df=df: df) for name, df in self.build_dimensions().items()}
-        dims = write_concurrently(dim_builders, location)
+        dims = write_concurrently(self.dimension_builders(), location)
         fcts = write_concurrently(self.fact_builders(dims), location)
         return {**dims, **fcts}
 
