@@ -4,13 +4,13 @@ The fingerprint of a dataset depends on each entity's name and ordered
 column names and on the multiset of its rows - not on row, file or partition
 order, nor on the cluster size:
 
-* every row is encoded as a string where each field is either ``N`` (NULL)
-  or ``V<length>:<text>``, so NULL differs from every value (the empty
-  string included) and field boundaries are unambiguous;
-* the string is hashed twice with 64-bit xxHash (once plain, once behind a
-  fixed prefix), and both hashes are summed over the entity's rows as exact
-  decimals - addition is commutative, so order does not matter, and a
-  repeated row adds twice;
+* every row is hashed field by field with 64-bit xxHash over its typed
+  values (each field is hashed by its type, so field boundaries are
+  unambiguous) together with a bitmask of its NULL fields, so NULL differs
+  from every value, the empty string included, whichever field holds it;
+* this is done twice (the second hash behind a fixed prefix), and both
+  hashes are summed over the entity's rows as exact decimals - addition is
+  commutative, so order does not matter, and a repeated row adds twice;
 * the per-entity sums, row counts and column lists are hashed together on
   the driver (twelve short strings).
 """
@@ -45,19 +45,22 @@ def manifest(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(parts)
 
 
-def _field(c: Column) -> Column:
-    text = c.cast("string")
-    return F.when(c.isNull(), F.lit("N")).otherwise(
-        F.concat(F.lit("V"), F.length(text).cast("string"), F.lit(":"), text)
-    )
+def _null_mask(columns: list[str]) -> Column:
+    """Decimal bitmask with bit i set when column i is NULL."""
+    mask = F.lit(0).cast("decimal(38,0)")
+    for i, c in enumerate(columns):
+        bit = F.lit(2**i).cast("decimal(38,0)")
+        mask = mask + F.when(F.col(c).isNull(), bit).otherwise(F.lit(0).cast("decimal(38,0)"))
+    return mask.cast("string")
 
 
 def row_digest_sums(df: DataFrame) -> DataFrame:
     """One row: the row count and the two summed 64-bit hashes of the rows."""
-    encoded = F.concat(*[_field(F.col(c)) for c in df.columns]) if df.columns else F.lit("")
+    cols = [F.col(c) for c in df.columns]
+    mask = _null_mask(df.columns)
     slices = [
-        F.xxhash64(encoded).cast("decimal(20,0)"),
-        F.xxhash64(F.lit(_SECOND_HASH_PREFIX), encoded).cast("decimal(20,0)"),
+        F.xxhash64(mask, *cols).cast("decimal(20,0)"),
+        F.xxhash64(F.lit(_SECOND_HASH_PREFIX), mask, *cols).cast("decimal(20,0)"),
     ]
     return df.select(*[s.alias(f"s{i}") for i, s in enumerate(slices)]).agg(
         F.count(F.lit(1)).alias("row_count"),
