@@ -87,10 +87,11 @@ def null_profile(raw: RawTables, entity: str) -> DataFrame:
     return raw.memo[key]
 
 
-def check_required(raw: RawTables, missing: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
-    """Every entity present with all its columns; declared NOT NULL columns
-    hold no NULLs (counted over all rows as stored)."""
-    missing = missing or {}
+def check_required(raw: RawTables) -> DataFrame:
+    """Every entity present with all its columns (entities a non-strict read
+    could not load count as absent); declared NOT NULL columns hold no NULLs
+    (counted over all rows as stored)."""
+    missing = raw.missing
     spark = raw.spark
     parts = []
     present_flags = []

@@ -52,8 +52,11 @@ class MissingEntityError(RuntimeError):
 class RawTables(Mapping[str, DataFrame]):
     """The twelve raw entities, as stored, keyed by entity name."""
 
-    def __init__(self, frames: Mapping[str, DataFrame], dedup_rules=None):
+    def __init__(self, frames: Mapping[str, DataFrame], dedup_rules=None, missing=None):
         self._frames = dict(frames)
+        # Entities that could not be read, with the reason (missing columns
+        # or a missing folder); filled by a non-strict read.
+        self.missing: dict[str, str] = dict(missing or {})
         self._rules = dict(DEDUP_RULES if dedup_rules is None else dedup_rules)
         self._unique: dict[str, DataFrame] = {}
         # Derived one-row aggregates shared by several checks, by name.
@@ -70,6 +73,9 @@ class RawTables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._frames)
 
+    def __contains__(self, name: object) -> bool:
+        return name in self._frames
+
     @property
     def spark(self) -> SparkSession:
         return next(iter(self._frames.values())).sparkSession
@@ -94,17 +100,25 @@ class RawTables(Mapping[str, DataFrame]):
         spark: SparkSession,
         folder: str,
         entities: Iterable[str] = schemas.ENTITIES,
+        strict: bool = True,
     ) -> "RawTables":
         """Read ``<folder>/<entity>.parquet`` for each entity.
 
         The file's own column list is compared with the declared one; a
-        missing entity or column raises ``MissingEntityError`` naming it. The
-        data is then read with the declared types.
+        missing entity or column raises ``MissingEntityError`` naming it
+        (``strict``), or is recorded in ``missing`` and the entity left out,
+        so that the presence check can report it. The data is read with the
+        declared types.
         """
-        frames = {}
+        frames, missing = {}, {}
         for name in entities:
-            frames[name] = read_entity_parquet(spark, f"{folder.rstrip('/')}/{name}.parquet", name)
-        return cls(frames)
+            try:
+                frames[name] = read_entity_parquet(spark, f"{folder.rstrip('/')}/{name}.parquet", name)
+            except MissingEntityError as exc:
+                if strict:
+                    raise
+                missing[name] = str(exc)
+        return cls(frames, missing=missing)
 
 
 def read_entity_parquet(spark: SparkSession, path: str, entity: str) -> DataFrame:

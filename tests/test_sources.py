@@ -99,3 +99,20 @@ def test_fingerprint_separates_null_and_empty(spark):
     c = spark.createDataFrame([("a", None)], "x string, y string")
     fps = {_fp({"t": d})["fingerprint"] for d in (a, b, c)}
     assert len(fps) == 3
+
+
+def test_presence_check_reports_missing_entity_and_column(spark, odd):
+    from ledgerlake.operators.checks import check_required
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in schemas.ENTITIES:
+        if name == "salesperson":
+            continue
+        df = odd[name].drop("region") if name == "warehouse" else odd[name]
+        df.write.parquet(f"{folder}/{name}.parquet")
+    raw = RawTables.read_parquet(spark, folder, strict=False)
+    assert set(raw.missing) == {"salesperson", "warehouse"}
+    rows = {r["check_name"]: r for r in check_required(raw).collect()}
+    assert rows["raw_entity.salesperson"]["measured"] == 1 and not rows["raw_entity.salesperson"]["passed"]
+    assert rows["raw_entity.warehouse"]["measured"] == 1
+    assert rows["raw_entity.product"]["passed"]
