@@ -31,6 +31,11 @@ def build_session(
     dimension tables into broadcasts only after measuring them, and splits
     skewed partitions (one customer or product can carry a large share of
     all lines).
+
+    ``shuffle_partitions`` is the upper bound AQE coalesces from, and the
+    number of ranges used for surrogate keys; on a cluster set it so that a
+    fact's largest shuffle gives partitions of roughly 100-200 MB (for
+    example a few thousand for tens of terabytes).
     """
     builder = (
         SparkSession.builder.master(master)
