@@ -13,9 +13,13 @@ instead:
 4. join the offsets back (broadcast: one row per partition, a bound fixed by
    the partition count) and add the row's position within its partition.
 
-The tagged rows are persisted before steps 3 and 4 read them, so both read
-one computation: range boundaries come from sampling, and two independent
-evaluations of the plan could sample differently. A recomputed cache block
+Without an explicit partition count AQE may merge adjacent ranges into
+partitions of its advisory size, so small inputs do not pay for many empty
+tasks; merging keeps ranges contiguous and the order intact. The tagged
+rows are persisted before steps 3 and 4 read them, so both read one
+computation: range boundaries come from sampling, partition merging is
+decided at run time, and two independent evaluations of the plan could
+differ in either. A recomputed cache block
 reads the same shuffle partition under the same, already fixed, boundaries
 and sorts it the same way, so it gets the same numbers. Callers release the
 cached rows with ``release_cached`` once the keyed result is written.
@@ -71,7 +75,13 @@ def dense_index(
     an unspecified order; pass a unique sort key for reproducible keys.
     """
     cols = [_as_col(c) for c in order_by]
-    ranged = df.repartitionByRange(_partitions(df, num_partitions), *cols).sortWithinPartitions(*cols)
+    if num_partitions:
+        ranged = df.repartitionByRange(num_partitions, *cols)
+    else:
+        # Without a count, AQE may merge adjacent ranges to its advisory
+        # partition size; merged ranges stay contiguous, so order holds.
+        ranged = df.repartitionByRange(*cols)
+    ranged = ranged.sortWithinPartitions(*cols)
     tagged = ranged.withColumns(
         {"_ll_part": F.spark_partition_id(), "_ll_pos": F.monotonically_increasing_id()}
     ).persist(StorageLevel.MEMORY_AND_DISK)

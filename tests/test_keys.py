@@ -51,3 +51,13 @@ def test_several_ranks_in_one_pass(spark):
     b = {(r["t"], r["id"]): (r["rf"], r["rn"]) for r in exp.collect()}
     release_cached()
     assert a == b
+
+
+def test_dense_index_with_merged_ranges(spark):
+    # Made-up ids; no partition count, so AQE may merge adjacent ranges.
+    df = spark.createDataFrame([(f"K{i:05d}", i % 7) for i in range(2000)], "id string, g int").repartition(6)
+    keyed = dense_index(df, ["g", "id"], "k")
+    got = {(r["g"], r["id"]): r["k"] for r in keyed.collect()}
+    release_cached()
+    expected = {t: i + 1 for i, t in enumerate(sorted(got))}
+    assert got == expected
