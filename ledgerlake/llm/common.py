@@ -121,11 +121,12 @@ def word_hashes(words: Words) -> np.ndarray:
         return mixed(np.add.reduceat(terms, words.starts[:-1]))
 
 
-def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every run of ``size`` consecutive values."""
-    n = max(0, len(hashes) - size + 1)
-    out = np.zeros(n, np.uint64)
+def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` consecutive 64-bit values, from running sums of a polynomial."""
+    if len(values) < size:
+        return np.empty(0, np.uint64)
+    base = 0x9E3779B97F4A7C15
     with np.errstate(over="ignore"):
-        for k in range(size):
-            out = out * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + n]
-    return mixed(out)
+        powers, inverse = (np.cumprod(np.full(len(values), x % 2**64, np.uint64)) for x in (base, pow(base, -1, 2**64)))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers)])
+        return mixed((sums[size:] - sums[:-size]) * inverse[: len(values) - size + 1])
