@@ -101,9 +101,10 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     names = F.array(*map(F.lit, KINDS))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
     number = lambda test: F.size(F.filter("spans", test)).cast("long")
+    of_kind = lambda kind: number(lambda s: s["kind"] == kind)
     return found.select(
         "doc_id",
-        *[number(lambda s, k=k: s["kind"] == k).alias(f"n_{KINDS[k]}") for k in range(3)],
+        *[of_kind(k).alias(f"n_{KINDS[k]}") for k in range(3)],
         F.sha2(listed(F.filter("spans", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
         number(lambda s: s["copied"]).alias("n_copied"),
