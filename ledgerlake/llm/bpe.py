@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import hashlib
 import json
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +25,11 @@ from ledgerlake.llm.common import identified, text_slices, tokenizer_file
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: A cut before a single space that a non-blank follows never falls inside a piece.
 CUTS = regex.compile(r" (?=\S)")
+#: Bytes that may begin a blank character; texts in bulk are not cut before a space and one of these.
+BLANK_STARTS = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
 NEVER = 1 << 60
-#: Entries kept of texts between two cuts; longer texts than MEMO_CHARS are not kept.
-MEMO_SIZE, MEMO_CHARS = 400_000, 64
+#: Words and pieces whose ids are remembered; those longer than MEMO_CHARS are not.
+MEMO_SIZE, MEMO_CHARS = 800_000, 64
 
 
 def byte_symbols() -> dict[str, int]:
@@ -45,11 +49,10 @@ class BytePairCodec:
         self.special = {x["content"]: x["id"] for x in spec["added_tokens"]}
         ids = {plain[name]: i for name, i in spec["model"]["vocab"].items() if name in plain and name not in self.special}
         self.bytes_of = {i: text.encode("latin-1") for text, i in ids.items()} | {i: s.encode() for s, i in self.special.items()}
-        self.digits_of = {i: str(i) for i in self.bytes_of}
         self.rank_of_pair: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
         self.born = {i: -1 for i in ids.values()}
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
         usable = {i for text, i in ids.items() if len(text) == 1}
         for rank, merge in enumerate(spec["model"]["merges"]):
             left, right = (ids[plain[x]] for x in (merge.split(" ") if isinstance(merge, str) else merge))
@@ -65,7 +68,11 @@ class BytePairCodec:
             self.matches.add_word(self.text_of(i), (i, len(self.bytes_of[i])))
         self.matches.make_automaton()
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.memo: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        by_id = [self.bytes_of.get(i, b"") for i in range(max(self.bytes_of) + 1)]
+        self.token_data = np.frombuffer(b"".join(by_id), np.uint8)
+        self.token_size = np.array([len(x) for x in by_id])
 
     def text_of(self, token: int) -> str:
         return self.bytes_of[token].decode("latin-1")
@@ -90,56 +97,86 @@ class BytePairCodec:
             else:
                 right_ends, right = self.born[right], self.parts[right][0]
 
-    def encode_piece(self, piece: str) -> list[int]:
-        """Ids of one piece, by the last token of each of its prefixes."""
+    def encode_piece(self, piece: str) -> bytes:
+        """Ids of one piece as 32-bit integers, by the last token of each of its prefixes."""
         text = piece.encode().decode("latin-1")
-        last: list[tuple[int, int] | None] = [None] * (len(text) + 1)
-        fits = self.fits
+        last, fits = [-1] * (len(text) + 1), self.fits
         for end, (token, size) in self.matches.iter(text):
             end += 1
-            if last[end] is None:
-                if size < end:
-                    before = last[end - size]
-                    if before is None:
-                        continue
-                    pair = (before[0], token)
-                    good = fits.get(pair)
-                    if good is None:
-                        if len(fits) > 2_000_000:
-                            fits.clear()
-                        good = fits[pair] = self.meets(*pair)
-                    if not good:
-                        continue
-                last[end] = (token, size)
-        ids, end = [], len(text)
+            if last[end] >= 0:
+                continue
+            if size < end:
+                pair = last[end - size] << 32 | token
+                good = fits.get(pair)
+                if good is None:
+                    if len(fits) > MEMO_SIZE:
+                        fits.clear()
+                    good = fits[pair] = self.meets(last[end - size], token)
+                if not good:
+                    continue
+            last[end] = token
+        ids, end = array("I"), len(text)
         while end:
-            token, size = last[end]
-            ids.append(token)
-            end -= size
-        return ids[::-1]
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text; strings of special tokens inside it become those tokens."""
-        ids: list[int] = []
-        for part in self.split_special.split(text) if self.split_special else [text]:
+            ids.append(last[end])
+            end -= len(self.bytes_of[last[end]])
+        ids.reverse()
+        return ids.tobytes()
+
+    def encode_word(self, word: str) -> bytes:
+        """Ids of the text between two cuts; strings of special tokens inside it become those tokens."""
+        found = []
+        for part in self.split_special.split(word) if self.split_special else [word]:
             if part in self.special:
-                ids.append(self.special[part])
+                found.append(array("I", [self.special[part]]).tobytes())
                 continue
-            lead = ""
-            for word in CUTS.split(part):
-                word, lead = lead + word, " "
-                known = self.memo.get(word)
-                if known is None:
-                    known = [i for piece in PIECES.findall(word) for i in self.encode_piece(piece)]
-                    if len(word) <= MEMO_CHARS:
-                        if len(self.memo) >= MEMO_SIZE:
-                            self.memo.clear()
-                        self.memo[word] = known
-                ids += known
-        return ids
-
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+            for piece in PIECES.findall(part):
+                ids = self.pieces.get(piece)
+                if ids is None:
+                    ids = self.encode_piece(piece)
+                    if len(piece) <= MEMO_CHARS:
+                        if len(self.pieces) >= MEMO_SIZE:
+                            self.pieces.clear()
+                        self.pieces[piece] = ids
+                found.append(ids)
+        return b"".join(found)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one array, and where each text's ids start (one more entry than texts).
+
+        Every distinct word is encoded once; null counts as empty.
+        """
+        parts = [x or b"" for x in texts.cast(pa.binary()).to_pylist()]
+        data, edges = b"".join(parts), np.cumsum([0] + [len(x) for x in parts])
+        raw = np.frombuffer(data, np.uint8)
+        cuts = np.flatnonzero((raw[:-1] == 32) & ~BLANK_STARTS[raw[1:]])
+        starts = np.sort(np.concatenate([edges, cuts]))
+        starts = starts[np.append(True, np.diff(starts) > 0)]
+        words = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
+        found, known = [], self.words
+        for word in words.dictionary.to_pylist():
+            ids = known.get(word)
+            if ids is None:
+                ids = self.encode_word(word)
+                if len(word) <= MEMO_CHARS:
+                    if len(known) >= MEMO_SIZE:
+                        known.clear()
+                    known[word] = ids
+            found.append(ids)
+        ids, ends = spread(np.frombuffer(b"".join(found), np.uint32), np.array([len(x) // 4 for x in found], np.int64), words.indices.to_numpy())
+        return ids, ends[np.searchsorted(starts, edges)]
+
+    def decode(self, ids: np.ndarray, edges: np.ndarray) -> list[str]:
+        """The texts of ids that ``encode`` returned."""
+        data, ends = spread(self.token_data, self.token_size, ids)
+        data, edges = data.tobytes(), ends[edges].tolist()
+        return [data[a:b].decode("utf-8", "replace") for a, b in zip(edges, edges[1:])]
+
+
+def spread(values: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Concatenate the ``chosen`` runs of ``values``, which holds runs of the given sizes; also returns the border of each."""
+    own = sizes[chosen]
+    edges = np.append(0, np.cumsum(own))
+    return values[np.arange(edges[-1]) + np.repeat((np.cumsum(sizes) - sizes)[chosen] - edges[:-1], own)], edges
 
 
 _CODECS: dict[str, BytePairCodec] = {}
@@ -166,10 +203,9 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = codec(shared.value)
         for part in text_slices(batches):
-            ids = [coder.encode(t or "") for t in part.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(map(coder.decode, ids), pa.string())], ["doc_id", "ids", "decoded"]
-            )
+            ids, edges = coder.encode(part.column("text"))
+            lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids.view(np.int32)))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, pa.array(coder.decode(ids, edges), pa.string())], ["doc_id", "ids", "decoded"])
 
     return named.mapInArrow(run, f"doc_id {named.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string")
 

@@ -239,10 +239,9 @@ def _answers(asked: pa.Table, menu: pa.Table, samples: list[Sample]) -> pa.Table
     counts = unpacked(menu.column("counts")[0].as_py(), "<i8")
     ends = np.flatnonzero(np.frombuffer(known, np.uint8) == 32) + 1
     chance = np.log10(np.mean([s.predict(bucket, counts, known, ends) for s in samples], axis=0))
-    rows = []
-    for words in asked.column("words"):
-        ids, _ = word_ids(known + zstandard.decompress(words.as_py()))
-        rows.append((packed(counts[ids[len(counts) :]], "<i8"), packed(chance[ids[len(counts) :]], "<f4")))
+    texts = [zstandard.decompress(x.as_py()) for x in asked.column("words")]
+    ids = word_ids(known + b"".join(texts))[0][len(counts) :]
+    rows = [(packed(counts[own], "<i8"), packed(chance[own], "<f4")) for own in np.split(ids, np.cumsum([t.count(b" ") for t in texts])[:-1])]
     return pa.table({"slice": asked.column("slice"), "bucket": asked.column("bucket"), "counts": [r[0] for r in rows], "chances": [r[1] for r in rows]})
 
 
