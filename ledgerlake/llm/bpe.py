@@ -145,13 +145,7 @@ class BytePairCodec:
 
         Every distinct word is encoded once; null counts as empty.
         """
-        parts = [x or b"" for x in texts.cast(pa.binary()).to_pylist()]
-        data, edges = b"".join(parts), np.cumsum([0] + [len(x) for x in parts])
-        raw = np.frombuffer(data, np.uint8)
-        cuts = np.flatnonzero((raw[:-1] == 32) & ~BLANK_STARTS[raw[1:]])
-        starts = np.sort(np.concatenate([edges, cuts]))
-        starts = starts[np.append(True, np.diff(starts) > 0)]
-        words = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
+        words, edges = distinct_words(texts)
         found, known = [], self.words
         for word in words.dictionary.to_pylist():
             ids = known.get(word)
@@ -163,7 +157,7 @@ class BytePairCodec:
                     known[word] = ids
             found.append(ids)
         ids, ends = spread(np.frombuffer(b"".join(found), np.uint32), np.array([len(x) // 4 for x in found], np.int64), words.indices.to_numpy())
-        return ids, ends[np.searchsorted(starts, edges)]
+        return ids, ends[edges]
 
     def decode(self, ids: np.ndarray, edges: np.ndarray) -> list[str]:
         """The texts of ids that ``encode`` returned."""
@@ -172,6 +166,18 @@ class BytePairCodec:
         return [data[a:b].decode("utf-8", "replace") for a, b in zip(edges, edges[1:])]
 
 
+def distinct_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All texts cut into words that can be encoded apart, and the first word of each text (one more entry than texts)."""
+    parts = [x or b"" for x in texts.cast(pa.binary()).to_pylist()]
+    data, edges = b"".join(parts), np.cumsum([0] + [len(x) for x in parts])
+    raw = np.frombuffer(data, np.uint8)
+    cuts = np.flatnonzero((raw[:-1] == 32) & ~BLANK_STARTS[raw[1:]])
+    starts = np.sort(np.concatenate([edges, cuts]))
+    starts = starts[np.append(True, np.diff(starts) > 0)]
+    words = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data)])
+    return words.dictionary_encode(), np.searchsorted(starts, edges)
+
+
 def spread(values: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Concatenate the ``chosen`` runs of ``values``, which holds runs of the given sizes; also returns the border of each."""
     own = sizes[chosen]

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
@@ -28,14 +29,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlake.llm.bpe import CUTS
+from ledgerlake.llm.bpe import distinct_words, spread
 from ledgerlake.llm.common import identified, shuffle_partitions, text_slices, tokenizer_file
 from ledgerlake.session import new_run_dir
 
 MAGIC = b"TOKIDS01"
 HEAD = len(MAGIC) + 32
 DICTIONARY = "dictionary.zdict"
-MEMO_SIZE, MEMO_CHARS = 700_000, 64
+MEMO_SIZE = 1_500_000
+#: Larger slices hold fewer distinct words in all.
+SLICE_BYTES = 12 << 20
 
 
 class WordEncoder:
@@ -43,29 +46,51 @@ class WordEncoder:
 
     Texts are cut before single spaces that a non-blank follows. No token
     spans such a cut, so the ids of the parts joined are those of the text.
+    The ids of ``MEMO_SIZE`` words are remembered. For byte-level vocabularies.
     """
 
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.memo: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as 32-bit integers."""
-        if len(self.memo) > MEMO_SIZE:
-            self.memo.clear()
-        split = []
-        for text in texts:
-            words = CUTS.split(text)
-            split.append(words[:1] + [" " + w for w in words[1:]])
-        memo, own = self.memo, {}
-        new = list({w for words in split for w in words if w not in memo})
-        for k in range(0, len(new), 20_000):
-            part = new[k : k + 20_000]
-            for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                (memo if len(word) <= MEMO_CHARS else own)[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join([memo[w] if w in memo else own[w] for w in words]) for words in split]
+        special = {i: len(t.content.encode()) for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.token_bytes = np.zeros(max([*self.tokenizer.get_vocab().values(), *special]) + 1, np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.token_bytes[i] = special.get(i, len(token))
+        self.words, self.sizes, self.ids = pa.array([], pa.large_string()), np.empty(0, np.int64), np.empty(0, np.uint32)
+
+    def ask(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Order in which the words were encoded, number of ids of each in that order, and all ids.
+
+        Words that begin at a cut are joined to running text again; the bytes
+        that each token stands for tell where a word's ids end.
+        """
+        texts = words.to_pylist()
+        at_cut = np.array([w[:1] == " " and not w[1:2].isspace() and len(w) > 1 for w in texts], bool)
+        inner, others = np.flatnonzero(at_cut), np.flatnonzero(~at_cut)
+        lengths = pc.binary_length(words).to_numpy(zero_copy_only=False)[inner]
+        found = [self.tokenizer.encode("".join([texts[k] for k in own.tolist()]), add_special_tokens=False).ids for own in np.split(inner, range(2000, len(inner), 2000))]
+        ids = np.concatenate([np.array(x, np.uint32) for x in found])
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(lengths)) + 1
+        rest = [x.ids for x in self.tokenizer.encode_batch([texts[k] for k in others.tolist()], add_special_tokens=False)]
+        sizes = np.concatenate([np.diff(np.append(0, ends)), np.array([len(x) for x in rest], np.int64)])
+        return np.concatenate([inner, others]), sizes, np.concatenate([ids, *[np.array(x, np.uint32) for x in rest]])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one array, and where each text's ids start (one more entry than texts)."""
+        words, edges = distinct_words(texts)
+        place = pc.fill_null(pc.index_in(words.dictionary, value_set=self.words), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        new = np.flatnonzero(place < 0)
+        order, sizes, ids = self.ask(words.dictionary.take(pa.array(new)))
+        asked = words.dictionary.take(pa.array(new[order]))
+        place[new[order]] = len(self.sizes) + np.arange(len(sizes))
+        sizes, ids = np.concatenate([self.sizes, sizes]), np.concatenate([self.ids, ids])
+        if len(sizes) > MEMO_SIZE:  # go on with the words of these texts alone
+            self.words, self.sizes, self.ids = words.dictionary, sizes[place], spread(ids, sizes, place)[0]
+        else:
+            self.words, self.sizes, self.ids = pa.concat_arrays([self.words, asked]), sizes, ids
+        out, ends = spread(ids, sizes, place[words.indices.to_numpy()])
+        return out, ends[edges]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -129,8 +154,8 @@ def _sample(named: DataFrame, size: int, content: str, end_id: int) -> list[byte
     """Id arrays of ``size`` documents, picked by the hash of their id."""
     picked = named.select("doc_id").filter("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size).distinct()
     texts = named.join(F.broadcast(picked), "doc_id").select(F.substring(F.coalesce("text", F.lit("")), 1, 20_000)).limit(2 * size)
-    end = np.array([end_id], "<u4").tobytes()
-    return [x + end for x in word_encoder(content).encode([r[0] for r in texts.collect()])]
+    ids, edges = word_encoder(content).encode(pa.array([r[0] for r in texts.collect()], pa.string()))
+    return [np.append(ids[a:b], end_id).astype("<u4").tobytes() for a, b in zip(edges, edges[1:])]
 
 
 def write_token_files(
@@ -178,11 +203,12 @@ def write_token_files(
             store.move(unfinished, f"{base}/{name}")
             return pa.RecordBatch.from_pydict({"file": [name], "n_docs": [len(waiting)], "n_tokens": [sum(x[1] for x in waiting)]})
 
-        for part in text_slices(batches):
-            ids = encoder.encode([t or "" for t in part.column("text").to_pylist()])
-            for doc_id, found in zip(part.column("doc_id").to_pylist(), ids):
-                frame = packer.compress(found + end)
-                waiting.append((doc_id, len(found) // 4 + 1, frame))
+        for part in text_slices(batches, max_bytes=SLICE_BYTES):
+            ids, edges = encoder.encode(part.column("text"))
+            ids, edges = ids.astype("<u4").tobytes(), (edges * 4).tolist()
+            for doc_id, begin, stop in zip(part.column("doc_id").to_pylist(), edges, edges[1:]):
+                frame = packer.compress(ids[begin:stop] + end)
+                waiting.append((doc_id, (stop - begin) // 4 + 1, frame))
                 size += len(frame) + 25
                 if size >= file_bytes:
                     yield flush()
