@@ -36,10 +36,9 @@ from ledgerlake.session import new_run_dir
 MAGIC = b"TOKIDS01"
 HEAD = len(MAGIC) + 32
 DICTIONARY = "dictionary.zdict"
-LEVEL = 3
 MEMO_SIZE = 1_500_000
 #: Larger slices hold fewer distinct words in all.
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 24 << 20
 
 
 class WordEncoder:
@@ -193,9 +192,7 @@ def write_token_files(
         content, dictionary = shared.value
         store, base = fs.FileSystem.from_uri(target)
         encoder, end = word_encoder(content), np.array([end_id], "<u4").tobytes()
-        prepared = zstandard.ZstdCompressionDict(dictionary)
-        prepared.precompute_compress(level=LEVEL)  # else every document would digest the dictionary anew
-        packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=prepared)
+        packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary))
         waiting, size, number = [], 0, 0
 
         def flush() -> pa.RecordBatch:
