@@ -146,7 +146,8 @@ def dense_ranks_desc(
     All (partition, metric, value) triples are numbered by a single
     ``dense_index``; a rank is the triple's number minus the first number of
     its (partition, metric) group, plus one. Decimal and floating values are
-    kept in separate columns so that no value is rounded before ranking.
+    kept in separate columns; floating values count as equal up to ten
+    decimals, so that equal fractions share a rank despite division error.
     """
     parts = list(partition_by)
     ids = list(id_cols)
@@ -161,7 +162,7 @@ def dense_ranks_desc(
             *[p for p in parts if p not in ids],
             F.lit(i).alias("_ll_m"),
             (F.col(col).cast(dec_type) if is_dec else F.lit(None).cast(dec_type)).alias("_ll_vd"),
-            (F.lit(None).cast("double") if is_dec else F.col(col).cast("double")).alias("_ll_vf"),
+            (F.lit(None).cast("double") if is_dec else F.round(F.col(col).cast("double"), 10)).alias("_ll_vf"),
         )
         long_rows = piece if long_rows is None else long_rows.unionByName(piece)
     pcols = [f"_ll_p_{i}" for i in range(len(parts))]

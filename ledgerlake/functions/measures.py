@@ -95,8 +95,9 @@ def inventory_parts() -> list[Column]:
     ]
 
 
-def average_daily_units(units: Column) -> Column:
-    return units.cast("double") / F.lit(90.0)
+def average_daily_units(units: Column, days: int = 90) -> Column:
+    """Units per day of a demand window of ``days`` days."""
+    return units.cast("double") / F.lit(float(days))
 
 
 def coverage_days(on_hand: Column, units_90d: Column) -> Column:

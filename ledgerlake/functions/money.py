@@ -32,7 +32,7 @@ def round2(col: Column) -> Column:
     return F.round(col, 2)
 
 
-def times(a: Column, b: Column, a_type: str = "decimal(20,4)", b_type: str = "decimal(18,4)") -> Column:
+def times(a: Column, b: Column, a_type: str = "decimal(19,4)", b_type: str = "decimal(18,4)") -> Column:
     """Exact product of two 4-decimal values (scale 8, fits in 38 digits)."""
     return a.cast(a_type) * b.cast(b_type)
 
@@ -67,6 +67,12 @@ def pct(num: Column, den: Column) -> Column:
     return ratio(num, den) * F.lit(100.0)
 
 
+def settled(rate: Column) -> Column:
+    """A rate without the rounding error of its division, so that rates that
+    are equal as fractions compare and rank as equal."""
+    return F.round(rate, 10)
+
+
 def coalesce0(col: Column) -> Column:
     return F.coalesce(col, zero())
 

@@ -61,6 +61,12 @@ def rows_from(one_row: DataFrame, specs: Sequence[tuple[str, Column, Rule]]) ->
     return one_row.select(F.inline(F.array(*structs)))
 
 
+def gap(left: Column, right: Column) -> Column:
+    """|left - right|, or infinity when either side is missing, so that a
+    reconciliation cannot pass without both values."""
+    return F.coalesce(F.abs(left.cast("double") - right.cast("double")), F.lit(float("inf")))
+
+
 def _count(df: DataFrame, alias: str = "n") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(alias))
 
@@ -488,14 +494,14 @@ def _rel(tol: float = 1e-6) -> Callable:
 def reconcile_scorecard_profit(scorecard: DataFrame, sales: DataFrame) -> DataFrame:
     f = sales.agg((M.sum0(F.col("net_sales_signed")) - M.sum0(F.col("cogs_signed"))).alias("f"))
     wide = f.crossJoin(_kpi(scorecard, "gross_profit", "s"))
-    return rows_from(wide, [("sem_gross_profit", F.abs(F.col("f").cast("double") - F.col("s")), le(MONEY_TOL))])
+    return rows_from(wide, [("sem_gross_profit", gap(F.col("f"), F.col("s")), le(MONEY_TOL))])
 
 
 def reconcile_sum(name: str, table: DataFrame, col: str, scorecard: DataFrame, kpi: str, tol: float = MONEY_TOL, relative: bool = False) -> DataFrame:
     wide = table.agg(F.sum(F.col(col)).cast("double").alias("l")).crossJoin(_kpi(scorecard, kpi, "r"))
-    gap = F.abs(F.coalesce(F.col("l"), F.lit(0.0)) - F.col("r"))
+    distance = gap(F.coalesce(F.col("l"), F.lit(0.0)), F.col("r"))
     rule = _rel(tol)(F.col("r")) if relative else le(tol)
-    return rows_from(wide, [(name, gap, rule)])
+    return rows_from(wide, [(name, distance, rule)])
 
 
 def reconcile_executive_kpis(executive: DataFrame, scorecard: DataFrame) -> DataFrame:
@@ -579,10 +585,10 @@ def check_attention_formula(attention: DataFrame, scorecard: DataFrame, policy)
         (F.abs(F.col("net_sales").cast("double")) >= F.abs(F.col("_tn")) * share - 1e-6)
         | (F.abs(F.col("inventory_value").cast("double")) >= F.abs(F.col("_ti")) * share - 1e-6)
     )
-    low = f(F.col("gross_margin_pct") < F.col("_om") - policy.margin_gap_points)
+    low = f(M.settled(F.col("gross_margin_pct")) < M.settled(F.col("_om") - policy.margin_gap_points))
     excess = f(
         (F.col("inventory_value") > 0)
-        & (M.ratio(F.col("excess_inventory_value"), F.col("inventory_value")) >= policy.excess_share)
+        & (M.settled(M.ratio(F.col("excess_inventory_value"), F.col("inventory_value"))) >= policy.excess_share)
     )
     avail = f(F.col("stockout_risk_sku_count") > 0)
     count = low.cast("int") + excess.cast("int") + avail.cast("int")

@@ -98,7 +98,7 @@ def inventory_position(
     on_hand = F.col("on_hand_quantity")
     stock = F.greatest(on_hand, zero4)
     last = F.to_date(F.col("_last_key").cast("string"), "yyyyMMdd")
-    daily = average_daily_units(units)
+    daily = average_daily_units(units, policy.demand_days)
     # Stock above target, times demand_days: exact in decimal.
     over = F.greatest(
         stock.cast("decimal(24,4)") * F.lit(Decimal(policy.demand_days))
@@ -124,7 +124,7 @@ def inventory_position(
         (daily * F.lit(float(policy.target_days))).alias("target_stock_quantity_60d"),
         (over.cast("double") / F.lit(float(policy.demand_days))).alias("excess_quantity_60d"),
         M.round4_exact_ratio(
-            M.times(over, F.col("unit_cost_at_snapshot"), "decimal(20,4)"), policy.demand_days
+            M.times(over, F.col("unit_cost_at_snapshot")), policy.demand_days
         ).alias("excess_inventory_value_60d"),
     )
     open_qty = F.col("open_order_quantity")

@@ -334,7 +334,7 @@ def calibrate_revenue(
         F.sum("net_line_amount").alias("_net")
     )
     headers = raw.unique("sales_invoice_header").join(line_totals, "sales_invoice_id", "left")
-    headers = headers.withColumn("total_net_amount", M.round2(F.col("_net")).cast("decimal(18,4)"))
+    headers = headers.withColumn("total_net_amount", M.round2(M.coalesce0(F.col("_net"))).cast("decimal(18,4)"))
     headers = headers.withColumn(
         "total_tax_amount",
         M.round2(F.col("total_net_amount").cast("decimal(24,4)") * M.lit_dec(tax_rate, 4, 2)).cast("decimal(18,4)"),

@@ -325,11 +325,13 @@ def screen_flags(rows: DataFrame, overall: DataFrame, policy: ScreenPolicy = Scr
     flagged = flagged.withColumns(
         {
             "material_sales_flag": f(F.col("net_sales") >= F.abs(F.col("_total_net")) * share),
-            "low_margin_flag": f(F.col("gross_margin_pct") < F.col("_overall_margin") - policy.margin_gap_points),
+            "low_margin_flag": f(M.settled(F.col("gross_margin_pct")) < M.settled(F.col("_overall_margin") - policy.margin_gap_points)),
             "high_discount_flag": f(
-                F.col("discount_rate_pct") > F.col("_overall_discount") + policy.discount_gap_points
+                M.settled(F.col("discount_rate_pct")) > M.settled(F.col("_overall_discount") + policy.discount_gap_points)
+            ),
+            "high_return_flag": f(
+                M.settled(F.col("return_rate_pct")) > M.settled(F.col("_overall_return") + policy.return_gap_points)
             ),
-            "high_return_flag": f(F.col("return_rate_pct") > F.col("_overall_return") + policy.return_gap_points),
         }
     )
     return flagged.withColumn(
@@ -437,9 +439,9 @@ def attention_flags(categories: DataFrame, totals: DataFrame, policy: ScreenPoli
                 (F.abs(F.col("net_sales")) >= F.abs(F.col("_total_net")) * share)
                 | (F.abs(F.col("inventory_value")) >= F.abs(F.col("_total_inventory")) * share)
             ),
-            "low_margin_flag": f(F.col("gross_margin_pct") < F.col("_overall_margin") - policy.margin_gap_points),
+            "low_margin_flag": f(M.settled(F.col("gross_margin_pct")) < M.settled(F.col("_overall_margin") - policy.margin_gap_points)),
             "excess_inventory_flag": f(
-                (F.col("inventory_value") > 0) & (F.col("excess_inventory_share") >= policy.excess_share)
+                (F.col("inventory_value") > 0) & (M.settled(F.col("excess_inventory_share")) >= policy.excess_share)
             ),
             "availability_risk_flag": f(F.col("stockout_risk_sku_count") > 0),
         }

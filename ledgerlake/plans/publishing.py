@@ -59,10 +59,10 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 def _gate(wh: Warehouse, override: bool, report_path: str | None) -> suites.ValidationReport:
     report = suites.validate_raw_dataset(wh)
-    if report_path:
-        report.write_json(report_path)
     if not report.ok and not override:
         report.raise_if_failed()
+    if report_path:
+        report.write_json(report_path)
     return report
 
 
