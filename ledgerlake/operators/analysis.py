@@ -338,6 +338,20 @@ def kpi_rollup(star: Mapping[str, DataFrame]) -> DataFrame:
     return conform(out, KPI_ROLLUP)
 
 
+KPI_ROLLUP_CUSTOMER_GROUP = (
+    "level string, customer_group string, customer_id string, net_sales decimal(38,4), "
+    "gross_profit decimal(38,4), gross_margin_pct double, units_sold decimal(38,4), active_customers bigint"
+)
+
+
+def kpi_rollup_customer_group(star: Mapping[str, DataFrame]) -> DataFrame:
+    """Customer group -> customer matrix over all dates, with group subtotals
+    and a grand total; active customers recounted at each level."""
+    rows = _with_customer(star["fact_sales"], star, "customer_id", "customer_group")
+    out = hierarchy_matrix(rows, ["customer_group", "customer_id"], ["customer_group", "customer"])
+    return conform(out, KPI_ROLLUP_CUSTOMER_GROUP)
+
+
 def top_n(
     grouped: DataFrame,
     value_col: str,

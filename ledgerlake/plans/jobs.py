@@ -288,6 +288,11 @@ def kpi_rollup(spark, raw_dir):
     return A.kpi_rollup(_wh(spark, raw_dir).star)
 
 
+def kpi_rollup_customer_group(spark, raw_dir):
+    """Sales KPIs per customer group and customer over all dates."""
+    return A.kpi_rollup_customer_group(_wh(spark, raw_dir).star)
+
+
 def top_n(spark, raw_dir):
     """Instance: the ten salespeople with the highest net sales."""
     return A.top_salespeople(_wh(spark, raw_dir).star, 10)
