@@ -25,6 +25,11 @@ def date_key(col: Column) -> Column:
     return (F.year(col) * 10000 + F.month(col) * 100 + F.dayofmonth(col)).cast("int")
 
 
+def key_of(day: dt.date) -> int:
+    """``date_key`` of a date that is known before the query runs."""
+    return day.year * 10000 + day.month * 100 + day.day
+
+
 def year_month(col: Column) -> Column:
     return F.date_format(col, "yyyy-MM")
 

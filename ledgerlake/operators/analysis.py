@@ -12,16 +12,18 @@ sums and NULL for ratios.
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import measures as K
 from ..functions import money as M
-from ..functions.dates import date_key
-from ..functions.frames import conform
+from ..functions.dates import key_of
+from ..functions.frames import conform, union_all
 from . import reports as R
 
 SALES_PART_COLUMNS = (
@@ -45,7 +47,8 @@ SALES_KPIS = (
     "active_customers",
     "sales_growth_pct",
 )
-ORDER_KPIS = ("order_count", "average_order_value")
+SALES_MEASURES = ("gross_sales", "cogs", "invoice_sales", "credit_memo_sales", "net_sales_py")
+ORDER_KPIS = ("order_count", "average_order_value", "ordered_net_value")
 INVENTORY_KPIS = (
     "inventory_value",
     "inventory_turnover",
@@ -68,8 +71,8 @@ class Filters:
     """Slicers of the report pages. Dates are inclusive; lists are allowed
     values; None means no filter."""
 
-    date_from: object = None
-    date_to: object = None
+    date_from: dt.date | None = None
+    date_to: dt.date | None = None
     customer_group: Sequence[str] | None = None
     category_code: Sequence[str] | None = None
     warehouse_id: Sequence[str] | None = None
@@ -77,6 +80,21 @@ class Filters:
     product_id: Sequence[str] | None = None
     customer_id: Sequence[str] | None = None
 
+    def between(self, date_from: dt.date | None, date_to: dt.date | None) -> "Filters":
+        """The same dimension filters over other dates."""
+        return replace(self, date_from=date_from, date_to=date_to)
+
+    def year_earlier(self) -> "Filters":
+        return self.between(self.date_from and year_earlier(self.date_from), self.date_to and year_earlier(self.date_to, keep_month_end=True))
+
+
+def year_earlier(day: dt.date, keep_month_end: bool = False) -> dt.date:
+    """The same day one year before; with ``keep_month_end`` the last day of
+    a month stays the last, so that whole months map to whole months."""
+    last = calendar.monthrange(day.year - 1, day.month)[1]
+    at_end = keep_month_end and day.day == calendar.monthrange(day.year, day.month)[1]
+    return dt.date(day.year - 1, day.month, last if at_end else min(day.day, last))
+
 
 def _date_attrs(key_col: str) -> dict[str, Column]:
     d = F.to_date(F.col(key_col).cast("string"), "yyyyMMdd")
@@ -89,7 +107,8 @@ def _date_attrs(key_col: str) -> dict[str, Column]:
 
 
 def _attach(df: DataFrame, star: Mapping[str, DataFrame], need: set[str], date_key_col: str | None) -> DataFrame:
-    """Attach the dimension attributes in ``need`` to fact rows."""
+    """Attach the dimension attributes in ``need`` that the rows lack and can reach."""
+    need = need - set(df.columns)
     if date_key_col and need & set(DATE_GRAINS):
         attrs = _date_attrs(date_key_col)
         df = df.withColumns({c: attrs[c] for c in need & set(DATE_GRAINS)})
@@ -122,15 +141,15 @@ def _apply_filters(
     star: Mapping[str, DataFrame],
     filters: Filters,
     date_key_col: str | None,
-    reachable: set[str],
 ) -> DataFrame:
-    """Apply the filters that reach this fact; dimension filters become
-    semi joins against the filtered dimension."""
+    """Apply the filters that reach this fact, which are those whose
+    dimension key it holds. Date bounds are literals, so that the scan skips
+    row groups outside them; dimension filters become semi joins."""
     if date_key_col:
         if filters.date_from is not None:
-            df = df.filter(F.col(date_key_col) >= date_key(F.lit(filters.date_from).cast("date")))
+            df = df.filter(F.col(date_key_col) >= key_of(filters.date_from))
         if filters.date_to is not None:
-            df = df.filter(F.col(date_key_col) <= date_key(F.lit(filters.date_to).cast("date")))
+            df = df.filter(F.col(date_key_col) <= key_of(filters.date_to))
     dims = {
         "dim_product": ("product_key", ("category_code", "product_id")),
         "dim_customer": ("customer_key", ("customer_group", "customer_id")),
@@ -140,7 +159,7 @@ def _apply_filters(
     wanted = _filter_columns(filters)
     for dim, (key, cols) in dims.items():
         conds = [F.col(c).isin(*wanted[c]) for c in cols if c in wanted]
-        if not conds or key not in reachable or key not in df.columns:
+        if not conds or key not in df.columns:
             continue
         cond = conds[0]
         for c in conds[1:]:
@@ -201,53 +220,76 @@ def kpis_by(
     fact_sales_order by order date; inventory KPIs group the (reporting)
     positions and accept only product and warehouse grains. One row per grain
     value present in any fact involved.
+
+    Prior-year sales (``net_sales_py``, ``sales_growth_pct``) are those of
+    the date filter's range one year earlier or, at a grain of months or
+    years, of the same month or year before; in the latter case rows that
+    sold only a year earlier are left out. Turnover divides the trailing
+    year's cost of goods sold, under all filters but dates, by the stock.
     """
     kpis = list(kpis)
     by = list(by)
     need = set(by)
     frames = []
-    want_sales = any(k in SALES_KPIS for k in kpis)
+    want_prior = bool({"net_sales_py", "sales_growth_pct"} & set(kpis))
+    want_sales = want_prior or any(k in SALES_KPIS + SALES_MEASURES for k in kpis)
     want_orders = any(k in ORDER_KPIS for k in kpis)
     want_inv = any(k in INVENTORY_KPIS for k in kpis)
+    bad = need - set(PRODUCT_GRAINS) - set(WAREHOUSE_GRAINS)
+    if want_inv and bad:
+        raise ValueError(f"inventory KPIs cannot be grouped by {sorted(bad)}")
+    if want_inv and positions is None:
+        raise ValueError("inventory KPIs need the reporting positions")
+
+    def rows(fact: str, date_col: str, chosen: Filters) -> DataFrame:
+        return _attach(_apply_filters(star[fact], star, chosen, date_col), star, need, date_col)
+
     if want_sales:
-        s = _apply_filters(star["fact_sales"], star, filters, "date_key", {"product_key", "customer_key", "warehouse_key", "salesperson_key"})
-        s = _attach(s, star, need, "date_key")
-        frames.append(_sales_aggregate(s, by, False))
+        frames.append(_sales_aggregate(rows("fact_sales", "date_key", filters), by, False))
     if want_orders:
-        o = _apply_filters(
-            star["fact_sales_order"], star, filters, "order_date_key", {"product_key", "customer_key", "warehouse_key", "salesperson_key"}
-        )
-        o = _attach(o, star, need, "order_date_key")
-        frames.append(_order_aggregate(o, by, False))
+        frames.append(_order_aggregate(rows("fact_sales_order", "order_date_key", filters), by, False))
     if want_inv:
-        bad = need - set(PRODUCT_GRAINS) - set(WAREHOUSE_GRAINS)
-        if bad:
-            raise ValueError(f"inventory KPIs cannot be grouped by {sorted(bad)}")
-        if positions is None:
-            raise ValueError("inventory KPIs need the reporting positions")
-        p = _apply_filters(positions, star, Filters(
-            category_code=filters.category_code, warehouse_id=filters.warehouse_id, product_id=filters.product_id
-        ), None, {"product_key", "warehouse_key"})
-        frames.append(
-            p.groupBy(*by)
-            .agg(*R.inventory_group_parts())
-            .withColumns(R.inventory_group_finals())
-            .drop("product_count", "slow_moving_position_count", "excess_position_count", "stockout_risk_position_count")
-        )
+        stock = _attach(_apply_filters(positions, star, filters, None), star, need, None)
+        frames.append(stock.groupBy(*by).agg(*K.inventory_parts()))
+        if "inventory_turnover" in kpis:
+            window = filters.between(*R.trailing_window(star["fact_inventory_snapshot"]))
+            frames.append(rows("fact_sales", "date_key", window).groupBy(*by).agg(M.sum0(F.col("cogs_signed")).alias("_cogs_365d")))
     out = frames[0]
     for f in frames[1:]:
         out = join_on_grain(out, f, by)
+    if want_prior:
+        dated = need & set(DATE_GRAINS)
+        if "full_date" in dated or not (dated or filters.date_from or filters.date_to):
+            raise ValueError("prior-year sales need a date filter or a grain of months or years")
+        prior = rows("fact_sales", "date_key", filters.year_earlier())
+        later = {
+            "year_month": lambda: F.date_format(F.add_months(F.to_date("year_month", "yyyy-MM"), 12), "yyyy-MM"),
+            "month_start": lambda: F.add_months("month_start", 12),
+            "calendar_year": lambda: F.col("calendar_year") + 1,
+        }
+        prior = prior.withColumns({c: later[c]() for c in dated}).groupBy(*by).agg(M.sum0(K.net()).alias("net_sales_py"))
+        out = join_on_grain(out, prior, by, "left" if dated else "full").withColumn("net_sales_py", M.coalesce0(F.col("net_sales_py")))
     out = _finals(out, want_orders)
+    if want_prior:
+        out = out.withColumn("sales_growth_pct", K.growth_pct(F.col("net_sales"), F.col("net_sales_py")))
     if want_inv:
-        out = out.withColumns(
-            {
-                c: M.coalesce0(F.col(c))
-                for c in ("inventory_value", "slow_moving_inventory_value", "excess_inventory_value")
-            }
-        ).withColumn("stockout_risk_sku_count", F.coalesce(F.col("stockout_risk_sku_count"), F.lit(0)).cast("bigint"))
+        out = _inventory_finals(out)
     return out.select(*by, *kpis)
 
 
+def _inventory_finals(df: DataFrame) -> DataFrame:
+    """Inventory KPIs from their sums: 0 for missing sums, NULL for ratios over 0."""
+    sums = ("inventory_value", "slow_moving_inventory_value", "excess_inventory_value", "_cogs_365d")
+    df = df.withColumns({c: M.coalesce0(F.col(c)) for c in sums if c in df.columns})
+    df = df.withColumns(
+        {
+            "stockout_risk_sku_count": F.coalesce(F.col("stockout_risk_sku_count"), F.lit(0)).cast("bigint"),
+            "stock_coverage_days": K.coverage_days(F.col("on_hand_quantity"), F.col("trailing_90d_invoice_units")),
+        }
+    )
+    return df.withColumn("inventory_turnover", M.ratio(F.col("_cogs_365d"), F.col("inventory_value"))) if "_cogs_365d" in df.columns else df
+
+
 KPIS_BY_MONTH_CATEGORY = (
     "year_month string, category_code string, net_sales decimal(38,4), gross_profit decimal(38,4), "
     "gross_margin_pct double, discount_rate_pct double, return_rate_pct double, units_sold decimal(38,4), "
@@ -275,6 +317,53 @@ def kpis_by_month_and_category(star: Mapping[str, DataFrame]) -> DataFrame:
     return conform(out, KPIS_BY_MONTH_CATEGORY)
 
 
+KPIS_BY_CATEGORY = (
+    "category_code string, net_sales decimal(38,4), gross_profit decimal(38,4), gross_margin_pct double, "
+    "discount_rate_pct double, return_rate_pct double, units_sold decimal(38,4), active_customers bigint, "
+    "order_count bigint, average_order_value double, gross_sales decimal(38,4), cogs decimal(38,4), "
+    "invoice_sales decimal(38,4), credit_memo_sales decimal(38,4), ordered_net_value decimal(38,4), "
+    "net_sales_py decimal(38,4), sales_growth_pct double, inventory_value decimal(38,4), inventory_turnover double"
+)
+
+
+def kpis_by_category(star: Mapping[str, DataFrame], positions: DataFrame, filters: Filters) -> DataFrame:
+    """Sales, order and stock KPIs of every product category under
+    ``filters``, which must name dates. Categories without any row have 0 in
+    sums and counts."""
+    names = [c.split()[0] for c in KPIS_BY_CATEGORY.split(", ")]
+    # Every category has stock positions unless filters remove them, so the list of categories decides the rows.
+    every = star["dim_product"].select("category_code").distinct()
+    found = join_on_grain(every, kpis_by(star, names[1:], names[:1], filters, positions), names[:1], "left")
+    empty = {c.split()[0]: F.coalesce(F.col(c.split()[0]), F.lit(0)) for c in KPIS_BY_CATEGORY.split(", ")[1:] if "double" not in c}
+    return conform(found.withColumns(empty), KPIS_BY_CATEGORY)
+
+
+SALES_GROWTH_DRIVERS = (
+    "year_month string, customer_group string, category_code string, net_sales decimal(38,4), "
+    "net_sales_py decimal(38,4), sales_growth_pct double, units_sold decimal(38,4), units_sold_py decimal(38,4), "
+    "order_count bigint, order_count_py bigint, average_order_value double, average_order_value_py double"
+)
+
+
+def sales_growth_drivers(star: Mapping[str, DataFrame]) -> DataFrame:
+    """Sales, units, orders and order size per month, customer group and
+    category beside the same month a year earlier.
+
+    Months run from the first to the last one with sales; a combination that
+    sold only a year earlier still has its row.
+    """
+    grain = ["year_month", "customer_group", "category_code"]
+    kpis = ["net_sales", "units_sold", "order_count", "average_order_value"]
+    monthly = kpis_by(star, kpis, grain)
+    later = F.date_format(F.add_months(F.to_date("year_month", "yyyy-MM"), 12), "yyyy-MM")
+    prior = monthly.select(later.alias("year_month"), *grain[1:], *[F.col(k).alias(f"{k}_py") for k in kpis])
+    months = star["fact_sales"].agg(*[R._year_month(R._month_key(f("date_key"))).alias(n) for f, n in ((F.min, "_first"), (F.max, "_last"))])
+    out = join_on_grain(monthly, prior, grain).join(F.broadcast(months), F.col("year_month").between(F.col("_first"), F.col("_last")))
+    sums = [k for k in out.columns if k.startswith(("net_sales", "units_sold", "order_count"))]
+    out = out.withColumns({k: F.coalesce(F.col(k), F.lit(0)) for k in sums})
+    return conform(out.withColumn("sales_growth_pct", K.growth_pct(F.col("net_sales"), F.col("net_sales_py"))), SALES_GROWTH_DRIVERS)
+
+
 def _level_column(levels: Sequence[str], names: Sequence[str], total: str = "total") -> Column:
     """Level name of a roll-up row from its grouping id: the last grouped
     column names the level, all-aggregated rows are the total."""
@@ -328,12 +417,10 @@ KPI_ROLLUP = (
 )
 
 
-def kpi_rollup(star: Mapping[str, DataFrame]) -> DataFrame:
-    """Category -> product matrix over all dates, with category subtotals and
-    a grand total; active customers recounted at each level."""
-    rows = star["fact_sales"].join(
-        star["dim_product"].select("product_key", "category_code", "product_id"), "product_key"
-    )
+def kpi_rollup(star: Mapping[str, DataFrame], filters: Filters = Filters()) -> DataFrame:
+    """Category -> product matrix, by default over all dates, with category
+    subtotals and a grand total; active customers recounted at each level."""
+    rows = _with_product(_apply_filters(star["fact_sales"], star, filters, "date_key"), star, "category_code", "product_id")
     out = hierarchy_matrix(rows, ["category_code", "product_id"], ["category", "product"])
     return conform(out, KPI_ROLLUP)
 
@@ -344,10 +431,10 @@ KPI_ROLLUP_CUSTOMER_GROUP = (
 )
 
 
-def kpi_rollup_customer_group(star: Mapping[str, DataFrame]) -> DataFrame:
-    """Customer group -> customer matrix over all dates, with group subtotals
-    and a grand total; active customers recounted at each level."""
-    rows = _with_customer(star["fact_sales"], star, "customer_id", "customer_group")
+def kpi_rollup_customer_group(star: Mapping[str, DataFrame], filters: Filters = Filters()) -> DataFrame:
+    """Customer group -> customer matrix, by default over all dates, with group
+    subtotals and a grand total; active customers recounted at each level."""
+    rows = _with_customer(_apply_filters(star["fact_sales"], star, filters, "date_key"), star, "customer_id", "customer_group")
     out = hierarchy_matrix(rows, ["customer_group", "customer_id"], ["customer_group", "customer"])
     return conform(out, KPI_ROLLUP_CUSTOMER_GROUP)
 
@@ -387,37 +474,29 @@ def top_salespeople(star: Mapping[str, DataFrame], n: int = 10) -> DataFrame:
 # --------------------------------------------------------------------------
 
 class ReportingPeriod:
-    """The default reporting period P (latest complete months) and the same
-    months one year earlier (PY), as a broadcast one-row anchor."""
+    """Sales and orders that a report page shows: those its slicers reach in
+    the reporting period, and sales of the same days one year earlier.
 
-    def __init__(self, star: Mapping[str, DataFrame], months: int = 12):
-        self.star = star
-        p = R.latest_complete_months(star["fact_sales"], months)
-        self.anchor = F.broadcast(
-            p.select(
-                date_key(F.col("period_start")).alias("_p_from"),
-                date_key(F.col("period_end")).alias("_p_to"),
-                date_key(F.add_months(F.col("period_start"), -12)).alias("_py_from"),
-                date_key(F.last_day(F.add_months(F.col("period_end"), -12))).alias("_py_to"),
-            )
-        )
+    Without a date filter the period is the latest complete months. Its two
+    dates are looked up once, so that every scan filters by literals.
+    """
 
-    def _window(self, df: DataFrame, key_col: str, lo: str, hi: str) -> DataFrame:
-        cols = df.columns
-        return (
-            df.crossJoin(self.anchor)
-            .filter(F.col(key_col).between(F.col(lo), F.col(hi)))
-            .select(*cols)
-        )
+    def __init__(self, star: Mapping[str, DataFrame], filters: Filters = Filters(), months: int = 12):
+        self.star = star
+        if filters.date_from is None and filters.date_to is None:
+            p = R.latest_complete_months(star["fact_sales"], months).first()
+            # Without any sales there is no period, and no row may pass.
+            filters = filters.between(p.period_start or dt.date.max, p.period_end or dt.date.max)
+        self.filters = filters
 
     def sales(self) -> DataFrame:
-        return self._window(self.star["fact_sales"], "date_key", "_p_from", "_p_to")
+        return _apply_filters(self.star["fact_sales"], self.star, self.filters, "date_key")
 
     def prior_sales(self) -> DataFrame:
-        return self._window(self.star["fact_sales"], "date_key", "_py_from", "_py_to")
+        return _apply_filters(self.star["fact_sales"], self.star, self.filters.year_earlier(), "date_key")
 
     def orders(self) -> DataFrame:
-        return self._window(self.star["fact_sales_order"], "order_date_key", "_p_from", "_p_to")
+        return _apply_filters(self.star["fact_sales_order"], self.star, self.filters, "order_date_key")
 
 
 def _with_customer(df: DataFrame, star, *cols: str) -> DataFrame:
@@ -437,10 +516,10 @@ def _period_sales_by(period: ReportingPeriod, star, key_cols: Sequence[str], dim
 MONTHLY_TREND = "year_month string, net_sales decimal(38,4), gross_profit decimal(38,4), sales_growth_pct double"
 
 
-def monthly_trend(star: Mapping[str, DataFrame]) -> DataFrame:
+def monthly_trend(star: Mapping[str, DataFrame], filters: Filters = Filters()) -> DataFrame:
     """Net sales and profit per month of P with growth against the same
     calendar month one year earlier."""
-    period = ReportingPeriod(star)
+    period = ReportingPeriod(star, filters)
     cur = K.with_sales_finals(
         period.sales().groupBy(R._month_key(F.col("date_key")).alias("_ym")).agg(*K.sales_parts())
     )
@@ -459,8 +538,8 @@ def monthly_trend(star: Mapping[str, DataFrame]) -> DataFrame:
 TOP_CATEGORIES = "rank int, category_code string, category_name string, net_sales decimal(38,4)"
 
 
-def top_categories(star: Mapping[str, DataFrame], n: int = 10) -> DataFrame:
-    period = ReportingPeriod(star)
+def top_categories(star: Mapping[str, DataFrame], n: int = 10, filters: Filters = Filters()) -> DataFrame:
+    period = ReportingPeriod(star, filters)
     rows = _with_product(period.sales(), star, "category_code", "category_name")
     by_cat = rows.groupBy("category_code").agg(
         F.max("category_name").alias("category_name"), M.sum0(K.net()).alias("net_sales")
@@ -471,8 +550,8 @@ def top_categories(star: Mapping[str, DataFrame], n: int = 10) -> DataFrame:
 TOP_CUSTOMERS = "rank int, customer_id string, customer_name string, net_sales decimal(38,4), gross_profit decimal(38,4)"
 
 
-def top_customers(star: Mapping[str, DataFrame], n: int = 10) -> DataFrame:
-    period = ReportingPeriod(star)
+def top_customers(star: Mapping[str, DataFrame], n: int = 10, filters: Filters = Filters()) -> DataFrame:
+    period = ReportingPeriod(star, filters)
     by_c = _period_sales_by(period, star, ["customer_id", "customer_name"], "customer")
     return conform(top_n(by_c, "net_sales", ["customer_id"], n), TOP_CUSTOMERS)
 
@@ -480,8 +559,8 @@ def top_customers(star: Mapping[str, DataFrame], n: int = 10) -> DataFrame:
 TOP_PRODUCTS = "rank int, product_id string, product_name string, gross_profit decimal(38,4), net_sales decimal(38,4)"
 
 
-def top_products(star: Mapping[str, DataFrame], n: int = 10) -> DataFrame:
-    period = ReportingPeriod(star)
+def top_products(star: Mapping[str, DataFrame], n: int = 10, filters: Filters = Filters()) -> DataFrame:
+    period = ReportingPeriod(star, filters)
     by_p = _period_sales_by(period, star, ["product_id", "product_name"], "product")
     return conform(top_n(by_p, "gross_profit", ["product_id"], n), TOP_PRODUCTS)
 
@@ -492,8 +571,8 @@ CUSTOMER_MARGIN_PROFILE = (
 )
 
 
-def customer_margin_profile(star: Mapping[str, DataFrame]) -> DataFrame:
-    period = ReportingPeriod(star)
+def customer_margin_profile(star: Mapping[str, DataFrame], filters: Filters = Filters()) -> DataFrame:
+    period = ReportingPeriod(star, filters)
     by_c = _period_sales_by(period, star, ["customer_id", "customer_name"], "customer")
     overall = R.sales_totals(period.sales()).select(F.col("gross_margin_pct").alias("overall_margin_pct"))
     return conform(by_c.crossJoin(F.broadcast(overall)), CUSTOMER_MARGIN_PROFILE)
@@ -505,17 +584,17 @@ PRODUCT_MARGIN_PROFILE = (
 )
 
 
-def product_margin_profile(star: Mapping[str, DataFrame]) -> DataFrame:
-    period = ReportingPeriod(star)
+def product_margin_profile(star: Mapping[str, DataFrame], filters: Filters = Filters()) -> DataFrame:
+    period = ReportingPeriod(star, filters)
     return conform(_period_sales_by(period, star, ["product_id", "product_name"], "product"), PRODUCT_MARGIN_PROFILE)
 
 
 CATEGORY_LEAKAGE = "category_code string, category_name string, discount_value decimal(38,4), return_value decimal(38,4)"
 
 
-def category_leakage(star: Mapping[str, DataFrame]) -> DataFrame:
+def category_leakage(star: Mapping[str, DataFrame], filters: Filters = Filters()) -> DataFrame:
     """Discount and return value per category in P, largest discount first."""
-    period = ReportingPeriod(star)
+    period = ReportingPeriod(star, filters)
     rows = _with_product(period.sales(), star, "category_code", "category_name")
     by_cat = K.with_sales_finals(
         rows.groupBy("category_code").agg(F.max("category_name").alias("category_name"), *K.sales_parts())
@@ -529,8 +608,8 @@ CUSTOMER_PRODUCT_DETAIL = (
 )
 
 
-def customer_product_detail(star: Mapping[str, DataFrame]) -> DataFrame:
-    period = ReportingPeriod(star)
+def customer_product_detail(star: Mapping[str, DataFrame], filters: Filters = Filters()) -> DataFrame:
+    period = ReportingPeriod(star, filters)
     rows = _with_product(_with_customer(period.sales(), star, "customer_id"), star, "product_id")
     out = K.with_sales_finals(rows.groupBy("customer_id", "product_id").agg(*K.sales_parts()))
     return conform(out, CUSTOMER_PRODUCT_DETAIL)
@@ -543,11 +622,11 @@ CUSTOMER_MARGIN_ATTENTION = (
 
 
 def customer_margin_attention(
-    star: Mapping[str, DataFrame], n: int = 12, policy: R.ScreenPolicy = R.ScreenPolicy()
+    star: Mapping[str, DataFrame], n: int = 12, policy: R.ScreenPolicy = R.ScreenPolicy(), filters: Filters = Filters()
 ) -> DataFrame:
     """The ``n`` largest material customers of P flagged by the exception
     screen, with every KPI, overall value and total taken over P."""
-    period = ReportingPeriod(star)
+    period = ReportingPeriod(star, filters)
     by_c = _period_sales_by(period, star, ["customer_id", "customer_name"], "customer")
     flagged = R.screen_flags(by_c, R.overall_row(R.sales_totals(period.sales())), policy)
     hits = flagged.filter(F.col("material_sales_flag") & (F.col("exception_count") >= 1))
@@ -561,10 +640,10 @@ SALESPERSON_MATRIX = (
 )
 
 
-def salesperson_matrix(star: Mapping[str, DataFrame]) -> DataFrame:
+def salesperson_matrix(star: Mapping[str, DataFrame], filters: Filters = Filters()) -> DataFrame:
     """Salesperson -> customer group -> customer matrix over P with growth,
     units, orders, order value and margin at every level."""
-    period = ReportingPeriod(star)
+    period = ReportingPeriod(star, filters)
     levels = ["salesperson_id", "customer_group", "customer_id"]
 
     def label(df):
@@ -581,8 +660,8 @@ CUSTOMER_GROUP_MATRIX = (
 )
 
 
-def customer_group_matrix(star: Mapping[str, DataFrame]) -> DataFrame:
-    period = ReportingPeriod(star)
+def customer_group_matrix(star: Mapping[str, DataFrame], filters: Filters = Filters()) -> DataFrame:
+    period = ReportingPeriod(star, filters)
     levels = ["customer_group", "customer_id"]
 
     def label(df):
@@ -598,8 +677,8 @@ CATEGORY_PRODUCT_MATRIX = (
 )
 
 
-def category_product_matrix(star: Mapping[str, DataFrame]) -> DataFrame:
-    period = ReportingPeriod(star)
+def category_product_matrix(star: Mapping[str, DataFrame], filters: Filters = Filters()) -> DataFrame:
+    period = ReportingPeriod(star, filters)
     levels = ["category_code", "product_id"]
 
     def label(df):
@@ -615,14 +694,14 @@ CATEGORY_PORTFOLIO = (
 )
 
 
-def category_portfolio(star: Mapping[str, DataFrame], positions: DataFrame) -> DataFrame:
+def category_portfolio(star: Mapping[str, DataFrame], positions: DataFrame, filters: Filters = Filters()) -> DataFrame:
     """Sales and margin of P beside current inventory, per category with
     either side."""
-    period = ReportingPeriod(star)
+    period = ReportingPeriod(star, filters)
     sales_side = _period_sales_by(period, star, ["category_code", "category_name"], "product").select(
         "category_code", F.col("category_name").alias("_s_name"), "net_sales", "gross_margin_pct"
     )
-    inv = R.category_inventory(positions, star["dim_product"])
+    inv = R.category_inventory(_apply_filters(positions, star, filters, None), star["dim_product"])
     out = sales_side.join(inv, "category_code", "full").select(
         "category_code",
         F.coalesce(F.col("_s_name"), F.col("_inv_category_name")).alias("category_name"),
@@ -641,8 +720,16 @@ CATEGORY_INVENTORY_PROFILE = (
 )
 
 
-def category_inventory_profile(by_category: DataFrame) -> DataFrame:
-    return conform(by_category, CATEGORY_INVENTORY_PROFILE)
+def _sliced(positions: DataFrame, filters: Filters) -> DataFrame:
+    """Positions under the slicers that reach stock: category, product and warehouse."""
+    for column, values in _filter_columns(filters).items():
+        if column in positions.columns:
+            positions = positions.filter(F.col(column).isin(*values))
+    return positions
+
+
+def category_inventory_profile(reporting_positions: DataFrame, filters: Filters = Filters()) -> DataFrame:
+    return conform(R.inventory_by_category(_sliced(reporting_positions, filters)), CATEGORY_INVENTORY_PROFILE)
 
 
 WAREHOUSE_INVENTORY_MATRIX = (
@@ -651,11 +738,11 @@ WAREHOUSE_INVENTORY_MATRIX = (
 )
 
 
-def warehouse_inventory_matrix(reporting_positions: DataFrame) -> DataFrame:
+def warehouse_inventory_matrix(reporting_positions: DataFrame, filters: Filters = Filters()) -> DataFrame:
     """Inventory KPIs per warehouse plus a total row (warehouse_id NULL);
     the total's SKU count is distinct over all warehouses, not a sum."""
     out = (
-        reporting_positions.rollup("warehouse_id")
+        _sliced(reporting_positions, filters).rollup("warehouse_id")
         .agg(*R.inventory_group_parts())
         .withColumns(R.inventory_group_finals())
     )
@@ -670,8 +757,8 @@ POSITION_RISK_PROFILE = (
 )
 
 
-def position_risk_profile(risk_detail: DataFrame) -> DataFrame:
-    out = risk_detail.withColumn("stockout_risk_sku_count", F.col("stockout_risk_flag").cast("bigint"))
+def position_risk_profile(risk_detail: DataFrame, filters: Filters = Filters()) -> DataFrame:
+    out = _sliced(risk_detail, filters).withColumn("stockout_risk_sku_count", F.col("stockout_risk_flag").cast("bigint"))
     return conform(out, POSITION_RISK_PROFILE)
 
 
@@ -685,42 +772,53 @@ KPI_CARDS = (
 )
 
 
-def kpi_cards(star: Mapping[str, DataFrame], positions: DataFrame) -> DataFrame:
-    """Values of all report-page cards under default filters: sales KPIs
-    over P (growth against the same months a year earlier), inventory KPIs
-    at the latest snapshot."""
-    period = ReportingPeriod(star)
-    s = K.with_sales_finals(period.sales().agg(*K.sales_parts()))
-    py = period.prior_sales().agg(M.sum0(K.net()).alias("_py"))
-    o = period.orders().agg(*K.order_parts()).withColumns(K.order_finals())
-    inv = R.inventory_totals(positions)
-    cogs = R.cogs_trailing_365d(star["fact_sales"], star["fact_inventory_snapshot"]).select(F.col("cogs").alias("_cogs"))
-    wide = s.crossJoin(py).crossJoin(o).crossJoin(inv).crossJoin(cogs)
-    values = {
-        "net_sales": F.col("net_sales"),
-        "sales_growth_pct": K.growth_pct(F.col("net_sales"), F.col("_py")),
-        "units_sold": F.col("units_sold"),
-        "order_count": F.col("order_count"),
-        "average_order_value": F.col("average_order_value"),
-        "active_customers": F.col("active_customers"),
-        "gross_profit": F.col("gross_profit"),
-        "gross_margin_pct": F.col("gross_margin_pct"),
-        "discount_value": F.col("discount_value"),
-        "discount_rate_pct": F.col("discount_rate_pct"),
-        "return_value": F.col("return_value"),
-        "return_rate_pct": F.col("return_rate_pct"),
-        "inventory_value": F.col("inventory_value"),
-        "inventory_turnover": M.ratio(F.col("_cogs"), F.col("inventory_value")),
-        "stock_coverage_days": K.coverage_days(F.col("on_hand_quantity"), F.col("trailing_90d_invoice_units")),
-        "slow_moving_inventory_value": F.col("slow_moving_inventory_value"),
-        "excess_inventory_value": F.col("excess_inventory_value"),
-        "stockout_risk_sku_count": F.col("stockout_risk_sku_count"),
-    }
-    rows = F.array(
-        *[
-            F.struct(F.lit(page).alias("page"), F.lit(kpi).alias("kpi_id"), values[kpi].cast("double").alias("value"))
-            for page, kpis in KPI_CARDS
-            for kpi in kpis
-        ]
-    )
-    return wide.select(F.inline(rows))
+def _page_kpis(star: Mapping[str, DataFrame], positions: DataFrame, filters: Filters, by: Sequence[str] = ()) -> DataFrame:
+    """All eighteen KPIs as the report pages show them, per value of ``by``
+    or in one row: sales and orders of the reporting period, growth against
+    the same days a year earlier, and the latest stock. Stock that cannot be
+    split by ``by`` keeps its overall values in every row."""
+    period = ReportingPeriod(star, filters)
+    label = lambda df: _attach(df, star, set(by), None)
+    window = filters.between(*R.trailing_window(star["fact_inventory_snapshot"]))
+    trailing = _apply_filters(star["fact_sales"], star, window, "date_key")
+    stock = label(_apply_filters(positions, star, filters, None))
+    split = [c for c in by if c in stock.columns]
+    frames = [
+        label(period.sales()).groupBy(*by).agg(*K.sales_parts()),
+        label(period.prior_sales()).groupBy(*by).agg(M.sum0(K.net()).alias("net_sales_py")),
+        label(period.orders()).groupBy(*by).agg(*K.order_parts()),
+        label(trailing).groupBy(*by).agg(M.sum0(F.col("cogs_signed")).alias("_cogs_365d")),
+    ]
+    totals = stock.groupBy(*split).agg(*K.inventory_parts())
+    if by:
+        dimension = next(d for d in ("dim_customer", "dim_product", "dim_warehouse", "dim_salesperson") if by[0] in star[d].columns)
+        frames.insert(0, star[dimension].select(*by).distinct())
+    out = frames[0]
+    for frame in frames[1:]:
+        out = join_on_grain(out, frame, by, "left")
+    out = join_on_grain(out, totals, by, "left") if split else out.crossJoin(F.broadcast(totals))
+    out = _inventory_finals(_finals(out, True)).withColumn("net_sales_py", M.coalesce0(F.col("net_sales_py")))
+    return out.withColumn("sales_growth_pct", K.growth_pct(F.col("net_sales"), F.col("net_sales_py")))
+
+
+def kpi_cards(star: Mapping[str, DataFrame], positions: DataFrame, filters: Filters = Filters()) -> DataFrame:
+    """Values of all report-page cards: sales KPIs over the reporting period
+    (growth against the same months a year earlier), inventory KPIs at the
+    latest snapshot."""
+    cards = [F.struct(F.lit(page).alias("page"), F.lit(k).alias("kpi_id"), F.col(k).cast("double").alias("value")) for page, kpis in KPI_CARDS for k in kpis]
+    return _page_kpis(star, positions, filters).select(F.inline(F.array(*cards)))
+
+
+#: Slicers of the report pages and the dimension column that each one filters.
+SLICERS = {"customer_group": "customer_group", "product_category": "category_code", "warehouse": "warehouse_id", "salesperson": "salesperson_id"}
+
+
+def kpis_by_slicer(star: Mapping[str, DataFrame], positions: DataFrame, filters: Filters = Filters()) -> DataFrame:
+    """All eighteen KPIs under every value of each report slicer, one slicer
+    at a time: what the cards would show if a reader picked that value."""
+    parts = []
+    for slicer, column in SLICERS.items():
+        rows = [F.struct(F.lit(k).alias("kpi_id"), F.col(k).cast("double").alias("value")) for k, _ in R.SCORECARD_KPIS]
+        wide = _page_kpis(star, positions, filters, [column])
+        parts.append(wide.select(F.lit(slicer).alias("slicer"), F.col(column).alias("slicer_value"), F.inline(F.array(*rows))))
+    return union_all(parts)

@@ -9,6 +9,7 @@ they are joined to the snapshot, so no join ever fans out.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import money as M
-from ..functions.dates import date_key
+from ..functions.dates import date_key, key_of
 from ..functions.frames import conform
 from ..functions.measures import average_daily_units
 
@@ -145,13 +146,10 @@ INVENTORY_REPORTING_POSITION = INVENTORY_POSITION + ", " + REPORTING_EXTRA
 def position_cogs(sales: DataFrame, positions: DataFrame, policy: PositionPolicy = PositionPolicy()) -> DataFrame:
     """Cost of goods sold per position over the ``cogs_days`` days ending on
     the positions' snapshot date (credits count with their sign)."""
-    s = positions.agg(F.max("snapshot_date").alias("_s")).select(
-        date_key(F.col("_s")).alias("_to_key"),
-        date_key(F.date_sub(F.col("_s"), policy.cogs_days - 1)).alias("_from_key"),
-    )
+    end = positions.agg(F.max("snapshot_date")).first()[0] or dt.date.max
+    start = end - dt.timedelta(policy.cogs_days - 1)
     return (
-        sales.crossJoin(F.broadcast(s))
-        .filter(F.col("date_key").between(F.col("_from_key"), F.col("_to_key")))
+        sales.filter(F.col("date_key").between(key_of(start), key_of(end)))
         .groupBy("product_key", "warehouse_key")
         .agg(F.sum("cogs_signed").alias("_cogs"))
     )

@@ -8,6 +8,7 @@ anchors. Ranks use the distributed dense rank from ``functions.keys``.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import measures as K
 from ..functions import money as M
-from ..functions.dates import date_key
+from ..functions.dates import date_key, key_of
 from ..functions.frames import conform, union_all
 from ..functions.keys import dense_ranks_desc
 
@@ -88,26 +89,21 @@ def sales_totals(sales: DataFrame) -> DataFrame:
     return K.with_sales_finals(sales.agg(*K.sales_parts(active_needs_value=False)))
 
 
+def trailing_window(snapshot: DataFrame, days: int = 365) -> tuple[dt.date, dt.date]:
+    """First and last of the ``days`` that end with the latest snapshot date.
+    Without any snapshot both lie after all data."""
+    key = snapshot.agg(F.max("date_key")).first()[0]
+    end = dt.date(key // 10000, key // 100 % 100, key % 100) if key else dt.date.max
+    return (end - dt.timedelta(days - 1) if key else end), end
+
+
 def cogs_trailing_365d(sales: DataFrame, snapshot: DataFrame, days: int = 365) -> DataFrame:
     """One row: latest snapshot date S, window start S - (days - 1) and the
     cost of goods sold of sales rows dated inside, credits with their sign."""
-    anchor = snapshot.agg(F.max("date_key").alias("_s_key")).select(
-        _date(F.col("_s_key")).alias("snapshot_date")
-    ).withColumn("window_start", F.date_sub(F.col("snapshot_date"), days - 1))
-    keys = anchor.select(
-        "snapshot_date",
-        "window_start",
-        date_key(F.col("snapshot_date")).alias("_to"),
-        date_key(F.col("window_start")).alias("_from"),
-    )
-    inside = (
-        sales.select("date_key", "cogs_signed")
-        .crossJoin(F.broadcast(keys.select("_from", "_to")))
-        .filter(F.col("date_key").between(F.col("_from"), F.col("_to")))
-        .agg(M.sum0(F.col("cogs_signed")).alias("cogs"))
-    )
-    out = keys.crossJoin(inside)
-    return conform(out, "snapshot_date date, window_start date, cogs decimal(38,4)")
+    start, end = trailing_window(snapshot, days)
+    inside = sales.filter(F.col("date_key").between(key_of(start), key_of(end))).agg(M.sum0(F.col("cogs_signed")).alias("cogs"))
+    known = [F.lit(d if end < dt.date.max else None).cast("date") for d in (end, start)]
+    return inside.select(known[0].alias("snapshot_date"), known[1].alias("window_start"), "cogs")
 
 
 def sales_growth_row(sales: DataFrame) -> DataFrame:

@@ -283,6 +283,25 @@ def kpis_by(spark, raw_dir):
     return A.kpis_by_month_and_category(_wh(spark, raw_dir).star)
 
 
+#: Half a year of one customer group, the view its account managers work with.
+KEY_ACCOUNTS = A.Filters(date_from=dt.date(2026, 1, 15), date_to=dt.date(2026, 6, 14), customer_group=["Key Account"])
+
+
+def kpis_by_filtered(spark, raw_dir):
+    """KPIs per category for key accounts over a date range."""
+    wh = _wh(spark, raw_dir)
+    return A.kpis_by_category(wh.star, S.inventory_position(wh), KEY_ACCOUNTS)
+
+
+def kpis_by_slicer(spark, raw_dir):
+    wh = _wh(spark, raw_dir)
+    return A.kpis_by_slicer(wh.star, S.inventory_position(wh))
+
+
+def sales_growth_drivers(spark, raw_dir):
+    return A.sales_growth_drivers(_wh(spark, raw_dir).star)
+
+
 def kpi_rollup(spark, raw_dir):
     """Instance: category -> product over all dates."""
     return A.kpi_rollup(_wh(spark, raw_dir).star)
@@ -357,7 +376,7 @@ def category_portfolio(spark, raw_dir):
 
 
 def category_inventory_profile(spark, raw_dir):
-    return A.category_inventory_profile(S.inventory_by_category(_wh(spark, raw_dir)))
+    return A.category_inventory_profile(S.inventory_reporting_position(_wh(spark, raw_dir)))
 
 
 def warehouse_inventory_matrix(spark, raw_dir):
