@@ -13,12 +13,14 @@ back to a sort-merge join with skewed partitions split.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import money as M
 from ..functions.dates import date_key
-from ..functions.frames import conform
+from ..functions.frames import conform, union_all
 from ..functions.keys import dense_index
 
 
@@ -232,3 +234,39 @@ def fact_inventory_snapshot(
     keyed = dense_index(f, ["product_id", "warehouse_id"], "inventory_snapshot_fact_key")
     return conform(keyed, FACT_INVENTORY_SNAPSHOT)
 
+
+REJECTED_ROWS = (
+    "fact string, document_type string, source_id string, line_no int, unresolved array<string>, net_amount decimal(38,4)"
+)
+
+
+def rejected_rows(star: Mapping[str, DataFrame], documents: DataFrame, order_lines: DataFrame, movements: DataFrame) -> DataFrame:
+    """Staged lines that the facts leave out, each with the dimensions in
+    which its value is NULL or unknown and the amount it carries.
+
+    With the rows of its fact, these are all staged rows.
+    """
+    place = [("product", "product_id"), ("warehouse", "warehouse_id")]
+    people = [("customer", "customer_id"), *place, ("salesperson", "salesperson_id")]
+    staged = [
+        ("fact_sales", documents, [("date", "posting_date"), *people], F.col("document_type"), "document_id", "line_no", F.col("net_sales_signed")),
+        ("fact_sales_order", order_lines, [("date", "order_date"), ("date", "promised_delivery_date"), *people],
+         F.lit("sales_order"), "sales_order_line_id", "line_no", F.col("net_line_amount")),
+        ("fact_inventory_movement", movements, [("date", "posting_date"), *place],
+         F.col("document_type"), "inventory_ledger_entry_id", "document_line_no", F.lit(None)),
+    ]
+    parts = []
+    for fact, rows, needed, document_type, source_id, line_no, amount in staged:
+        flags = []
+        for name, column in needed:
+            known = "full_date" if name == "date" else column
+            keys = star[f"dim_{name}"].select(F.col(known).alias(f"_{column}"))
+            rows = rows.join(keys, F.col(column) == F.col(f"_{column}"), "left")
+            flags.append(F.when(F.col(f"_{column}").isNull(), name))
+        parts.append(
+            rows.select(
+                F.lit(fact).alias("fact"), document_type.alias("document_type"), F.col(source_id).alias("source_id"), F.col(line_no).alias("line_no"),
+                F.array_distinct(F.array_compact(F.array(*flags))).alias("unresolved"), amount.cast(M.DEC).alias("net_amount"),
+            ).filter(F.size("unresolved") > 0)
+        )
+    return conform(union_all(parts), REJECTED_ROWS)

@@ -352,7 +352,7 @@ LEDGER_MOVEMENTS = (
 )
 
 
-def _sales_movements(raw: RawTables) -> DataFrame:
+def sales_movements(raw: RawTables) -> DataFrame:
     """Sale and return movements with the amounts needed to value them."""
     headers = raw.unique("sales_invoice_header")
     sales = raw.unique("sales_invoice_line").join(
@@ -363,6 +363,7 @@ def _sales_movements(raw: RawTables) -> DataFrame:
         F.lit("sales_invoice").alias("document_type"),
         F.col("invoice_no").alias("document_no"),
         F.col("line_no").alias("document_line_no"),
+        F.col("sales_invoice_line_id").alias("source_entity_id"),
         "posting_date",
         "product_id",
         "warehouse_id",
@@ -379,6 +380,7 @@ def _sales_movements(raw: RawTables) -> DataFrame:
         F.lit("sales_credit_memo").alias("document_type"),
         F.col("credit_memo_no").alias("document_no"),
         F.col("line_no").alias("document_line_no"),
+        F.col("sales_credit_memo_id").alias("source_entity_id"),
         "posting_date",
         "product_id",
         "warehouse_id",
@@ -401,7 +403,7 @@ def post_inventory_ledger(raw: RawTables) -> DataFrame:
     scrapped and financial-only returns move no stock. Returns citing an
     unknown invoice number post nothing.
     """
-    return conform(_sales_movements(raw), LEDGER_MOVEMENTS)
+    return conform(sales_movements(raw), LEDGER_MOVEMENTS)
 
 
 VALUE_ENTRIES = (
@@ -418,7 +420,7 @@ def post_value_entries(raw: RawTables) -> DataFrame:
     amounts follow the document, negated for returns. Movements of products
     missing from the product master are not valued.
     """
-    moves = _sales_movements(raw)
+    moves = sales_movements(raw)
     products = raw.unique("product").select("product_id", "standard_unit_cost")
     valued = moves.join(products, "product_id")
     cost = M.money_times(F.col("_valued_quantity"), F.col("standard_unit_cost"))

@@ -10,20 +10,21 @@ output in a fresh folder under the session's work folder.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import money as M
-from ..functions.frames import union_all
+from ..functions.frames import conform, union_all
 from ..operators import analysis as A
 from ..operators import checks as C
-from ..operators import posting, staging
+from ..operators import facts, ledger, posting, staging, stock
 from ..operators import reports as R
 from ..session import new_run_dir
 from ..sources import manifest as MF
-from ..sources import schemas
+from ..sources import files, schemas
 from ..sources.raw import RawTables
 from . import publishing, suites
 from . import semantic as S
@@ -34,6 +35,11 @@ def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
     return open_warehouse(spark, raw_dir)
 
 
+def _unchecked(spark: SparkSession, raw_dir: str) -> Warehouse:
+    """Raw tables for the checks, which report a missing table instead of stopping."""
+    return Warehouse(RawTables.read_parquet(spark, raw_dir, strict=False))
+
+
 def _raw(spark: SparkSession, raw_dir: str) -> RawTables:
     return _wh(spark, raw_dir).raw
 
@@ -122,6 +128,31 @@ def post_value_entries(spark: SparkSession, raw_dir: str) -> DataFrame:
     return posting.post_value_entries(_raw(spark, raw_dir))
 
 
+def _with_documents(spark: SparkSession, raw_dir: str) -> RawTables:
+    return RawTables.read_parquet(spark, raw_dir, schemas.ENTITIES + schemas.STOCK_DOCUMENTS)
+
+
+def post_ledger_from_documents(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Post all documents, write the inventory and the value ledger to a fresh
+    folder and return their entries side by side."""
+    entries, values = publishing.write_ledger(ledger.post_ledger(_with_documents(spark, raw_dir)), new_run_dir(spark, "ledger"))
+    return conform(entries.join(values, "inventory_ledger_entry_id"), ledger.POSTED_LEDGER)
+
+
+def audit_ledger_against_documents(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return ledger.audit_ledger(_with_documents(spark, raw_dir))
+
+
+def allocate_stock_to_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return stock.allocate_stock_to_orders(wh.stg_sales_order_line, wh.stg_inventory_balance)
+
+
+def stock_age_layers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return stock.stock_age_layers(wh.raw, wh.snapshot_date)
+
+
 def inventory_balance(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
     return posting.inventory_balance(wh.raw, wh.snapshot_date)
@@ -210,6 +241,21 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     return counts
 
 
+def rejected_fact_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return facts.rejected_rows(wh.star, wh.stg_sales_document_line, wh.stg_sales_order_line, wh.stg_inventory_movement)
+
+
+def publish_report_views(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish the star and all report views together under a fresh root;
+    returns the row and column counts of the stored views."""
+    root = new_run_dir(spark, "warehouse")
+    publishing.refresh_warehouse(spark, raw_dir, root, override=True, with_views=True)
+    views = publishing.open_published_views(spark, root)
+    parts = [v.agg(F.count("*").alias("row_count")).select(F.lit(n).alias("view_name"), "row_count", F.lit(len(v.columns)).alias("column_count")) for n, v in views.items()]
+    return union_all(parts)
+
+
 # Semantic layer and reports ----------------------------------------------
 
 def kpi_scorecard(spark, raw_dir):
@@ -390,7 +436,7 @@ def position_risk_profile(spark, raw_dir):
 # Checks ------------------------------------------------------------------
 
 def check_required(spark, raw_dir):
-    return C.check_required(_raw(spark, raw_dir))
+    return C.check_required(_unchecked(spark, raw_dir).raw)
 
 
 def check_primary_keys(spark, raw_dir):
@@ -478,7 +524,8 @@ def check_screens(spark, raw_dir):
 def _suite(name: str, spark: SparkSession, raw_dir: str) -> DataFrame:
     """Run a suite, write its JSON report to a fresh folder and return the
     check rows."""
-    report = suites.SUITES[name](_wh(spark, raw_dir))
+    wh = _unchecked(spark, raw_dir) if name == "validate_raw_dataset" else _wh(spark, raw_dir)
+    report = suites.SUITES[name](wh)
     report.write_json(f"{new_run_dir(spark, 'validation')}/{name}.json")
     return report.checks
 
@@ -511,3 +558,15 @@ def validate_inventory_reports(spark, raw_dir):
     return _suite("validate_inventory_reports", spark, raw_dir)
 
 
+def validate(spark: SparkSession, raw_dir: str, report_path: str) -> list[dict]:
+    """Run all suites and write their verdicts as one JSON report."""
+    found = suites.verdicts(suites.run_all(_wh(spark, raw_dir), _unchecked(spark, raw_dir)))
+    totals = {k: sum(v[k] for v in found) for k in ("total_checks", "passed_checks", "failed_checks")}
+    files.write_text(spark, report_path, json.dumps({**totals, "passed": all(v["passed"] for v in found), "suites": found}, indent=2))
+    return found
+
+
+def validation_summary(spark, raw_dir):
+    """One verdict per suite over all seven; also written as one JSON report.
+    ``python -m ledgerlake.validate`` turns it into an exit code."""
+    return spark.createDataFrame(validate(spark, raw_dir, f"{new_run_dir(spark, 'validation')}/summary.json"), suites.VERDICTS)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 import uuid
 from collections.abc import Mapping
 
@@ -19,42 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import DEFAULT_SNAPSHOT_DATE
-from ..functions.frames import union_all
-from ..session import is_local_path, local_path, path_exists
-from ..sources import csv_io, manifest, schemas
+from ..operators.ledger import numbered_entries
+from ..session import new_run_dir
+from ..sources import csv_io, files, manifest, schemas
 from ..sources.raw import RawTables
-from . import suites
-from .warehouse import STAR_TABLES, Warehouse, row_counts
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    if is_local_path(path):
-        target = local_path(path)
-        os.makedirs(os.path.dirname(target) or ".", exist_ok=True)
-        tmp = f"{target}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(text)
-        os.replace(tmp, target)
-        return
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    final = jvm.org.apache.hadoop.fs.Path(path)
-    fs = final.getFileSystem(conf)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    fs.delete(final, False)
-    fs.rename(tmp, final)
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    if not path_exists(spark, path):
-        return None
-    if is_local_path(path):
-        with open(local_path(path), encoding="utf-8") as fh:
-            return fh.read()
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+from . import semantic, suites
+from .warehouse import STAR_TABLES, Warehouse, row_counts, write_table
 
 
 def _gate(wh: Warehouse, override: bool, report_path: str | None) -> suites.ValidationReport:
@@ -92,7 +61,7 @@ def load_raw_dataset(
     written = RawTables.read_parquet(spark, target_dir)
     rows = manifest.manifest(dict(written.items()))
     collected = rows.collect()
-    _write_text(
+    files.write_text(
         spark,
         f"{target_dir.rstrip('/')}/_manifest.json",
         json.dumps([r.asDict() for r in sorted(collected, key=lambda r: r["entity"])], indent=2),
@@ -120,20 +89,30 @@ def export_raw_dataset(
     csv_io.write_csv_dataset(tables, out)
     written = csv_io.read_csv_dataset(spark, out)
     counts = manifest.manifest(dict(written.items())).collect()
-    _write_text(spark, f"{out}/manifest.json", json.dumps([r.asDict() for r in sorted(counts, key=lambda r: r["entity"])], indent=2))
+    files.write_text(spark, f"{out}/manifest.json", json.dumps([r.asDict() for r in sorted(counts, key=lambda r: r["entity"])], indent=2))
     fp = manifest.dataset_fingerprint(tables).collect()[0]
-    _write_text(spark, f"{out}/fingerprint.json", json.dumps({"fingerprint": fp["fingerprint"], "row_count": fp["row_count"], "validation_ok": report.ok}))
+    files.write_text(spark, f"{out}/fingerprint.json", json.dumps({"fingerprint": fp["fingerprint"], "row_count": fp["row_count"], "validation_ok": report.ok}))
     return spark.createDataFrame(
         [(r["entity"], r["row_count"]) for r in counts], "entity string, row_count bigint"
     )
 
 
+def write_ledger(posted: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Number posted entries and write them as two tables, the inventory
+    ledger and the value ledger with one value entry per ledger entry."""
+    numbered = write_table(numbered_entries(posted), f"{folder}/numbered")
+    amounts = ["cost_amount_actual", "sales_amount_actual", "discount_amount"]
+    entries = write_table(numbered.drop("value_entry_id", *amounts), f"{folder}/inventory_ledger_entry")
+    values = numbered.select("value_entry_id", F.col("entry_no").alias("value_entry_no"), "inventory_ledger_entry_id", *amounts)
+    return entries, write_table(values, f"{folder}/value_entry")
+
+
 POINTER = "CURRENT"
 
 
 def published_location(spark: SparkSession, root: str) -> str | None:
     """Folder of the currently published star under ``root``, if any."""
-    text = _read_text(spark, f"{root.rstrip('/')}/{POINTER}")
+    text = files.read_text(spark, f"{root.rstrip('/')}/{POINTER}")
     return text.strip() if text else None
 
 
@@ -144,30 +123,49 @@ def open_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(f"{loc}/{name}") for name in STAR_TABLES}
 
 
+def open_published_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The report views stored with the published star, all of one version."""
+    loc = published_location(spark, root)
+    if loc is None or not files.exists(spark, f"{loc}/views"):
+        raise FileNotFoundError(f"no report views published under {root}")
+    return {name: spark.read.parquet(f"{loc}/views/{name}") for name in semantic.REPORT_VIEWS}
+
+
+def published_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The published star as a warehouse, so that any report runs on it
+    without a rebuild; tables that reports derive go to a folder of this session."""
+    wh = Warehouse(None, location=new_run_dir(spark, "reports"))
+    wh.star.tables.update(open_published(spark, root))
+    return wh
+
+
 def refresh_warehouse(
     spark: SparkSession,
     raw_dir: str,
     publish_root: str,
     snapshot_date: dt.date = DEFAULT_SNAPSHOT_DATE,
     override: bool = False,
+    with_views: bool = False,
 ) -> tuple[DataFrame, suites.ValidationReport, bool]:
     """Rebuild the star schema from one read of the raw tables and publish it.
 
     The nine tables are written to a new run folder; the dimensional suite
     runs on them; only when it passes (or ``override`` is set) the pointer
-    file switches to the new folder, so all nine tables change together.
+    file switches to the new folder, so all nine tables change together, and
+    ``with_views`` the stored report views with them.
     Returns (row counts of the built tables, the validation report, whether
     the run was published).
     """
     root = publish_root.rstrip("/")
     run_dir = f"{root}/runs/{uuid.uuid4().hex}"
     wh = Warehouse(RawTables.read_parquet(spark, raw_dir), snapshot_date, location=run_dir)
-    star = wh.star
-    counts = row_counts({name: star[name] for name in STAR_TABLES})
+    counts = row_counts(wh.star.build(STAR_TABLES))
     frozen = spark.createDataFrame([r.asDict() for r in counts.collect()], "table_name string, row_count bigint")
     report = suites.validate_dimensional_model(wh)
     report.write_json(f"{run_dir}/_validation.json")
     published = report.ok or override
     if published:
-        _write_text(spark, f"{root}/{POINTER}", run_dir)
-    return frozen, report, published
\ No newline at end of file
+        for name, build in semantic.REPORT_VIEWS.items() if with_views else ():
+            write_table(build(wh), f"{run_dir}/views/{name}")
+        files.write_text(spark, f"{root}/{POINTER}", run_dir)
+    return frozen, report, published

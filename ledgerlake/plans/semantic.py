@@ -86,6 +86,23 @@ def inventory_by_warehouse(wh: Warehouse) -> DataFrame:
     return R.inventory_by_warehouse(inventory_reporting_position(wh))
 
 
+#: The stored report views by name, in an order in which later ones reuse earlier ones.
+REPORT_VIEWS = {
+    "inventory_position": inventory_position,
+    "kpi_scorecard": kpi_scorecard,
+    "sales_margin_monthly": sales_margin_monthly,
+    "sales_margin_drivers": sales_margin_drivers,
+    "sales_margin_exceptions": sales_margin_exceptions,
+    "executive_categories": executive_categories,
+    "executive_attention": executive_attention,
+    "executive_kpis": executive_kpis,
+    "inventory_reporting_position": inventory_reporting_position,
+    "inventory_by_category": inventory_by_category,
+    "inventory_by_warehouse": inventory_by_warehouse,
+    "inventory_risk_detail": inventory_risk_detail,
+}
+
+
 def register_views(wh: Warehouse, prefix: str = "") -> list[str]:
     """Register the star schema and the semantic tables as temporary views,
     so that SQL users can query them with ``spark.sql``. Returns the names."""

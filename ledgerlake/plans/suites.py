@@ -9,7 +9,6 @@ ask the report to raise when anything failed.
 from __future__ import annotations
 
 import json
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ..functions.frames import union_all
 from ..operators import checks as C
-from ..session import is_local_path, local_path
+from ..sources import files
+from ..sources.raw import MissingEntityError
 from . import semantic as S
 from .warehouse import Warehouse
 
@@ -59,15 +59,7 @@ class ValidationReport:
 
     def write_json(self, path: str) -> str:
         """Write the report as one JSON document at ``path``."""
-        text = json.dumps(self.summary(), indent=2, sort_keys=True)
-        if is_local_path(path):
-            target = local_path(path)
-            os.makedirs(os.path.dirname(target) or ".", exist_ok=True)
-            with open(target, "w", encoding="utf-8") as fh:
-                fh.write(text)
-        else:
-            spark = self.checks.sparkSession
-            spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+        files.write_text(self.checks.sparkSession, path, json.dumps(self.summary(), indent=2, sort_keys=True))
         return path
 
     def raise_if_failed(self) -> None:
@@ -423,4 +415,38 @@ SUITES = {
 }
 
 
-__all__ = ["ValidationReport", "ValidationFailed", "SUITES"]
+VERDICTS = "suite string, total_checks bigint, passed_checks bigint, failed_checks bigint, failed_names array<string>, passed boolean"
+
+
+def run_all(wh: Warehouse, raw: Warehouse | None = None) -> list[ValidationReport]:
+    """Run all seven suites, each whatever the others say.
+
+    ``raw`` serves the raw-data suite and may lack tables. A suite that cannot
+    run because a table is missing reports that as its one failed check.
+    """
+    reports = []
+    for name, suite in SUITES.items():
+        try:
+            reports.append(suite(raw if raw and name == "validate_raw_dataset" else wh))
+        except MissingEntityError:
+            row = {"check_name": "tables_present", "passed": False, "measured": 1.0}
+            reports.append(ValidationReport(name, wh.spark.createDataFrame([row], C.CHECK_SCHEMA), [row]))
+    return reports
+
+
+def verdicts(reports: list[ValidationReport]) -> list[dict]:
+    """One row per suite: how many checks passed and the names of those that did not."""
+    return [
+        {
+            "suite": r.suite,
+            "total_checks": r.total,
+            "passed_checks": r.total - len(r.failed),
+            "failed_checks": len(r.failed),
+            "failed_names": r.failed,
+            "passed": r.ok,
+        }
+        for r in reports
+    ]
+
+
+__all__ = ["ValidationReport", "ValidationFailed", "SUITES", "run_all", "verdicts"]

@@ -1,7 +1,7 @@
 """Warehouse build: raw tables -> staging -> dimensions -> facts.
 
 ``Warehouse`` holds one consistent read of the raw entities and the tables
-derived from it. The star schema is written once to Parquet under the
+derived from it. Each table of the star schema is written once to Parquet under the
 session's shared work folder (``spark.checkpoint.dir``) and read back, which
 cuts the long lineage from raw files to reports: every report then starts
 from nine compact tables instead of re-planning the whole posting chain, and
@@ -14,9 +14,8 @@ files whose size Spark knows, and broadcasts them only when they are small.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -27,11 +26,19 @@ from ..functions.dates import DEFAULT_SNAPSHOT_DATE
 from ..functions.keys import release_cached
 from ..operators import dimensions, facts, staging
 from ..session import new_run_dir
+from ..sources import files
 from ..sources.raw import RawTables
 
 DIMENSIONS = ("dim_date", "dim_customer", "dim_product", "dim_warehouse", "dim_salesperson")
 FACTS = ("fact_sales", "fact_sales_order", "fact_inventory_movement", "fact_inventory_snapshot")
 STAR_TABLES = DIMENSIONS + FACTS
+#: Dimensions that each fact resolves.
+FACT_DIMENSIONS = {
+    "fact_sales": DIMENSIONS,
+    "fact_sales_order": DIMENSIONS,
+    "fact_inventory_movement": ("dim_date", "dim_product", "dim_warehouse"),
+    "fact_inventory_snapshot": ("dim_date", "dim_product", "dim_warehouse"),
+}
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -54,6 +61,41 @@ def write_concurrently(builders: dict[str, Callable[[], DataFrame]], location: s
         return {name: fut.result() for name, fut in futures.items()}
 
 
+class Star(Mapping[str, DataFrame]):
+    """The star schema's written tables. Each is built when first asked for,
+    with only the dimensions it needs."""
+
+    def __init__(self, warehouse: "Warehouse"):
+        self._warehouse = warehouse
+        self._lock = threading.RLock()
+        self.tables: dict[str, DataFrame] = {}
+
+    def build(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Write those of the named tables that are not there yet side by
+        side, dimensions first, and return all the named ones."""
+        names = list(names)
+        with self._lock:
+            needed = {d for n in names for d in FACT_DIMENSIONS.get(n, (n,))}
+            self._write(self._warehouse.dimension_builders, needed)
+            self._write(lambda: self._warehouse.fact_builders(self.tables), set(names) - set(DIMENSIONS))
+            return {name: self.tables[name] for name in names}
+
+    def _write(self, builders: Callable[[], dict], names: set[str]) -> None:
+        absent = sorted(names - set(self.tables))
+        if absent:
+            build = builders()
+            self.tables.update(write_concurrently({name: build[name] for name in absent}, self._warehouse.location))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.build([name])[name]
+
+    def __iter__(self):
+        return iter(STAR_TABLES)
+
+    def __len__(self) -> int:
+        return len(STAR_TABLES)
+
+
 class Warehouse:
     """Staged tables and the star schema built from one set of raw tables."""
 
@@ -66,7 +108,7 @@ class Warehouse:
         self.raw = raw
         self.snapshot_date = snapshot_date
         self._location = location
-        self._star: dict[str, DataFrame] | None = None
+        self.star = Star(self)
         self._semantic: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
 
@@ -153,22 +195,6 @@ class Warehouse:
             ),
         }
 
-    def write_star(self, location: str) -> dict[str, DataFrame]:
-        """Build and write all nine tables under ``location``; dimensions
-        first so that the facts join against the written dimensions."""
-        dims = write_concurrently(self.dimension_builders(), location)
-        fcts = write_concurrently(self.fact_builders(dims), location)
-        return {**dims, **fcts}
-
-    @property
-    def star(self) -> dict[str, DataFrame]:
-        """The materialized star schema (built on first use)."""
-        with self._lock:
-            if self._star is None:
-                self._star = self.write_star(self.location)
-            return self._star
-
-
     def __getitem__(self, name: str) -> DataFrame:
         return self.star[name]
 
@@ -186,20 +212,6 @@ _OPEN: dict[tuple, Warehouse] = {}
 _OPEN_LOCK = threading.Lock()
 
 
-def _input_signature(folder: str) -> tuple:
-    """Sizes and modification times of local input files, so that a changed
-    input folder is never served from an older build."""
-    if "://" in folder and not folder.startswith("file:"):
-        return ()
-    base = folder[len("file:"):] if folder.startswith("file:") else folder
-    sig = []
-    for root, _dirs, files in os.walk(base):
-        for name in sorted(files):
-            st = os.stat(os.path.join(root, name))
-            sig.append((os.path.relpath(os.path.join(root, name), base), st.st_size, int(st.st_mtime)))
-    return tuple(sorted(sig))
-
-
 def open_warehouse(
     spark: SparkSession,
     raw_dir: str,
@@ -207,7 +219,7 @@ def open_warehouse(
 ) -> Warehouse:
     """The warehouse over ``<raw_dir>/<entity>.parquet``, built once per
     session, folder contents and snapshot date."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir), snapshot_date, _input_signature(raw_dir))
+    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), snapshot_date, files.signature(spark, raw_dir))
     with _OPEN_LOCK:
         wh = _OPEN.get(key)
         if wh is None:

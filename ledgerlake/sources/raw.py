@@ -36,6 +36,10 @@ DEDUP_RULES: dict[str, list[str] | str | None] = {
     "sales_credit_memo": None,
     "inventory_ledger_entry": ["inventory_ledger_entry_id"],
     "value_entry": None,
+    "purchase_receipt_header": None,
+    "purchase_receipt_line": ["purchase_receipt_line_id"],
+    "warehouse_transfer_line": ["transfer_line_id"],
+    "stock_adjustment": ["stock_adjustment_id"],
 }
 
 
@@ -106,8 +110,8 @@ class RawTables(Mapping[str, DataFrame]):
 
         The file's own column list is compared with the declared one; a
         missing entity or column raises ``MissingEntityError`` naming it
-        (``strict``), or is recorded in ``missing`` and the entity left out,
-        so that the presence check can report it. The data is read with the
+        (``strict``), or is recorded in ``missing`` and read as an empty table,
+        so that the presence check reports it and the other checks still run. The data is read with the
         declared types.
         """
         frames, missing = {}, {}
@@ -118,6 +122,7 @@ class RawTables(Mapping[str, DataFrame]):
                 if strict:
                     raise
                 missing[name] = str(exc)
+                frames[name] = spark.createDataFrame([], schemas.reading_schema(name))
         return cls(frames, missing=missing)
 
 

@@ -175,6 +175,51 @@ _SPEC: dict[str, list[tuple[str, str]]] = {
 
 ENTITIES: tuple[str, ...] = tuple(_SPEC)
 
+# Documents behind the stock movements that no sale causes. They are read only
+# where the ledger is posted from documents.
+_STOCK_SPEC: dict[str, list[tuple[str, str]]] = {
+    "purchase_receipt_header": [
+        ("purchase_receipt_id", "string"),
+        ("receipt_no", "string"),
+        ("supplier_id", "string"),
+        ("warehouse_id", "string"),
+        ("posting_date", "date"),
+        ("supplier_document_no", "string"),
+    ],
+    "purchase_receipt_line": [
+        ("purchase_receipt_line_id", "string"),
+        ("purchase_receipt_id", "string"),
+        ("line_no", "int"),
+        ("product_id", "string"),
+        ("quantity", "money"),
+        ("unit_cost", "money"),
+    ],
+    "warehouse_transfer_line": [
+        ("transfer_line_id", "string"),
+        ("transfer_id", "string"),
+        ("transfer_no", "string"),
+        ("line_no", "int"),
+        ("from_warehouse_id", "string"),
+        ("to_warehouse_id", "string"),
+        ("posting_date", "date"),
+        ("status", "string"),
+        ("product_id", "string"),
+        ("quantity", "money"),
+    ],
+    "stock_adjustment": [
+        ("stock_adjustment_id", "string"),
+        ("document_type", "string"),
+        ("document_no", "string"),
+        ("line_no", "int"),
+        ("product_id", "string"),
+        ("warehouse_id", "string"),
+        ("posting_date", "date"),
+        ("quantity", "money"),
+    ],
+}
+STOCK_DOCUMENTS: tuple[str, ...] = tuple(_STOCK_SPEC)
+_SPEC |= _STOCK_SPEC
+
 # The only raw columns allowed to hold NULL.
 NULLABLE_COLUMNS = frozenset(
     {

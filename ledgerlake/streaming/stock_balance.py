@@ -25,26 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import money as M
-from ..session import path_exists
-from ..sources import schemas
+from ..sources import files, schemas
 
 POINTER = "CURRENT"
 
 
 def _read_pointer(spark: SparkSession, state_dir: str) -> int | None:
-    path = f"{state_dir}/{POINTER}"
-    if not path_exists(spark, path):
-        return None
-    text = "".join(r.value for r in spark.read.text(path).collect()).strip()
+    text = files.read_text(spark, f"{state_dir}/{POINTER}")
     return int(text) if text else None
 
 
-def _write_pointer(spark: SparkSession, state_dir: str, batch_id: int) -> None:
-    spark.createDataFrame([(str(batch_id),)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{state_dir}/{POINTER}"
-    )
-
-
 def current_balance(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """The latest published on-hand balance, or None before the first batch."""
     version = _read_pointer(spark, state_dir)
@@ -61,7 +51,7 @@ def apply_ledger_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
         return
     entries = batch.dropDuplicates(["inventory_ledger_entry_id"])
     applied_path = f"{state_dir}/applied"
-    if published is not None and path_exists(spark, applied_path):
+    if published is not None and files.exists(spark, applied_path):
         applied = spark.read.parquet(applied_path).filter(F.col("batch") <= published).select("inventory_ledger_entry_id")
         entries = entries.join(applied, "inventory_ledger_entry_id", "left_anti")
     entries.select("inventory_ledger_entry_id").write.mode("overwrite").parquet(f"{applied_path}/batch={batch_id}")
@@ -85,7 +75,7 @@ def apply_ledger_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
             (M.coalesce0(previous["on_hand_quantity"]) + M.coalesce0(delta["_delta"])).cast(M.DEC).alias("on_hand_quantity"),
         )
     merged.write.mode("overwrite").parquet(f"{state_dir}/balance/batch={batch_id}")
-    _write_pointer(spark, state_dir, batch_id)
+    files.write_text(spark, f"{state_dir}/{POINTER}", str(batch_id))
 
 
 def start_stock_balance_stream(

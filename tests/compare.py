@@ -14,7 +14,7 @@ from ledgerlake.sources import schemas
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per raw entity of ``folder``."""
     con = duckdb.connect()
-    for name in schemas.ENTITIES:
+    for name in schemas.ENTITIES + schemas.STOCK_DOCUMENTS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
