@@ -33,7 +33,7 @@ def _plan(df) -> str:
 @pytest.fixture(scope="module")
 def folder(spark):
     path = data_dir("sf0.001")
-    open_warehouse(spark, path).star
+    open_warehouse(spark, path).star.build(STAR_TABLES)
     return path
 
 
