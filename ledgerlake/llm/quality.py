@@ -1,8 +1,8 @@
 """Document quality from learned subword embeddings.
 
-A document is the average of learned vectors of its hashed words and character
-n-grams; a softmax layer turns the average into a label. Vectors and layer are
-trained together by stochastic gradient descent in numpy.
+A document is the average of learned vectors of its hashed words, word pairs
+and character n-grams; a softmax layer turns the average into a label. Vectors
+and layer are trained together by stochastic gradient descent in numpy.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from ledgerlake.llm.common import byte_table, split_words, text_slices, word_hashes
+from ledgerlake.llm.common import byte_table, mixed, split_words, text_slices, word_hashes
 
 BUCKET_BITS = 16
 #: Lengths in bytes of the character n-grams; they may cross word borders but not texts.
@@ -25,13 +25,21 @@ GRAMS = (2, 4)
 
 
 def feature_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Hashed words, then n-grams of each length: (features, start, end), text ``d`` owning features ``start[d]`` up to ``end[d]``.
+    """Hashed words, word pairs, then n-grams of each length: (features, start, end), text ``d`` owning features ``start[d]`` up to ``end[d]``.
 
-    Case is kept, since shouting is a sign of quality.
+    Case is kept, since shouting is a sign of quality. A word that follows
+    itself gives the same pair whatever the word, so repetition is learned once
+    for all words.
     """
     words = split_words(texts, byte_table())
     shift = np.uint64(64 - BUCKET_BITS)
-    yield (word_hashes(words) >> shift).astype(np.uint16), words.first[:-1], words.first[1:]
+    hashes = word_hashes(words)
+    yield (hashes >> shift).astype(np.uint16), words.first[:-1], words.first[1:]
+    with np.errstate(over="ignore"):
+        pairs = mixed(hashes[:-1] * np.uint64(3) + hashes[1:])
+    pairs[hashes[:-1] == hashes[1:]] = 0
+    begin = np.minimum(words.first[:-1], len(pairs))
+    yield (pairs >> shift).astype(np.uint16), begin, np.maximum(words.first[1:] - 1, begin)
     edges, code = words.starts[words.first], np.zeros(len(words.data) + 1, np.uint64)
     for size in range(1, max(GRAMS) + 1):
         code = code[:-1] * np.uint64(256) + words.data[size - 1 :]
@@ -58,17 +66,21 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(total / np.maximum(number, 1) + self.bias, -500, 500)))
 
 
-def train(documents: list[tuple[np.ndarray, np.ndarray]], labels: list[int], size: int = 16, epochs: int = 10, rate: float = 0.3, seed: int = 1) -> QualityModel:
-    """Fit vectors and softmax layer to documents given as (distinct features, their shares of the document)."""
+def train(documents: list[tuple[np.ndarray, np.ndarray]], labels: list[int], size: int = 16, epochs: int = 10, rate: float = 1.0, seed: int = 1) -> QualityModel:
+    """Fit vectors and softmax layer to documents given as (distinct features, their shares of the document).
+
+    Should the steps overshoot and the values grow without end, training starts
+    anew at half the rate.
+    """
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / size, 1 / size, (1 << BUCKET_BITS, size)).astype(np.float32)
     layer, bias = rng.normal(0, 0.1, (2, size)).astype(np.float32), np.zeros(2, np.float32)
-    step, steps = 0, epochs * len(documents)
-    for _ in range(epochs):
-        for k in rng.permutation(len(documents)):
+    order = np.concatenate([rng.permutation(len(documents)) for _ in range(epochs)])
+    with np.errstate(over="ignore", invalid="ignore"):
+        for step, k in enumerate(order):
             ids, shares = documents[k]
-            now = np.float32(rate * (1 - step / steps))
             mean = shares @ vectors[ids]
+            now = np.float32(rate * (1 - step / len(order)))
             odds = layer @ mean + bias
             odds = np.exp(odds - odds.max())
             wrong = odds / odds.sum()
@@ -77,7 +89,8 @@ def train(documents: list[tuple[np.ndarray, np.ndarray]], labels: list[int], siz
             layer -= now * np.outer(wrong, mean)
             bias -= now * wrong
             vectors[ids] -= now * pull
-            step += 1
+    if not np.isfinite(vectors).all():
+        return train(documents, labels, size, epochs, rate / 2, seed)
     return QualityModel((vectors @ (layer[1] - layer[0])).astype(np.float64), float(bias[1] - bias[0]))
 
 
