@@ -40,6 +40,12 @@ def identified(docs: DataFrame, id_col: str, text_col: str, *others: str) -> Dat
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), *[F.col(c) for c in others])
 
 
+def with_row_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with ``__key``, which names a row even where ids are null or repeat: its id and two hashes of its text."""
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    return docs.withColumn("__key", F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text).alias("one"), F.hash(text).alias("two")))
+
+
 def tokenizer_file(path: str | None, name: str = "byte_bpe_50k.json") -> str:
     """Content of a tokenizer file; by default ``name`` in the folder $TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:

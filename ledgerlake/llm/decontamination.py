@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import BLANKS, byte_table, checkpointed, identified, split_words, text_slices, window_hashes, word_hashes
+from ledgerlake.llm.common import BLANKS, byte_table, checkpointed, identified, split_words, text_slices, window_hashes, with_row_key, word_hashes
 
 #: ASCII characters other than letters and digits separate words, and case is ignored.
 PLAIN = byte_table(separators=(*BLANKS, *(b for b in range(128) if not chr(b).isalnum())))
@@ -130,10 +130,11 @@ def leaked_items(
     return aligned.filter(F.col("similarity") >= threshold).groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with all their columns; ids must be unique."""
-    leaks = leaked_items(docs, benchmark).select(F.col("doc_id").alias("__leak")).distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["__leak"]), "left_anti")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item, with all their columns. Ids may be null or repeat."""
+    keyed = with_row_key(docs, id_col, text_col)
+    leaks = leaked_items(keyed, benchmark, "__key", text_col=text_col).select(F.col("doc_id").alias("__key")).distinct()
+    return keyed.join(leaks, "__key", "left_anti").drop("__key")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

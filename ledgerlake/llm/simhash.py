@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import byte_table, checkpointed, identified, split_words, text_slices
+from ledgerlake.llm.common import byte_table, checkpointed, identified, split_words, text_slices, with_row_key
 
 TILE = 1024
 SEED = 42
@@ -143,9 +143,15 @@ def simhash_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its group, with all their columns; ids must be unique."""
-    kept = simhash_components(docs, id_col, text_col).filter("doc_id <=> component_id").select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["__kept"]), "left_semi")
+    """One row of each near-duplicate group, with all its columns.
+
+    The smallest id stays, one that is null only if the group has no other; of
+    rows that share it, one stays.
+    """
+    keyed = with_row_key(docs, id_col, text_col)
+    groups = simhash_components(keyed, "__key", text_col)
+    kept = groups.select(F.col("component_id").alias("__key")).distinct()
+    return keyed.join(kept, "__key", "left_semi").dropDuplicates(["__key"]).drop("__key")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

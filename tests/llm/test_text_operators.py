@@ -179,6 +179,32 @@ def test_likelihood(docs, texts):
     assert all(r.score < 0 for r in found)
 
 
+def test_repetition_is_junk_whatever_the_word(spark):
+    again = lambda k: " ".join(f"{w} {w} {w} {w} {w} {w}" for w in prose(k, 12).split())
+    table = spark.createDataFrame([(k, prose(k, 70) if k % 2 else again(k)) for k in range(400)], "doc_id long, text string")
+    labels = table.select("doc_id", (F.col("doc_id") % 2).alias("quality"))
+    found = table.withColumn("score", quality.learned_scorer(table, labels)("text")).filter(quality.held_out()).collect()
+    assert np.mean([(r.score >= 0.5) == (r.doc_id % 2 == 1) for r in found]) > 0.97
+
+
+def test_training_recovers_from_too_long_steps():
+    documents = [(np.array([k % 2], np.uint16), np.ones(1, np.float32)) for k in range(200)]
+    model = quality.train(documents, [k % 2 for k in range(200)], rate=1e6)
+    assert np.isfinite(model.margins).all() and model.margins[1] + model.bias > 0 > model.margins[0] + model.bias
+
+
+def test_filters_judge_rows_with_shared_or_missing_ids_by_their_text(spark):
+    copy, item = prose(80, 60), prose(81, 40)
+    rows = [(1, copy), (1, copy), (1, prose(82, 60)), (None, prose(83, 60)), (None, item), (None, copy), (2, copy), (3, None), (4, "")]
+    table = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, one int")
+    near = simhash.without_near_duplicates(table)
+    assert near.columns == table.columns
+    assert by_id((r.doc_id, r.text) for r in near.collect()) == by_id([rows[0], rows[2], rows[3], rows[4], rows[7]])
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    clean = decontamination.without_leaks(table, benchmark).collect()
+    assert by_id((r.doc_id, r.text) for r in clean) == by_id(rows[:4] + rows[5:])
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     jobs = [exact_dedup.exact_duplicates, simhash.simhash_components, substring_dedup.remove_repeated_passages, bpe.encode_texts, personal_data.find_personal_data, secret_scan.scan_secrets]
