@@ -71,6 +71,16 @@ def _count(df: DataFrame, alias: str = "n") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(alias))
 
 
+def unmatched_rows(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
+    """One row ``m``: rows of ``child`` whose ``col`` matches no parent, NULL included.
+
+    Rows are counted per reference before they meet the parents, so the join
+    moves each reference once and a much used one loads no task."""
+    used = child.groupBy(F.col(col).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
+    keys = parent.select(F.col(parent_col).alias("_k")).distinct()
+    return used.join(keys, F.col("_ref") == F.col("_k"), "left_anti").agg(F.sum("_n").alias("m"))
+
+
 # --------------------------------------------------------------------------
 # Raw layer
 # --------------------------------------------------------------------------
@@ -129,9 +139,8 @@ def check_foreign_keys(raw: RawTables) -> DataFrame:
     """Child rows (as stored) whose non-NULL reference matches no parent."""
     parts = []
     for child, col, parent, pcol in schemas.FOREIGN_KEYS:
-        keys = raw[parent].select(F.col(pcol).alias("_k")).distinct()
-        orphans = raw[child].filter(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_k"), "left_anti")
-        parts.append(rows_from(_count(orphans, "m"), [(f"raw_fk.{child}.{col}", F.col("m"), eq0)]))
+        orphans = unmatched_rows(raw[child].filter(F.col(col).isNotNull()), col, raw[parent], pcol)
+        parts.append(rows_from(orphans, [(f"raw_fk.{child}.{col}", F.col("m"), eq0)]))
     return union_all(parts)
 
 
@@ -440,9 +449,7 @@ def check_dimension_resolution(star: Mapping[str, DataFrame]) -> DataFrame:
         ("dim_warehouse", "warehouse_key"),
         ("dim_salesperson", "salesperson_key"),
     ):
-        keys = star[dim].select(F.col(key).alias("_k"))
-        orphans = sales.join(keys, sales[key] == F.col("_k"), "left_anti")
-        parts.append(rows_from(_count(orphans, "m"), [(f"dw_resolve.{dim}", F.col("m"), eq0)]))
+        parts.append(rows_from(unmatched_rows(sales, key, star[dim], key), [(f"dw_resolve.{dim}", F.col("m"), eq0)]))
     return union_all(parts)
 
 
