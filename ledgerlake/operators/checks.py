@@ -346,14 +346,34 @@ def dimension_row_counts(raw: RawTables, star: Mapping[str, DataFrame]) -> DataF
     )
 
 
-def fact_row_counts(star: Mapping[str, DataFrame], doc_lines: DataFrame, order_lines: DataFrame, balance: DataFrame) -> DataFrame:
-    return union_all(
-        [
-            _count_gap("dw_fact_sales", star["fact_sales"], doc_lines),
-            _count_gap("dw_fact_sales_order", star["fact_sales_order"], order_lines),
-            _count_gap("dw_fact_inventory_snapshot", star["fact_inventory_snapshot"], balance),
-        ]
-    )
+#: For each fact: its row count check (if any), and the total that must equal the staged rows' with its tolerance.
+FACT_CHECKS = {
+    "fact_sales": ("dw_fact_sales", "dw_fact_sales_net", "net_sales_signed", MONEY_TOL),
+    "fact_sales_order": ("dw_fact_sales_order", "dw_fact_sales_order_quantity", "ordered_quantity", QTY_TOL),
+    "fact_inventory_movement": (None, "dw_fact_inventory_movement_quantity", "quantity_signed", QTY_TOL),
+    "fact_inventory_snapshot": ("dw_fact_inventory_snapshot", "dw_fact_inventory_snapshot_on_hand", "on_hand_quantity", QTY_TOL),
+}
+
+
+def reconcile_facts(
+    star: Mapping[str, DataFrame], staged: Mapping[str, DataFrame], counts: bool = True, totals: bool = True
+) -> DataFrame:
+    """Row counts and control totals of each fact against its staged rows,
+    both from one aggregate per table, so staging runs once."""
+    parts = []
+    for fact, (count_name, total_name, col, tol) in FACT_CHECKS.items():
+        left, right = (
+            df.agg(F.count(F.lit(1)).alias(f"{side}_rows"), M.sum0(F.col(col)).alias(f"{side}_total"))
+            for side, df in (("fact", star[fact]), ("staged", staged[fact]))
+        )
+        specs = []
+        if counts and count_name:
+            specs.append((count_name, F.abs(F.col("fact_rows") - F.col("staged_rows")), eq0))
+        if totals:
+            specs.append((total_name, F.abs(F.col("fact_total") - F.col("staged_total")), le(tol)))
+        if specs:
+            parts.append(rows_from(left.crossJoin(right), specs))
+    return union_all(parts)
 
 
 def semantic_row_counts(snapshot: DataFrame, positions: DataFrame) -> DataFrame:
@@ -374,47 +394,9 @@ def staging_control_totals(raw: RawTables, doc_lines: DataFrame) -> DataFrame:
     return rows_from(wide, [("stg_net_sales", F.abs(F.col("s") - (F.col("i") - F.col("c"))), le(MONEY_TOL))])
 
 
-def fact_control_totals(
-    raw: RawTables,
-    star: Mapping[str, DataFrame],
-    doc_lines: DataFrame,
-    order_lines: DataFrame,
-    movements: DataFrame,
-    balance: DataFrame,
-) -> DataFrame:
-    sales_values = raw.unique("value_entry").filter(
-        F.col("document_type").isin("sales_invoice", "sales_credit_memo")
-    )
-    return union_all(
-        [
-            _sum_gap("dw_fact_sales_net", star["fact_sales"], F.col("net_sales_signed"), doc_lines, F.col("net_sales_signed"), MONEY_TOL),
-            _sum_gap("dw_fact_sales_cogs", star["fact_sales"], F.col("cogs_signed"), sales_values, F.col("cost_amount_actual"), MONEY_TOL),
-            _sum_gap(
-                "dw_fact_sales_order_quantity",
-                star["fact_sales_order"],
-                F.col("ordered_quantity"),
-                order_lines,
-                F.col("ordered_quantity"),
-                QTY_TOL,
-            ),
-            _sum_gap(
-                "dw_fact_inventory_movement_quantity",
-                star["fact_inventory_movement"],
-                F.col("quantity_signed"),
-                movements,
-                F.col("quantity_signed"),
-                QTY_TOL,
-            ),
-            _sum_gap(
-                "dw_fact_inventory_snapshot_on_hand",
-                star["fact_inventory_snapshot"],
-                F.col("on_hand_quantity"),
-                balance,
-                F.col("on_hand_quantity"),
-                QTY_TOL,
-            ),
-        ]
-    )
+def sales_cost_total(raw: RawTables, sales: DataFrame) -> DataFrame:
+    values = raw.unique("value_entry").filter(F.col("document_type").isin("sales_invoice", "sales_credit_memo"))
+    return _sum_gap("dw_fact_sales_cogs", sales, F.col("cogs_signed"), values, F.col("cost_amount_actual"), MONEY_TOL)
 
 
 def check_formula_snapshot(snapshot: DataFrame) -> DataFrame:

@@ -119,15 +119,23 @@ def check_signs(wh: Warehouse, layers=("raw", "dw")) -> DataFrame:
     return union_all(parts)
 
 
+def staged_facts(wh: Warehouse) -> dict[str, DataFrame]:
+    """The staged rows that each fact is built from."""
+    return {
+        "fact_sales": wh.stg_sales_document_line,
+        "fact_sales_order": wh.stg_sales_order_line,
+        "fact_inventory_movement": wh.stg_inventory_movement,
+        "fact_inventory_snapshot": wh.stg_inventory_balance,
+    }
+
+
 def reconcile_row_counts(wh: Warehouse, layers=("stg", "dw", "sem", "inv")) -> DataFrame:
     parts = []
     if "stg" in layers:
         parts.append(C.staging_row_counts(wh.raw, wh.stg_sales_document_line))
     if "dw" in layers:
         parts.append(C.dimension_row_counts(wh.raw, wh.star))
-        parts.append(
-            C.fact_row_counts(wh.star, wh.stg_sales_document_line, wh.stg_sales_order_line, wh.stg_inventory_balance)
-        )
+        parts.append(C.reconcile_facts(wh.star, staged_facts(wh), totals=False))
     if "sem" in layers:
         parts.append(C.semantic_row_counts(wh["fact_inventory_snapshot"], S.inventory_position(wh)))
     if "inv" in layers:
@@ -140,16 +148,8 @@ def reconcile_control_totals(wh: Warehouse, layers=("stg", "dw")) -> DataFrame:
     if "stg" in layers:
         parts.append(C.staging_control_totals(wh.raw, wh.stg_sales_document_line))
     if "dw" in layers:
-        parts.append(
-            C.fact_control_totals(
-                wh.raw,
-                wh.star,
-                wh.stg_sales_document_line,
-                wh.stg_sales_order_line,
-                wh.stg_inventory_movement,
-                wh.stg_inventory_balance,
-            )
-        )
+        parts.append(C.reconcile_facts(wh.star, staged_facts(wh), counts=False))
+        parts.append(C.sales_cost_total(wh.raw, wh["fact_sales"]))
     return union_all(parts)
 
 
@@ -353,8 +353,9 @@ def validate_dimensional_model(wh: Warehouse) -> ValidationReport:
     parts = [
         check_formula(wh, ("dw",)),
         check_signs(wh, ("dw",)),
-        reconcile_row_counts(wh, ("dw",)),
-        reconcile_control_totals(wh, ("dw",)),
+        C.dimension_row_counts(wh.raw, wh.star),
+        C.reconcile_facts(wh.star, staged_facts(wh)),
+        C.sales_cost_total(wh.raw, wh["fact_sales"]),
         check_dimension_resolution(wh),
         check_calendar(wh),
     ]
