@@ -86,7 +86,7 @@ def masked(text: Column, spans: Column) -> Column:
 
 
 def find_personal_data(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", disclosure: float = 0.8, support: int = 3, with_text: bool = True
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", disclosure: float = 0.8, with_text: bool = True
 ) -> DataFrame:
     """Spans of personal data and of the words that disclose it, and the text without either.
 
@@ -94,9 +94,8 @@ def find_personal_data(
     offsets in code points, end exclusive) and, ``with_text``, masked_text. A
     word within 60 characters of a value discloses it if their mutual
     information reaches the share ``disclosure`` of the value's information
-    content, and ``support`` different texts show both together. One row per
-    input row; null counts as empty, and a text without personal data keeps
-    all its words.
+    content. One row per input row; null counts as empty, and a text without
+    personal data keeps all its words.
     """
     texts = identified(docs, id_col, text_col).withColumn("text", F.coalesce("text", F.lit("")))
     padded = F.concat(F.lit(" "), F.col("text"), F.lit(" "))
@@ -113,7 +112,7 @@ def find_personal_data(
     found = checkpointed(values.select("doc_id", *["text"] * with_text, "content", context.alias("values")).withColumn("row", F.monotonically_increasing_id()))
     mentions = found.select("row", "content", F.explode("values").alias("v"))
     near = mentions.select("row", "content", F.col("v.value").alias("value"), F.explode("v.near").alias("w")).select("row", "content", "value", "w.*")
-    together = near.groupBy("value", "term").agg(F.count_distinct("content").alias("n_both")).filter(F.col("n_both") >= support)
+    together = near.groupBy("value", "term").agg(F.count_distinct("content").alias("n_both"))
     of_value = mentions.groupBy("v.value").agg(F.count_distinct("content").alias("n_value"))
     words = F.array_distinct(F.regexp_extract_all(F.lower(padded), F.lit(TERM), F.lit(0)))
     of_term = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
@@ -123,7 +122,8 @@ def find_personal_data(
     term = F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", (F.col("start") + F.col("size")).alias("end"))
     added = near.join(telling, ["value", "term"]).groupBy("row").agg(F.sort_array(F.collect_set(term)).alias("terms"))
     plain = F.transform("values", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    out = found.join(added, "row", "left").withColumn("spans", F.when(F.col("terms").isNull(), plain).otherwise(F.concat(plain, "terms")))
+    outside = F.filter("terms", lambda t: ~F.exists("values", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    out = found.join(added, "row", "left").withColumn("spans", F.when(F.col("terms").isNull(), plain).otherwise(F.concat(plain, outside)))
     return out.select("doc_id", "spans", *[masked(F.col("text"), F.col("spans")).alias("masked_text")] * with_text)
 
 

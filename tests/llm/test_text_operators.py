@@ -131,8 +131,8 @@ def test_token_files_open_single_documents(spark, docs, texts, tmp_path):
 
 def test_personal_data(docs):
     found = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
-    assert [personal_data.KINDS[s.kind] for s in found[30].spans] == ["email", "ip", "card", "phone"]
-    assert found[30].masked_text == "mail [EMAIL] or [PHONE], card [CARD], host [IP] not 10.0.0.256"
+    assert [personal_data.KINDS[s.kind] for s in found[30].spans] == ["email", "ip", "card", "phone", "term", "term", "term"]
+    assert found[30].masked_text == "[TERM] [EMAIL] or [PHONE], [TERM] [CARD], [TERM] [IP] not 10.0.0.256"
     assert found[24].spans == [] and found[24].masked_text == ""
 
 
@@ -143,6 +143,16 @@ def test_terms_that_disclose(spark):
     assert masked[0] == "ask [TERM] about 0 via [EMAIL] now" and masked[10] == rows[6][1]
 
 
+def masked_texts(spark, texts: list[str]) -> list[str]:
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return [r.masked_text for r in found.orderBy("doc_id").collect()]
+
+
+def test_a_value_in_a_single_text_is_disclosed_by_its_rare_words(spark):
+    plain = [f"plain words about road {k}" for k in range(40)]
+    assert masked_texts(spark, ["words about Wexford: boss@firm.test", *plain]) == ["words about [TERM]: [EMAIL]", *plain]
+
+
 def test_secret_ownership(spark):
     copied, own = "Zx9Kq2Lm7Pw4Rt6Y", "Qa8Ws3Ed5Rf7Tg1H"
     rows = [(k, f"é password = '{copied}'", f"o{k}") for k in range(4)] + [(9, f"API_KEY: {own} token: short", "o9"), (10, None, None)]
