@@ -95,7 +95,7 @@ def find_personal_data(
     word within 60 characters of a value discloses it if their mutual
     information reaches the share ``disclosure`` of the value's information
     content. One row per input row; null counts as empty, and a text without
-    personal data keeps all its words.
+    personal data keeps all its words. Repeated texts count once.
     """
     texts = identified(docs, id_col, text_col).withColumn("text", F.coalesce("text", F.lit("")))
     padded = F.concat(F.lit(" "), F.col("text"), F.lit(" "))
@@ -115,8 +115,9 @@ def find_personal_data(
     together = near.groupBy("value", "term").agg(F.count_distinct("content").alias("n_both"))
     of_value = mentions.groupBy("v.value").agg(F.count_distinct("content").alias("n_value"))
     words = F.array_distinct(F.regexp_extract_all(F.lower(padded), F.lit(TERM), F.lit(0)))
-    of_term = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    n_texts = F.lit(float(found.count()))
+    one_each = texts.select(F.xxhash64("text").alias("content"), F.array_join(words, " ").alias("words")).dropDuplicates(["content"])
+    of_term = one_each.select(F.explode(F.split("words", " ")).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    n_texts = F.lit(float(found.agg(F.count_distinct("content")).first()[0]))
     shared = F.log2(F.col("n_both") * n_texts / (F.col("n_value") * F.col("n_term")))
     telling = together.join(of_value, "value").join(of_term, "term").filter(shared >= disclosure * F.log2(n_texts / F.col("n_value"))).select("value", "term")
     term = F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", (F.col("start") + F.col("size")).alias("end"))

@@ -153,6 +153,12 @@ def test_a_value_in_a_single_text_is_disclosed_by_its_rare_words(spark):
     assert masked_texts(spark, ["words about Wexford: boss@firm.test", *plain]) == ["words about [TERM]: [EMAIL]", *plain]
 
 
+def test_copies_of_a_text_do_not_hide_its_disclosing_words(spark):
+    letters = [f"Wexford about {k} via boss@firm.test" for k in range(3)]
+    found = masked_texts(spark, letters + letters[:1] * 60 + [f"plain about via {k}" for k in range(60)])
+    assert found[:4] == [f"[TERM] about {k} via [EMAIL]" for k in (0, 1, 2, 0)]
+
+
 def test_secret_ownership(spark):
     copied, own = "Zx9Kq2Lm7Pw4Rt6Y", "Qa8Ws3Ed5Rf7Tg1H"
     rows = [(k, f"é password = '{copied}'", f"o{k}") for k in range(4)] + [(9, f"API_KEY: {own} token: short", "o9"), (10, None, None)]
