@@ -159,6 +159,12 @@ def test_copies_of_a_text_do_not_hide_its_disclosing_words(spark):
     assert found[:4] == [f"[TERM] about {k} via [EMAIL]" for k in (0, 1, 2, 0)]
 
 
+def test_disclosing_words_are_masked_in_the_whole_text(spark):
+    filler = "plain words about road " * 200
+    found = masked_texts(spark, [f"Wexford {filler}boss@firm.test {filler}WEXFORD", *[f"{filler}{k}" for k in range(40)]])
+    assert found[0] == f"[TERM] {filler}[EMAIL] {filler}[TERM]"
+
+
 def test_secret_ownership(spark):
     copied, own = "Zx9Kq2Lm7Pw4Rt6Y", "Qa8Ws3Ed5Rf7Tg1H"
     rows = [(k, f"é password = '{copied}'", f"o{k}") for k in range(4)] + [(9, f"API_KEY: {own} token: short", "o9"), (10, None, None)]
