@@ -1,9 +1,10 @@
 """Find copies of benchmark items in training documents, edited ones too.
 
 Word n-grams of the items seed the search: a document becomes a candidate for
-an item when it holds one of the item's rare n-grams. Smith-Waterman alignment
-of the surrounding passage with the item then decides, so single changed,
-missing or added words do not hide a copy.
+an item when it holds any of the item's n-grams. Smith-Waterman alignment of
+the surrounding passage with the item then decides, so single changed, missing
+or added words do not hide a copy. Each distinct passage is aligned once per
+item, and only if it holds enough of the item's words in any order.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import BLANKS, byte_table, checkpointed, identified, split_words, text_slices, window_hashes, with_row_key, word_hashes
@@ -78,26 +79,30 @@ def _passages(batches: Iterator[pa.RecordBatch], size: int, margin: int, member:
         )
 
 
-def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _aligned(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Similarity of the pairs that reach ``threshold``; words that a passage lacks cannot match, which settles most pairs."""
     for batch in batches:
-        pairs = [(np.frombuffer(p.as_py(), np.uint64), np.frombuffer(i.as_py(), np.uint64)) for p, i in zip(batch.column("passage"), batch.column("item"))]
-        shares = pa.array([matched_words(p, i) / len(i) for p, i in pairs], pa.float64())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"), shares], ["doc_id", "item_id", "similarity"])
+        kept, shares = [], []
+        for k, (p, i) in enumerate(zip(batch.column("passage"), batch.column("item"))):
+            passage, item = np.frombuffer(p.as_py(), np.uint64), np.frombuffer(i.as_py(), np.uint64)
+            if np.isin(item, passage).sum() / len(item) >= threshold and (share := matched_words(passage, item) / len(item)) >= threshold:
+                kept.append(k)
+                shares.append(share)
+        own = batch.select(["key", "item_id"]).take(pa.array(kept, pa.int64()))
+        yield pa.RecordBatch.from_arrays([*own.columns, pa.array(shares, pa.float64())], ["key", "item_id", "similarity"])
 
 
 def leaked_items(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id", text_col: str = "text",
-    size: int = 5, threshold: float = 0.8, common_share: float = 0.001,
+    size: int = 5, threshold: float = 0.8,
 ) -> DataFrame:
     """Pairs of documents and benchmark items that they hold: doc_id, item_id, similarity.
 
     ``similarity`` is the share of the item's words that the best alignment
-    finds in the document; pairs reach ``threshold``. An n-gram of ``size``
-    words counts as common if more than ``common_share`` of the documents hold
-    it; common ones seed the search only where they belong to the rarer half of
-    their item, so that no item is left without seeds. Null and empty texts
-    hold nothing, and items of fewer than ``size`` words cannot be told from
-    chance and are not sought. Repeated rows give one pair.
+    finds in the document; pairs reach ``threshold``. Every n-gram of ``size``
+    words of an item seeds the search, however many documents hold it. Null and
+    empty texts hold nothing, and items of fewer than ``size`` words cannot be
+    told from chance and are not sought. Repeated rows give one pair.
     """
     spark, item_type = docs.sparkSession, benchmark.schema[item_col].dataType.simpleString()
     items = checkpointed(
@@ -116,18 +121,13 @@ def leaked_items(
     shared = spark.sparkContext.broadcast(member)
     named = identified(docs, id_col, text_col)
     doc_type = named.schema["doc_id"].dataType.simpleString()
-    passages = checkpointed(
-        named.mapInArrow(lambda b: _passages(b, size, margin, shared.value), f"doc_id {doc_type}, passage binary, grams array<long>").withColumn("row", F.monotonically_increasing_id())
-    )
-    held = passages.select("row", F.explode("grams").alias("gram"))
-    counted = grams.join(held.groupBy("gram").agg(F.count("*").alias("n")), "gram")
-    by_rarity = Window.partitionBy("item_row")
-    rare = counted.withColumn("place", F.row_number().over(by_rarity.orderBy("n", "gram"))).withColumn("sought", F.count("*").over(by_rarity))
-    rare = rare.filter((F.col("n") <= common_share * named.count()) | (F.col("place") * 2 <= F.col("sought") + 1)).select("gram", "item_row")
-    candidates = held.join(rare, "gram").select("row", "item_row").distinct()
-    pairs = candidates.join(items.drop("grams"), "item_row").join(passages.drop("grams"), "row").select("doc_id", "item_id", "passage", "item")
-    aligned = pairs.mapInArrow(_aligned, f"doc_id {doc_type}, item_id {item_type}, similarity double")
-    return aligned.filter(F.col("similarity") >= threshold).groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
+    key = F.struct(F.xxhash64("passage").alias("one"), F.hash("passage").alias("two"))
+    passages = checkpointed(named.mapInArrow(lambda b: _passages(b, size, margin, shared.value), f"doc_id {doc_type}, passage binary, grams array<long>").withColumn("key", key))
+    distinct = passages.dropDuplicates(["key"])
+    candidates = distinct.select("key", F.explode("grams").alias("gram")).join(grams, "gram").select("key", "item_row").distinct()
+    pairs = candidates.join(items.drop("grams"), "item_row").join(distinct.drop("grams"), "key").select("key", "item_id", "passage", "item")
+    aligned = pairs.mapInArrow(lambda b: _aligned(b, threshold), f"key struct<one:long,two:int>, item_id {item_type}, similarity double")
+    return passages.select("doc_id", "key").join(aligned, "key").groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

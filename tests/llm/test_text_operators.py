@@ -183,6 +183,15 @@ def test_benchmark_copies(spark, docs, texts):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1)}
 
 
+def test_edited_copies_of_a_widely_copied_item(spark):
+    item = [f"word{k}" for k in range(15)]
+    edited = [f"other{k}" if k in (8, 11, 14) else w for k, w in enumerate(item)]
+    rows = [(k, f"{prose(k, 20)} {' '.join(item if k < 12 else edited)}") for k in range(15)] + [(20, prose(20, 40))]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontamination.leaked_items(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {r.doc_id: r.similarity for r in found} == {k: 1.0 if k < 12 else 0.8 for k in range(15)}
+
+
 def test_quality_on_held_out_texts(spark):
     rows = [(k, prose(k, 60) if k % 2 else " ".join(w + "$$$" for w in prose(k, 60).split())) for k in range(240)] + [(999, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
