@@ -166,15 +166,17 @@ def subtree_totals(nodes: DataFrame, values: list[str], folder: str) -> DataFram
     """
     name, passed = ["conv_id", "depth"], [f"passed_{v}" for v in values]
     # passed_*: sums of the nodes taken out between a node and its present parent.
+    # All joins are on a node's own name, so a node with very many children loads no task.
     live = nodes.select(*name, "up_conv", "up_depth", F.col("n_children").alias("n"), *values, *[F.lit(0).cast("long").alias(p) for p in passed])
     rounds: list[DataFrame] = []
     for turn in count():
         gone = live.filter("n = 0")
-        gifts = gone.groupBy(F.col("up_conv").alias("conv_id"), F.col("up_depth").alias("depth")).agg(F.count("*").alias("fewer"), *[F.sum(F.col(v) + F.col(p)).alias(f"more_{v}") for v, p in zip(values, passed)])
-        raked = live.filter("n > 0").join(gifts, name, "left").select(
-            *name, "up_conv", "up_depth", (F.col("n") - F.coalesce("fewer", F.lit(0))).alias("n"),
-            *[(F.col(v) + F.coalesce(f"more_{v}", F.lit(0))).alias(v) for v in values], *passed,
+        leaf = F.col("n") == 0
+        below = live.groupBy(F.col("up_conv").alias("conv_id"), F.col("up_depth").alias("depth")).agg(
+            F.count_if(~leaf).alias("n"), F.min(F.when(~leaf, F.struct(*name))).alias("child"),
+            *[F.sum(F.when(leaf, F.col(v) + F.col(p)).otherwise(0)).alias(f"more_{v}") for v, p in zip(values, passed)],
         )
+        raked = live.filter("n > 0").drop("n").join(below, name).select(*name, "up_conv", "up_depth", "n", "child", *[(F.col(v) + F.col(f"more_{v}")).alias(v) for v in values], *passed)
 
         def bit(depth: str) -> Column:
             return F.shiftright(depth, turn % 40).bitwiseAND(F.lit(1))
@@ -182,15 +184,15 @@ def subtree_totals(nodes: DataFrame, values: list[str], folder: str) -> DataFram
         # Neighbours are never taken out together, as one of them has this bit of its depth set and the other has not.
         leaves_chain = (F.col("n") == 1) & F.col("up_conv").isNotNull() & (bit("depth") == 1) & (bit("up_depth") == 0)
         raked = raked.withColumn("out", leaves_chain)
-        out = raked.filter("out").select(F.col("conv_id").alias("up_conv"), F.col("depth").alias("up_depth"), F.struct("up_conv", "up_depth", *values, *passed).alias("link"))
-        linked = raked.join(out, ["up_conv", "up_depth"], "left")
+        out = raked.filter("out").select("child.*", F.struct(*name, "up_conv", "up_depth", *values, *passed).alias("link"))
+        linked = raked.join(out, name, "left")
         state = linked.select(
             *name,
             *[F.when(F.col("link").isNull(), F.col(c)).otherwise(F.col(f"link.{c}")).alias(c) for c in ("up_conv", "up_depth")],
             "n", *values,
             *[(F.col(p) + F.coalesce(F.col(f"link.{v}") + F.col(f"link.{p}"), F.lit(0))).alias(p) for v, p in zip(values, passed)],
             "out",
-            F.when(F.col("link").isNotNull(), F.struct(F.col("up_conv").alias("conv_id"), F.col("up_depth").alias("depth"), *[(F.col(f"link.{v}") + F.col(p)).alias(v) for v, p in zip(values, passed)])).alias("above"),
+            F.when(F.col("link").isNotNull(), F.struct("link.conv_id", "link.depth", *[(F.col(f"link.{v}") + F.col(p)).alias(v) for v, p in zip(values, passed)])).alias("above"),
         )
         state = _write(state, f"{folder}/round-{turn}")
         rounds.append((gone.select(*name, *values), state.filter("above is not null").select(*name, "above")))
