@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Snapshot date of the stock balance and end of the reporting history.
@@ -30,6 +30,23 @@ def key_of(day: dt.date) -> int:
     return day.year * 10000 + day.month * 100 + day.day
 
 
+#: yyyyMM, the column by which large facts are stored in folders.
+MONTH_KEY = "month_key"
+
+
+def within_days(df: DataFrame, date_col: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Rows whose date key lies between two known days, both included; None leaves a side open.
+
+    Of a table stored by month, only the folders of those months are opened.
+    """
+    for day, keep in ((first, Column.__ge__), (last, Column.__le__)):
+        if day is not None:
+            df = df.filter(keep(F.col(date_col), key_of(day)))
+            if MONTH_KEY in df.columns:
+                df = df.filter(keep(F.col(MONTH_KEY), key_of(day) // 100))
+    return df
+
+
 def year_month(col: Column) -> Column:
     return F.date_format(col, "yyyy-MM")
 

@@ -1,66 +1,39 @@
 """Dense surrogate keys and dense ranks without a single-partition window.
 
 A window with ``orderBy`` but no ``partitionBy`` moves every row into one
-task. Both helpers here number rows in sorted order across many tasks
-instead:
+task. Here rows are numbered in sorted order across many tasks instead:
 
 1. range-partition the rows on the sort key (Spark samples the key to pick
-   balanced boundaries, so a hot date or customer does not skew it) and sort
-   within each partition;
-2. tag each row with its partition id and a per-partition increasing id;
-3. count rows per partition - one small row per partition - and turn the
-   counts into running offsets;
-4. join the offsets back (broadcast: one row per partition, a bound fixed by
-   the partition count) and add the row's position within its partition.
+   balanced boundaries, so a hot date or customer does not skew it), sort
+   within each partition and write the partitions as Parquet files;
+2. count the rows of each file, which Parquet footers answer, and turn the
+   counts into running offsets - one small row per file;
+3. read the files back and add to each row's position in its file the
+   offset of the file.
+
+Nothing is held on the executors, so the size of a table does not matter and
+a lost executor costs no more than its own tasks: range boundaries and merged
+partitions are fixed once the files exist.
 
 Without an explicit partition count AQE may merge adjacent ranges into
 partitions of its advisory size, so small inputs do not pay for many empty
-tasks; merging keeps ranges contiguous and the order intact. The tagged
-rows are persisted before steps 3 and 4 read them, so both read one
-computation: range boundaries come from sampling, partition merging is
-decided at run time, and two independent evaluations of the plan could
-differ in either. A recomputed cache block
-reads the same shuffle partition under the same, already fixed, boundaries
-and sorts it the same way, so it gets the same numbers. Callers release the
-cached rows with ``release_cached`` once the keyed result is written.
+tasks; merging keeps ranges contiguous and the order intact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import threading
-
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Tagged rows kept by dense_index, per driver thread, so that tables built
-# concurrently from several threads each release only their own rows.
-_CACHED = threading.local()
-
-
-def _cached() -> list[DataFrame]:
-    if not hasattr(_CACHED, "frames"):
-        _CACHED.frames = []
-    return _CACHED.frames
-
-
-def release_cached() -> None:
-    """Unpersist the tagged rows kept by this thread's ``dense_index`` calls."""
-    frames = _cached()
-    while frames:
-        frames.pop().unpersist()
+from ..session import new_run_dir
 
 
-def _as_col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+def _file_order() -> list[Column]:
+    """Position of a written file: number of its partition, then of the file within it."""
+    name = F.col("_ll_file")
+    return [F.regexp_extract(name, pattern, 1).cast("long") for pattern in (r"^part-(\d+)", r"-c(\d+)\.")]
 
 
 def dense_index(
@@ -68,68 +41,26 @@ def dense_index(
     order_by: Sequence[Column | str],
     key_name: str,
     num_partitions: int | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Add ``key_name``: 1, 2, 3, ... in ``order_by`` order (a bigint).
 
-    Rows that tie on the whole sort key get distinct consecutive numbers in
-    an unspecified order; pass a unique sort key for reproducible keys.
-    """
-    cols = [_as_col(c) for c in order_by]
-    if num_partitions:
-        ranged = df.repartitionByRange(num_partitions, *cols)
-    else:
-        # Without a count, AQE may merge adjacent ranges to its advisory
-        # partition size; merged ranges stay contiguous, so order holds.
-        ranged = df.repartitionByRange(*cols)
-    ranged = ranged.sortWithinPartitions(*cols)
-    tagged = ranged.withColumns(
-        {"_ll_part": F.spark_partition_id(), "_ll_pos": F.monotonically_increasing_id()}
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    _cached().append(tagged)
-    counts = tagged.groupBy("_ll_part").agg(
-        F.count(F.lit(1)).alias("_ll_n"), F.min("_ll_pos").alias("_ll_first")
-    )
-    before = Window.orderBy("_ll_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_ll_part",
-        "_ll_first",
-        F.coalesce(F.sum("_ll_n").over(before), F.lit(0)).alias("_ll_offset"),
-    )
-    keyed = tagged.join(F.broadcast(offsets), "_ll_part").withColumn(
-        key_name,
-        (F.col("_ll_offset") + (F.col("_ll_pos") - F.col("_ll_first")) + F.lit(1)).cast("bigint"),
-    )
-    return keyed.drop("_ll_part", "_ll_pos", "_ll_first", "_ll_offset")
-
-
-def dense_rank_desc(
-    df: DataFrame,
-    partition_by: Sequence[str],
-    value_col: str,
-    rank_name: str,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Add ``rank_name``: dense rank of ``value_col`` within ``partition_by``,
-    highest first, NULL after every value, ties sharing a rank.
-
-    Ranks come from numbering the distinct (partition, value) pairs with
-    ``dense_index`` and subtracting the first number of each partition, so
-    no task ever holds a whole partition group.
+    The sorted rows are written to ``folder``, which must not exist, by default
+    a new one in the session's work folder; the result reads them. Rows that tie
+    on the whole sort key get distinct consecutive numbers in an unspecified
+    order; pass a unique sort key for reproducible keys.
     """
-    parts = list(partition_by)
-    pcols = [f"_ll_p_{i}" for i in range(len(parts))]
-    values = df.select(*[F.col(p).alias(c) for p, c in zip(parts, pcols)], F.col(value_col).alias("_ll_v")).distinct()
-    order = [F.col(c).asc_nulls_first() for c in pcols] + [F.col("_ll_v").desc_nulls_last()]
-    indexed = dense_index(values, order, "_ll_idx", num_partitions)
-    first = indexed.groupBy(*pcols).agg(F.min("_ll_idx").alias("_ll_base"))
-    first = first.select(*[F.col(c).alias(f"{c}_b") for c in pcols], "_ll_base")
-    ranks = indexed.join(first, [F.col(c).eqNullSafe(F.col(f"{c}_b")) for c in pcols]).select(
-        *pcols, "_ll_v", (F.col("_ll_idx") - F.col("_ll_base") + F.lit(1)).cast("int").alias(rank_name)
-    )
-    cond = [F.col(p).eqNullSafe(F.col(c)) for p, c in zip(parts, pcols)]
-    cond.append(F.col(value_col).eqNullSafe(F.col("_ll_v")))
-    joined = df.join(ranks, cond, "left")
-    return joined.drop(*pcols, "_ll_v")
+    spark, cols = df.sparkSession, list(order_by)
+    ranged = df.repartitionByRange(num_partitions, *cols) if num_partitions else df.repartitionByRange(*cols)
+    folder = folder or new_run_dir(spark, "sorted")
+    ranged.sortWithinPartitions(*cols).write.parquet(folder)
+    rows = spark.read.schema(df.schema).parquet(folder)
+    counts = rows.groupBy(F.col("_metadata.file_name").alias("_ll_file")).agg(F.count(F.lit(1)).alias("_ll_n"))
+    before = Window.orderBy(*_file_order()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_ll_file", F.coalesce(F.sum("_ll_n").over(before), F.lit(0)).alias("_ll_offset"))
+    placed = rows.select("*", F.col("_metadata.file_name").alias("_ll_file"), F.col("_metadata.row_index").alias("_ll_row"))
+    keyed = placed.join(F.broadcast(offsets), "_ll_file").withColumn(key_name, F.col("_ll_offset") + F.col("_ll_row") + 1)
+    return keyed.drop("_ll_file", "_ll_row", "_ll_offset")
 
 
 def dense_ranks_desc(

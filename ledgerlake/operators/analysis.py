@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions import measures as K
 from ..functions import money as M
-from ..functions.dates import key_of
+from ..functions.dates import within_days
 from ..functions.frames import conform, union_all
 from . import reports as R
 
@@ -143,13 +143,10 @@ def _apply_filters(
     date_key_col: str | None,
 ) -> DataFrame:
     """Apply the filters that reach this fact, which are those whose
-    dimension key it holds. Date bounds are literals, so that the scan skips
-    row groups outside them; dimension filters become semi joins."""
+    dimension key it holds. Date bounds are literals, so that the scan opens
+    only the months between them; dimension filters become semi joins."""
     if date_key_col:
-        if filters.date_from is not None:
-            df = df.filter(F.col(date_key_col) >= key_of(filters.date_from))
-        if filters.date_to is not None:
-            df = df.filter(F.col(date_key_col) <= key_of(filters.date_to))
+        df = within_days(df, date_key_col, filters.date_from, filters.date_to)
     dims = {
         "dim_product": ("product_key", ("category_code", "product_id")),
         "dim_customer": ("customer_key", ("customer_group", "customer_id")),

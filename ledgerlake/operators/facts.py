@@ -9,6 +9,9 @@ The dimensions are small next to the facts. Spark measures them (AQE) and
 broadcasts them when they fit, which also removes any skew from a customer
 or product that carries a large share of all lines; larger dimensions fall
 back to a sort-merge join with skewed partitions split.
+
+Each builder writes its sorted rows to ``sorted_dir`` to number them; the
+folder is no longer needed once the returned fact is written elsewhere.
 """
 
 from __future__ import annotations
@@ -28,6 +31,13 @@ def _dim(df: DataFrame, natural: str, key: str, *extra: str) -> DataFrame:
     return df.select(F.col(natural).alias(f"_{natural}"), key, *extra)
 
 
+def _numbered(rows: DataFrame, schema: str, order_by: list[str], sorted_dir: str | None) -> DataFrame:
+    """``rows`` as the fact ``schema`` declares, with its first column numbered in ``order_by`` order."""
+    key, *columns = [c.split()[0] for c in schema.split(", ")]
+    needed = rows.select(*dict.fromkeys([*columns, *order_by]))
+    return conform(dense_index(needed, order_by, key, folder=sorted_dir), schema)
+
+
 def sales_cogs(value_entries: DataFrame) -> DataFrame:
     """Cost of goods sold per sales document line, from value entries.
 
@@ -63,6 +73,7 @@ def fact_sales(
     dim_product: DataFrame,
     dim_warehouse: DataFrame,
     dim_salesperson: DataFrame,
+    sorted_dir: str | None = None,
 ) -> DataFrame:
     """One signed row per invoice or credit memo line that resolves in all
     five dimensions, with its cost of goods sold (0 when no value entry)."""
@@ -101,12 +112,8 @@ def fact_sales(
         "net_sales_signed",
         "cogs_signed",
     )
-    keyed = dense_index(
-        f,
-        ["posting_date", "source_document_no", "source_line_no", "source_document_type", "source_document_id"],
-        "sales_fact_key",
-    )
-    return conform(keyed, FACT_SALES)
+    order = ["posting_date", "source_document_no", "source_line_no", "source_document_type", "source_document_id"]
+    return _numbered(f, FACT_SALES, order, sorted_dir)
 
 
 FACT_SALES_ORDER = (
@@ -125,6 +132,7 @@ def fact_sales_order(
     dim_product: DataFrame,
     dim_warehouse: DataFrame,
     dim_salesperson: DataFrame,
+    sorted_dir: str | None = None,
 ) -> DataFrame:
     """One row per order line, keyed by order date and promised date (the
     calendar plays both roles) and the four other dimensions."""
@@ -142,8 +150,7 @@ def fact_sales_order(
         )
         .withColumn("net_order_amount", F.col("net_line_amount"))
     )
-    keyed = dense_index(f, ["order_date", "order_no", "line_no", "sales_order_line_id"], "sales_order_fact_key")
-    return conform(keyed, FACT_SALES_ORDER)
+    return _numbered(f, FACT_SALES_ORDER, ["order_date", "order_no", "line_no", "sales_order_line_id"], sorted_dir)
 
 
 FACT_INVENTORY_MOVEMENT = (
@@ -182,6 +189,7 @@ def fact_inventory_movement(
     dim_date: DataFrame,
     dim_product: DataFrame,
     dim_warehouse: DataFrame,
+    sorted_dir: str | None = None,
 ) -> DataFrame:
     """One row per ledger entry resolving to date, product and warehouse,
     with its actual cost (sum of its value entries, 0 when none)."""
@@ -199,8 +207,7 @@ def fact_inventory_movement(
         "inventory_value_movement_signed",
         stock_value_movement(F.col("entry_type"), F.col("quantity_signed"), F.col("actual_cost_amount")),
     )
-    keyed = dense_index(f, ["entry_no", "inventory_ledger_entry_id"], "inventory_movement_fact_key")
-    return conform(keyed, FACT_INVENTORY_MOVEMENT)
+    return _numbered(f, FACT_INVENTORY_MOVEMENT, ["entry_no", "inventory_ledger_entry_id"], sorted_dir)
 
 
 FACT_INVENTORY_SNAPSHOT = (
@@ -215,6 +222,7 @@ def fact_inventory_snapshot(
     dim_date: DataFrame,
     dim_product: DataFrame,
     dim_warehouse: DataFrame,
+    sorted_dir: str | None = None,
 ) -> DataFrame:
     """One row per product and warehouse at the snapshot date, valued at
     standard cost (on hand x cost, to 4 decimals; negative stock gives a
@@ -231,8 +239,7 @@ def fact_inventory_snapshot(
         "inventory_value_standard_cost",
         F.round(M.times(F.col("on_hand_quantity"), F.col("unit_cost_at_snapshot"), "decimal(19,4)"), 4),
     )
-    keyed = dense_index(f, ["product_id", "warehouse_id"], "inventory_snapshot_fact_key")
-    return conform(keyed, FACT_INVENTORY_SNAPSHOT)
+    return _numbered(f, FACT_INVENTORY_SNAPSHOT, ["product_id", "warehouse_id"], sorted_dir)
 
 
 REJECTED_ROWS = (

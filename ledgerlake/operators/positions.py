@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import money as M
-from ..functions.dates import date_key, key_of
+from ..functions.dates import date_key, within_days
 from ..functions.frames import conform
 from ..functions.measures import average_daily_units
 
@@ -149,7 +149,7 @@ def position_cogs(sales: DataFrame, positions: DataFrame, policy: PositionPolicy
     end = positions.agg(F.max("snapshot_date")).first()[0] or dt.date.max
     start = end - dt.timedelta(policy.cogs_days - 1)
     return (
-        sales.filter(F.col("date_key").between(key_of(start), key_of(end)))
+        within_days(sales, "date_key", start, end)
         .groupBy("product_key", "warehouse_key")
         .agg(F.sum("cogs_signed").alias("_cogs"))
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import measures as K
 from ..functions import money as M
-from ..functions.dates import date_key, key_of
+from ..functions.dates import date_key, within_days
 from ..functions.frames import conform, union_all
 from ..functions.keys import dense_ranks_desc
 
@@ -101,7 +101,7 @@ def cogs_trailing_365d(sales: DataFrame, snapshot: DataFrame, days: int = 365) -
     """One row: latest snapshot date S, window start S - (days - 1) and the
     cost of goods sold of sales rows dated inside, credits with their sign."""
     start, end = trailing_window(snapshot, days)
-    inside = sales.filter(F.col("date_key").between(key_of(start), key_of(end))).agg(M.sum0(F.col("cogs_signed")).alias("cogs"))
+    inside = within_days(sales, "date_key", start, end).agg(M.sum0(F.col("cogs_signed")).alias("cogs"))
     known = [F.lit(d if end < dt.date.max else None).cast("date") for d in (end, start)]
     return inside.select(known[0].alias("snapshot_date"), known[1].alias("window_start"), "cogs")
 

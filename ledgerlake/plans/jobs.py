@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import money as M
+from ..functions.dates import MONTH_KEY
 from ..functions.frames import conform, union_all
 from ..operators import analysis as A
 from ..operators import checks as C
@@ -219,11 +220,11 @@ def dim_salesperson(spark, raw_dir):
 
 
 def fact_sales(spark, raw_dir):
-    return _wh(spark, raw_dir)["fact_sales"]
+    return _wh(spark, raw_dir)["fact_sales"].drop(MONTH_KEY)
 
 
 def fact_sales_order(spark, raw_dir):
-    return _wh(spark, raw_dir)["fact_sales_order"]
+    return _wh(spark, raw_dir)["fact_sales_order"].drop(MONTH_KEY)
 
 
 def fact_inventory_movement(spark, raw_dir):

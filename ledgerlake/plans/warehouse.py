@@ -22,8 +22,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import DEFAULT_SNAPSHOT_DATE
-from ..functions.keys import release_cached
+from ..functions.dates import DEFAULT_SNAPSHOT_DATE, MONTH_KEY
 from ..operators import dimensions, facts, staging
 from ..session import new_run_dir
 from ..sources import files
@@ -41,24 +40,43 @@ FACT_DIMENSIONS = {
 }
 
 
+#: Facts stored in folders by month, with the date that decides the month.
+MONTHLY_FACTS = {"fact_sales": "date_key", "fact_sales_order": "order_date_key"}
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return a reader of the files."""
     df.write.mode("overwrite").parquet(path)
-    release_cached()
     return df.sparkSession.read.parquet(path)
 
 
-def write_concurrently(builders: dict[str, Callable[[], DataFrame]], location: str) -> dict[str, DataFrame]:
+def write_by_month(df: DataFrame, path: str, date_col: str) -> DataFrame:
+    """``write_table`` with one folder per month of ``date_col``; the reader has the month as ``month_key``.
+
+    Rows that arrive in date order give each task few months, so no shuffle is needed to avoid small files.
+    """
+    dated = df.withColumn(MONTH_KEY, F.floor(F.col(date_col) / 100).cast("int"))
+    dated.sortWithinPartitions(MONTH_KEY, date_col).write.mode("overwrite").partitionBy(MONTH_KEY).parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def write_concurrently(builders: dict[str, Callable[..., DataFrame]], location: str) -> dict[str, DataFrame]:
     """Build and write independent tables as concurrent Spark jobs.
 
-    Each table is built in its own driver thread right before its write, so
-    the numbered rows its surrogate key caches are released by that thread
-    once the table is written. Spark schedules the jobs side by side, which
-    keeps executors busy while small tables finish.
+    Spark schedules the jobs side by side, which keeps executors busy while
+    small tables finish.
     """
+
+    def write(name: str) -> DataFrame:
+        path, sorted_dir = f"{location}/{name}", f"{location}/sorted/{name}"
+        table = builders[name](sorted_dir) if name in FACTS else builders[name]()
+        written = write_by_month(table, path, MONTHLY_FACTS[name]) if name in MONTHLY_FACTS else write_table(table, path)
+        if name in FACTS:
+            files.remove_own(table.sparkSession, sorted_dir)
+        return written
+
     with ThreadPoolExecutor(max_workers=max(1, len(builders))) as pool:
-        futures = {name: pool.submit(lambda n=name, b=build: write_table(b(), f"{location}/{n}")) for name, build in builders.items()}
-        return {name: fut.result() for name, fut in futures.items()}
+        return dict(zip(builders, pool.map(write, builders)))
 
 
 class Star(Mapping[str, DataFrame]):
@@ -166,11 +184,12 @@ class Warehouse:
         """Lazy dimension tables."""
         return {name: build() for name, build in self.dimension_builders().items()}
 
-    def fact_builders(self, dims: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
-        """Builders of the lazy fact tables over the given dimensions."""
+    def fact_builders(self, dims: dict[str, DataFrame]) -> dict[str, Callable[..., DataFrame]]:
+        """Builders of the fact tables over the given dimensions; each takes the
+        folder for the sorted rows from which it numbers its keys."""
         values = self.raw.unique("value_entry")
         return {
-            "fact_sales": lambda: facts.fact_sales(
+            "fact_sales": lambda sorted_dir=None: facts.fact_sales(
                 self.stg_sales_document_line,
                 values,
                 dims["dim_date"],
@@ -178,20 +197,22 @@ class Warehouse:
                 dims["dim_product"],
                 dims["dim_warehouse"],
                 dims["dim_salesperson"],
+                sorted_dir,
             ),
-            "fact_sales_order": lambda: facts.fact_sales_order(
+            "fact_sales_order": lambda sorted_dir=None: facts.fact_sales_order(
                 self.stg_sales_order_line,
                 dims["dim_date"],
                 dims["dim_customer"],
                 dims["dim_product"],
                 dims["dim_warehouse"],
                 dims["dim_salesperson"],
+                sorted_dir,
             ),
-            "fact_inventory_movement": lambda: facts.fact_inventory_movement(
-                self.stg_inventory_movement, values, dims["dim_date"], dims["dim_product"], dims["dim_warehouse"]
+            "fact_inventory_movement": lambda sorted_dir=None: facts.fact_inventory_movement(
+                self.stg_inventory_movement, values, dims["dim_date"], dims["dim_product"], dims["dim_warehouse"], sorted_dir
             ),
-            "fact_inventory_snapshot": lambda: facts.fact_inventory_snapshot(
-                self.stg_inventory_balance, dims["dim_date"], dims["dim_product"], dims["dim_warehouse"]
+            "fact_inventory_snapshot": lambda sorted_dir=None: facts.fact_inventory_snapshot(
+                self.stg_inventory_balance, dims["dim_date"], dims["dim_product"], dims["dim_warehouse"], sorted_dir
             ),
         }
 

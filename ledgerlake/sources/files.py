@@ -51,6 +51,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     hadoop.FileContext.getFileContext(target.toUri(), system.getConf()).rename(fresh, target, options)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself made earlier in the same job."""
+    system, found = _resolve(spark, path)
+    system.delete(found, True)
+
+
 def signature(spark: SparkSession, folder: str) -> tuple:
     """Name, time, size and number of files of everything in ``folder``, which change with its content."""
     system, found = _resolve(spark, folder)

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.keys import dense_index, dense_rank_desc, dense_ranks_desc, release_cached
+from ledgerlake.functions.keys import dense_index, dense_ranks_desc
 
 
 def test_dense_index_is_dense_and_ordered(spark):
@@ -16,7 +16,6 @@ def test_dense_index_is_dense_and_ordered(spark):
     df = spark.createDataFrame(rows, "d string, doc string, line int").repartition(7)
     keyed = dense_index(df, ["d", "doc", "line"], "k", num_partitions=5)
     got = {(r["d"], r["doc"], r["line"]): r["k"] for r in keyed.collect()}
-    release_cached()
     expected = {t: i + 1 for i, t in enumerate(sorted(rows))}
     assert got == expected
 
@@ -25,20 +24,9 @@ def test_dense_index_reproducible(spark):
     df = spark.createDataFrame([(f"C{i:04d}",) for i in range(500)], "id string").repartition(4)
     a = {r["id"]: r["k"] for r in dense_index(df, ["id"], "k", 3).collect()}
     b = {r["id"]: r["k"] for r in dense_index(df.repartition(9), ["id"], "k", 6).collect()}
-    release_cached()
     assert a == b
 
 
-def test_dense_rank_with_ties_and_nulls(spark):
-    rows = [("a", "x1", 5.0), ("a", "x2", 5.0), ("a", "x3", None), ("a", "x4", 3.0), ("b", "y1", 1.0), ("b", "y2", None)]
-    df = spark.createDataFrame(rows, "t string, id string, v double")
-    ranked = {r["id"]: r["r"] for r in dense_rank_desc(df, ["t"], "v", "r", 3).collect()}
-    w = Window.partitionBy("t").orderBy(F.col("v").desc_nulls_last())
-    expected = {r["id"]: r["r"] for r in df.withColumn("r", F.dense_rank().over(w)).collect()}
-    release_cached()
-    assert ranked == expected == {"x1": 1, "x2": 1, "x4": 2, "x3": 3, "y1": 1, "y2": 2}
-
-
 def test_several_ranks_in_one_pass(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice("pqr"), f"e{i}", rnd.choice([None, 1.5, 2.5, 7.0]), rnd.randrange(5)) for i in range(400)]
@@ -49,7 +37,6 @@ def test_several_ranks_in_one_pass(spark):
     )
     a = {(r["t"], r["id"]): (r["rf"], r["rn"]) for r in got.collect()}
     b = {(r["t"], r["id"]): (r["rf"], r["rn"]) for r in exp.collect()}
-    release_cached()
     assert a == b
 
 
@@ -58,6 +45,5 @@ def test_dense_index_with_merged_ranges(spark):
     df = spark.createDataFrame([(f"K{i:05d}", i % 7) for i in range(2000)], "id string, g int").repartition(6)
     keyed = dense_index(df, ["g", "id"], "k")
     got = {(r["g"], r["id"]): r["k"] for r in keyed.collect()}
-    release_cached()
     expected = {t: i + 1 for i, t in enumerate(sorted(got))}
     assert got == expected

@@ -1,14 +1,16 @@
 """Physical plans stay in the JVM: no Python UDF evaluation in any job, and
 a window without partitioning only ever runs over a bounded input (the
-per-partition counts of a surrogate key or the rows of a top-N)."""
+row counts per file of a surrogate key or the rows of a top-N)."""
 
 import contextlib
+import datetime as dt
 import io
 import re
 
 import pytest
 
 from conftest import data_dir
+from ledgerlake.operators import analysis
 from ledgerlake.plans import jobs
 from ledgerlake.plans.warehouse import STAR_TABLES, open_warehouse
 
@@ -51,16 +53,33 @@ def test_star_build_has_no_unbounded_single_partition_window(spark, folder):
     for name in STAR_TABLES:
         df = dims[name] if name in dims else builders[name]()
         plan = _plan(df)
-        # Every window with no partition columns reads the per-partition
-        # counts of a surrogate key (grouped by the range partition id).
+        # Every window with no partition columns reads the row counts of
+        # the sorted files of a surrogate key.
         windows = re.findall(r"Window\n.*?Arguments: (.*?)\n", plan, re.S)
         unpartitioned = [w for w in windows if _top_level_lists(w) < 3]
         for window in unpartitioned:
-            assert "_ll_part" in window, name
+            assert "sum(_ll_n" in window, name
         checked.extend(unpartitioned)
     assert checked, "expected the surrogate-key offset windows to be found"
 
 
+def _months_opened(df) -> int:
+    """Number of month folders that the only scan of ``df`` read."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numPartitions").value()
+
+
+def test_report_of_one_month_opens_only_its_folder(spark, folder):
+    star = open_warehouse(spark, folder).star
+    month = analysis.Filters(date_from=dt.date(2025, 3, 1), date_to=dt.date(2025, 3, 31))
+    for fact, date_col in (("fact_sales", "date_key"), ("fact_sales_order", "order_date_key")):
+        assert _months_opened(star[fact].select("product_key")) > 30
+        assert _months_opened(analysis._apply_filters(star[fact], star, month, date_col).select("product_key")) == 1
+    report = _plan(analysis.kpis_by(star, ["net_sales", "order_count"], ["category_code"], month))
+    assert len(re.findall(r"PartitionFilters: \[.*month_key#\d+ >= 202503.*month_key#\d+ <= 202503", report)) >= 2
+
+
 def _top_level_lists(arguments: str) -> int:
     """Number of top-level [...] lists: expressions, partition spec (left
     out when empty) and order spec."""
