@@ -47,6 +47,13 @@ def within_days(df: DataFrame, date_col: str, first: dt.date | None = None, last
     return df
 
 
+def last_month(df: DataFrame) -> DataFrame:
+    """The rows among which the latest date lies: of a table stored by month its last folder, else all."""
+    if MONTH_KEY not in df.columns:
+        return df
+    return df.filter(F.col(MONTH_KEY) == F.lit(df.agg(F.max(MONTH_KEY)).first()[0]))
+
+
 def year_month(col: Column) -> Column:
     return F.date_format(col, "yyyy-MM")
 

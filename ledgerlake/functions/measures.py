@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from . import money as M
 
 
-
 def net() -> Column:
     return F.col("net_sales_signed")
 
@@ -28,13 +27,8 @@ def is_credit() -> Column:
     return F.col("source_document_type") == F.lit("credit_memo")
 
 
-def sales_parts(customer_col: str = "customer_key", active_needs_value: bool = True) -> list[Column]:
-    """Aggregate expressions over fact_sales rows.
-
-    Active customers count customers with a non-zero net line; with
-    ``active_needs_value=False`` every customer with a row counts.
-    """
-    active = F.when(net() != 0, F.col(customer_col)) if active_needs_value else F.col(customer_col)
+def sales_sums() -> list[Column]:
+    """The additive aggregate expressions over fact_sales rows."""
     return [
         M.sum0(net()).alias("net_sales"),
         M.sum0(F.col("cogs_signed")).alias("cogs"),
@@ -43,11 +37,20 @@ def sales_parts(customer_col: str = "customer_key", active_needs_value: bool = T
         M.sum0(F.col("discount_signed")).alias("discount_value"),
         M.sum0(F.when(is_invoice(), net())).alias("invoice_sales"),
         M.sum0(F.when(is_credit(), net())).alias("credit_memo_sales"),
-        F.count_distinct(active).alias("active_customers"),
         F.count(F.lit(1)).alias("sales_rows"),
     ]
 
 
+def sales_parts(customer_col: str = "customer_key", active_needs_value: bool = True) -> list[Column]:
+    """Aggregate expressions over fact_sales rows.
+
+    Active customers count customers with a non-zero net line; with
+    ``active_needs_value=False`` every customer with a row counts.
+    """
+    active = F.when(net() != 0, F.col(customer_col)) if active_needs_value else F.col(customer_col)
+    return [*sales_sums(), F.count_distinct(active).alias("active_customers")]
+
+
 def sales_finals() -> dict[str, Column]:
     """Final sales KPIs over the parts of ``sales_parts``."""
     profit = F.col("net_sales") - F.col("cogs")

@@ -178,16 +178,6 @@ def join_on_grain(left: DataFrame, right: DataFrame, grain: Sequence[str], how:
     return joined.select(*out_cols, *[joined[c] for c in rest if c not in grain])
 
 
-def _sales_aggregate(df: DataFrame, grain: Sequence[str], rollup: bool) -> DataFrame:
-    aggs = [*K.sales_parts(), F.grouping_id().alias("_gid")] if rollup else K.sales_parts()
-    return (df.rollup(*grain) if rollup else df.groupBy(*grain)).agg(*aggs)
-
-
-def _order_aggregate(df: DataFrame, grain: Sequence[str], rollup: bool) -> DataFrame:
-    aggs = [*K.order_parts(), F.grouping_id().alias("_gid")] if rollup else K.order_parts()
-    return (df.rollup(*grain) if rollup else df.groupBy(*grain)).agg(*aggs)
-
-
 def _finals(df: DataFrame, has_orders: bool) -> DataFrame:
     fill = {c: M.coalesce0(F.col(c)) for c in SALES_PART_COLUMNS if c in df.columns}
     if "active_customers" in df.columns:
@@ -242,9 +232,9 @@ def kpis_by(
         return _attach(_apply_filters(star[fact], star, chosen, date_col), star, need, date_col)
 
     if want_sales:
-        frames.append(_sales_aggregate(rows("fact_sales", "date_key", filters), by, False))
+        frames.append(rows("fact_sales", "date_key", filters).groupBy(*by).agg(*K.sales_parts()))
     if want_orders:
-        frames.append(_order_aggregate(rows("fact_sales_order", "order_date_key", filters), by, False))
+        frames.append(rows("fact_sales_order", "order_date_key", filters).groupBy(*by).agg(*K.order_parts()))
     if want_inv:
         stock = _attach(_apply_filters(positions, star, filters, None), star, need, None)
         frames.append(stock.groupBy(*by).agg(*K.inventory_parts()))
@@ -371,6 +361,39 @@ def _level_column(levels: Sequence[str], names: Sequence[str], total: str = "tot
     return expr
 
 
+def _roll_up(groups: DataFrame, levels: Sequence[str], names: Sequence[str], parts: list[Column]) -> DataFrame:
+    """``parts`` of already aggregated rows at every level and in total."""
+    rolled = groups.rollup(*levels).agg(*parts, F.grouping_id().alias("_gid"))
+    return rolled.withColumn("level", _level_column(levels, names)).drop("_gid")
+
+
+def _totals(*names: str) -> list[Column]:
+    return [F.sum(n).alias(n) for n in names]
+
+
+def _roll_up_sales(sales_rows: DataFrame, levels: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Sales parts at every level of a hierarchy and in total.
+
+    The rows are aggregated once, per lowest group and customer. Above the lowest
+    level the active customers of a group are a set of bits, one per customer
+    key in blocks of 32,768, and each level merges the sums and sets of the one
+    below it, so no fact row is copied and no customer counts twice.
+    """
+    sums = [*SALES_PART_COLUMNS, "sales_rows"]
+    bought = F.max(K.net() != 0).alias("_bought")
+    customers = sales_rows.groupBy(*levels, F.col("customer_key").alias("_customer")).agg(*K.sales_sums(), bought)
+    parts = [customers.groupBy(*levels).agg(*_totals(*sums), F.count_if("_bought").alias("active_customers"))]
+    groups = customers.withColumn("_block", F.bitmap_bucket_number("_customer"))
+    members = F.bitmap_construct_agg(F.when(F.col("_bought"), F.bitmap_bit_position("_customer")))
+    for depth in range(len(levels) - 1, -1, -1):
+        groups = groups.groupBy(*levels[:depth], "_block").agg(*_totals(*sums), members.alias("_members"))
+        members = F.bitmap_or_agg("_members")
+        parts.append(groups.groupBy(*levels[:depth]).agg(*_totals(*sums), F.sum(F.bitmap_count("_members")).alias("active_customers")).filter("sales_rows > 0"))
+    labels = ["total", *names]
+    labelled = [p.withColumns({"level": F.lit(labels[-1 - k]), **{c: F.lit(None).cast("string") for c in levels[len(levels) - k :]}}) for k, p in enumerate(parts)]
+    return union_all([p.select("level", *levels, *sums, "active_customers") for p in labelled])
+
+
 def hierarchy_matrix(
     sales_rows: DataFrame,
     levels: Sequence[str],
@@ -388,18 +411,14 @@ def hierarchy_matrix(
     """
     names = list(level_names or levels)
     grain = ["level", *levels]
-    s = _sales_aggregate(sales_rows, levels, True).withColumn("level", _level_column(levels, names)).drop("_gid")
-    out = s
+    out = _roll_up_sales(sales_rows, levels, names)
     if order_rows is not None:
-        o = _order_aggregate(order_rows, levels, True).withColumn("level", _level_column(levels, names)).drop("_gid")
+        orders = order_rows.groupBy(*levels, "sales_order_id").agg(F.sum("net_order_amount").alias("net_order_amount"))
+        o = _roll_up(orders, levels, names, K.order_parts())
         out = join_on_grain(out, o, grain, "full")
     if prior_rows is not None:
-        p = (
-            prior_rows.rollup(*levels)
-            .agg(M.sum0(K.net()).alias("net_sales_py"), F.grouping_id().alias("_gid"))
-            .withColumn("level", _level_column(levels, names))
-            .drop("_gid")
-        )
+        prior = prior_rows.groupBy(*levels).agg(M.sum0(K.net()).alias("net_sales_py"))
+        p = _roll_up(prior, levels, names, _totals("net_sales_py"))
         out = join_on_grain(out, p, grain, "left")
         out = out.withColumn("net_sales_py", M.coalesce0(F.col("net_sales_py")))
     out = _finals(out, order_rows is not None)

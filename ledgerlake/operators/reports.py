@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import measures as K
 from ..functions import money as M
-from ..functions.dates import date_key, within_days
+from ..functions.dates import date_key, key_of, last_month, within_days
 from ..functions.frames import conform, union_all
 from ..functions.keys import dense_ranks_desc
 
@@ -106,27 +106,16 @@ def cogs_trailing_365d(sales: DataFrame, snapshot: DataFrame, days: int = 365) -
     return inside.select(known[0].alias("snapshot_date"), known[1].alias("window_start"), "cogs")
 
 
-def sales_growth_row(sales: DataFrame) -> DataFrame:
-    """One row: net sales of the year ending on the latest sales date M,
-    (M - 1 year, M], and of the year before, with growth between them."""
-    latest = sales.agg(F.max("date_key").alias("_m_key")).select(_date(F.col("_m_key")).alias("_m"))
-    bounds = latest.select(
-        date_key(F.col("_m")).alias("_m_key"),
-        date_key(F.add_months(F.col("_m"), -12)).alias("_y1_key"),
-        date_key(F.add_months(F.col("_m"), -24)).alias("_y2_key"),
-    )
-    d = F.col("date_key")
-    row = (
-        sales.select("date_key", "net_sales_signed")
-        .crossJoin(F.broadcast(bounds))
-        .agg(
-            M.sum0(F.when((d > F.col("_y1_key")) & (d <= F.col("_m_key")), K.net())).alias("current_12m_sales"),
-            M.sum0(F.when((d > F.col("_y2_key")) & (d <= F.col("_y1_key")), K.net())).alias("previous_12m_sales"),
-        )
-    )
-    return row.withColumn(
-        "sales_growth_pct", K.growth_pct(F.col("current_12m_sales"), F.col("previous_12m_sales"))
-    )
+def sales_year_keys(sales: DataFrame) -> tuple[int | None, int | None, int | None]:
+    """Date keys of the latest sales date, of the same day a year earlier and of that two years earlier."""
+    latest = last_month(sales).agg(F.max("date_key").alias("_key"))
+    return tuple(latest.select(*[date_key(F.add_months(_date(F.col("_key")), -12 * years)) for years in range(3)]).first())
+
+
+def _net_between(after: int | None, until: int | None) -> F.Column:
+    """Net sales after one date key and until another; 0 if there is neither."""
+    day = F.col("date_key")
+    return M.sum0(F.when((day > F.lit(after).cast("int")) & (day <= F.lit(until).cast("int")), K.net()))
 
 
 def inventory_totals(positions: DataFrame) -> DataFrame:
@@ -139,14 +128,23 @@ def kpi_scorecard(
 ) -> DataFrame:
     """The eighteen KPIs over all loaded data, one row per KPI.
 
+    The dates of all periods are looked up first, so that one pass over the
+    sales gives every sales measure. Growth compares the year that ends with
+    the latest sales date with the year before it.
     Stock coverage is 0 (not NULL) here when there is no demand at all.
     """
-    s = sales_totals(sales)
-    g = sales_growth_row(sales).select("sales_growth_pct")
+    latest, year_ago, two_years_ago = sales_year_keys(sales)
+    start, end = trailing_window(snapshot)
+    in_window = F.col("date_key").between(key_of(start), key_of(end))
+    s = sales.agg(
+        *K.sales_parts(active_needs_value=False),
+        _net_between(year_ago, latest).alias("_current_year"),
+        _net_between(two_years_ago, year_ago).alias("_year_before"),
+        M.sum0(F.when(in_window, F.col("cogs_signed"))).alias("cogs_365d"),
+    )
+    s = K.with_sales_finals(s).withColumn("sales_growth_pct", K.growth_pct(F.col("_current_year"), F.col("_year_before")))
     o = orders.agg(*K.order_parts()).withColumns(K.order_finals())
-    inv = inventory_totals(positions)
-    cogs = cogs_trailing_365d(sales, snapshot).select(F.col("cogs").alias("cogs_365d"))
-    wide = s.crossJoin(g).crossJoin(o).crossJoin(inv).crossJoin(cogs)
+    wide = s.crossJoin(o).crossJoin(inventory_totals(positions))
     coverage = F.coalesce(
         K.coverage_days(F.col("on_hand_quantity"), F.col("trailing_90d_invoice_units")), F.lit(0.0)
     )
@@ -545,7 +543,7 @@ def inventory_by_warehouse(reporting_positions: DataFrame) -> DataFrame:
 def latest_complete_months(sales: DataFrame, months: int = 12) -> DataFrame:
     """One row: the latest ``months`` complete calendar months ending at or
     before the latest posting date in the sales fact."""
-    latest = sales.agg(F.max("date_key").alias("_l_key")).select(_date(F.col("_l_key")).alias("_l"))
+    latest = last_month(sales).agg(F.max("date_key").alias("_l_key")).select(_date(F.col("_l_key")).alias("_l"))
     end = F.date_sub(F.trunc(F.date_add(F.col("_l"), 1), "month"), 1)
     out = latest.select(end.alias("period_end")).select(
         F.add_months(F.trunc(F.col("period_end"), "month"), -(months - 1)).alias("period_start"),

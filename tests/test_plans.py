@@ -10,7 +10,8 @@ import re
 import pytest
 
 from conftest import data_dir
-from ledgerlake.operators import analysis
+from ledgerlake.operators import analysis, reports
+from ledgerlake.operators.positions import INVENTORY_POSITION
 from ledgerlake.plans import jobs
 from ledgerlake.plans.warehouse import STAR_TABLES, open_warehouse
 
@@ -80,6 +81,22 @@ def test_report_of_one_month_opens_only_its_folder(spark, folder):
     assert len(re.findall(r"PartitionFilters: \[.*month_key#\d+ >= 202503.*month_key#\d+ <= 202503", report)) >= 2
 
 
+def test_scorecard_reads_sales_once(spark, folder):
+    star = open_warehouse(spark, folder).star
+    positions = spark.createDataFrame([], INVENTORY_POSITION)
+    plan = _plan(reports.kpi_scorecard(star["fact_sales"], star["fact_sales_order"], positions, star["fact_inventory_snapshot"]))
+    assert len(re.findall(r"Location: .*/fact_sales\]", plan)) == 1
+
+
+def test_hierarchy_copies_only_aggregated_rows(spark, folder):
+    """In depth-first order of the plan, every Expand stands above an aggregate of the fact rows."""
+    star = open_warehouse(spark, folder).star
+    assert "Expand" not in _plan(analysis.kpi_rollup(star))
+    plan = analysis.salesperson_matrix(star)._jdf.queryExecution().optimizedPlan().toString()
+    for below in plan.split("Expand")[1:]:
+        assert re.search(r"Aggregate|Relation", below).group() == "Aggregate"
+
+
 def _top_level_lists(arguments: str) -> int:
     """Number of top-level [...] lists: expressions, partition spec (left
     out when empty) and order spec."""
