@@ -2,13 +2,16 @@
 warehouse at the latest snapshot.
 
 Demand means invoice lines with a positive quantity, so returns never lower
-it. The latest snapshot date is a one-row aggregate broadcast to the facts;
-demand, open orders and trailing cost are aggregated per position before
-they are joined to the snapshot, so no join ever fans out.
+it. Sales of past months are kept as one row per month, product and warehouse
+(``position_months``), so that demand, the last sale and trailing cost need
+no scan of all sales: only months that a period covers in part are read from
+the fact. Everything is aggregated per position before it is joined to the
+snapshot, so no join ever fans out.
 """
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 from dataclasses import dataclass
 from decimal import Decimal
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import money as M
-from ..functions.dates import date_key, within_days
+from ..functions.dates import key_of, lit_date, within_days
 from ..functions.frames import conform
 from ..functions.measures import average_daily_units
 
@@ -32,18 +35,62 @@ class PositionPolicy:
     cogs_days: int = 365
 
 
-def snapshot_anchor(snapshot: DataFrame, policy: PositionPolicy = PositionPolicy()) -> DataFrame:
-    """One row: the latest snapshot date S, its key and the window keys."""
-    s = F.to_date(F.col("_s_key").cast("string"), "yyyyMMdd")
-    return (
-        snapshot.agg(F.max("date_key").alias("_s_key"))
-        .withColumn("_s", s)
-        .withColumn("_demand_from_key", date_key(F.date_sub(s, policy.demand_days - 1)))
-        .withColumn("_slow_from", F.date_sub(s, policy.slow_days - 1))
-        .withColumn("_cogs_from_key", date_key(F.date_sub(s, policy.cogs_days - 1)))
+POSITION_MONTHS = (
+    "month_key int, product_key bigint, warehouse_key bigint, invoice_units decimal(38,4), last_sale_key int, "
+    "cogs decimal(38,4)"
+)
+
+
+def position_months(sales: DataFrame) -> DataFrame:
+    """Sales per month, product and warehouse: units of invoice lines with a
+    positive quantity, the date key of the last one, and the cost of all goods
+    sold, credits with their sign."""
+    demand = (F.col("source_document_type") == "invoice") & (F.col("quantity_signed") > 0)
+    month = F.floor(F.col("date_key") / 100).cast("int").alias("month_key")
+    return conform(
+        sales.select("date_key", "product_key", "warehouse_key", "source_document_type", "quantity_signed", "cogs_signed")
+        .groupBy(month, "product_key", "warehouse_key")
+        .agg(
+            F.sum(F.when(demand, F.col("quantity_signed"))).alias("invoice_units"),
+            F.max(F.when(demand, F.col("date_key"))).alias("last_sale_key"),
+            F.sum("cogs_signed").alias("cogs"),
+        ),
+        POSITION_MONTHS,
     )
 
 
+@dataclass(frozen=True)
+class PositionSales:
+    """Sales per position over any period: ``months`` are the ``position_months`` of ``sales``."""
+
+    sales: DataFrame
+    months: DataFrame
+
+    def between(self, first: dt.date | None, last: dt.date) -> DataFrame:
+        """invoice_units, last_sale_key and cogs of each position from ``first`` to ``last``, both included."""
+        start, end = first, last  # of the whole months between them
+        if first and first.day > 1:
+            start = first.replace(day=calendar.monthrange(first.year, first.month)[1]) + dt.timedelta(1)
+        if last.day < calendar.monthrange(last.year, last.month)[1]:
+            end = last.replace(day=1) - dt.timedelta(1)
+        if start and start > end:
+            partial, whole = [(first, last)], self.months.limit(0)
+        else:
+            partial = [(a, b) for a, b in ((first, start and start - dt.timedelta(1)), (end + dt.timedelta(1) if end < last else None, last)) if a and b and a <= b]
+            whole = self.months.filter(F.col("month_key") <= key_of(end) // 100)
+            whole = whole.filter(F.col("month_key") >= key_of(start) // 100) if start else whole
+        for a, b in partial:
+            whole = whole.union(position_months(within_days(self.sales, "date_key", a, b)))
+        sums = [F.sum("invoice_units").alias("invoice_units"), F.max("last_sale_key").alias("last_sale_key"), F.sum("cogs").alias("cogs")]
+        return whole.groupBy("product_key", "warehouse_key").agg(*sums)
+
+
+def latest_date(snapshot: DataFrame) -> dt.date:
+    """The latest snapshot date; without any, the last of all dates."""
+    key = snapshot.agg(F.max("date_key")).first()[0]
+    return dt.date(key // 10000, key // 100 % 100, key % 100) if key else dt.date.max
+
+
 INVENTORY_POSITION = (
     "snapshot_date date, product_key bigint, warehouse_key bigint, on_hand_quantity decimal(38,4), "
     "reserved_quantity decimal(38,4), available_quantity decimal(38,4), unit_cost_at_snapshot decimal(18,4), "
@@ -57,7 +104,7 @@ INVENTORY_POSITION = (
 
 def inventory_position(
     snapshot: DataFrame,
-    sales: DataFrame,
+    sales: PositionSales,
     orders: DataFrame,
     policy: PositionPolicy = PositionPolicy(),
 ) -> DataFrame:
@@ -74,26 +121,18 @@ def inventory_position(
       stock equals its target shows no excess;
     * stockout risk: open orders above the non-negative available stock.
     """
-    anchor = F.broadcast(snapshot_anchor(snapshot, policy))
-    latest = snapshot.join(anchor, F.col("date_key") == F.col("_s_key"))
-    demand = (
-        sales.filter((F.col("source_document_type") == "invoice") & (F.col("quantity_signed") > 0))
-        .crossJoin(anchor)
-        .filter(F.col("date_key") <= F.col("_s_key"))
-        .groupBy("product_key", "warehouse_key")
-        .agg(
-            F.sum(F.when(F.col("date_key") >= F.col("_demand_from_key"), F.col("quantity_signed"))).alias("_units"),
-            F.max("date_key").alias("_last_key"),
-        )
-    )
+    day = latest_date(snapshot)
+    latest = snapshot.filter(F.col("date_key") == key_of(day)).withColumn("_s", lit_date(day))
+    demand = sales.between(day - dt.timedelta(policy.demand_days - 1), day).select("product_key", "warehouse_key", F.col("invoice_units").alias("_units"))
+    last_sale = sales.between(None, day).select("product_key", "warehouse_key", F.col("last_sale_key").alias("_last_key"))
     open_orders = (
         orders.filter(F.col("outstanding_quantity") > 0)
         .groupBy("product_key", "warehouse_key")
         .agg(F.sum("outstanding_quantity").alias("_open"))
     )
-    pos = latest.join(demand, ["product_key", "warehouse_key"], "left").join(
-        open_orders, ["product_key", "warehouse_key"], "left"
-    )
+    pos = latest
+    for part in (demand, last_sale, open_orders):
+        pos = pos.join(part, ["product_key", "warehouse_key"], "left")
     zero4 = F.lit(Decimal("0")).cast("decimal(38,4)")
     units = M.coalesce0(F.col("_units"))
     on_hand = F.col("on_hand_quantity")
@@ -121,7 +160,7 @@ def inventory_position(
         F.datediff(F.col("_s"), last).cast("int").alias("days_since_last_positive_sale"),
         M.coalesce0(F.col("_open")).alias("open_order_quantity"),
         F.when(units > 0, on_hand.cast("double") / daily).alias("stock_coverage_days"),
-        (last.isNull() | (last < F.col("_slow_from"))).alias("slow_moving_flag"),
+        (last.isNull() | (last < lit_date(day - dt.timedelta(policy.slow_days - 1)))).alias("slow_moving_flag"),
         (daily * F.lit(float(policy.target_days))).alias("target_stock_quantity_60d"),
         (over.cast("double") / F.lit(float(policy.demand_days))).alias("excess_quantity_60d"),
         M.round4_exact_ratio(
@@ -143,21 +182,9 @@ REPORTING_EXTRA = (
 INVENTORY_REPORTING_POSITION = INVENTORY_POSITION + ", " + REPORTING_EXTRA
 
 
-def position_cogs(sales: DataFrame, positions: DataFrame, policy: PositionPolicy = PositionPolicy()) -> DataFrame:
-    """Cost of goods sold per position over the ``cogs_days`` days ending on
-    the positions' snapshot date (credits count with their sign)."""
-    end = positions.agg(F.max("snapshot_date")).first()[0] or dt.date.max
-    start = end - dt.timedelta(policy.cogs_days - 1)
-    return (
-        within_days(sales, "date_key", start, end)
-        .groupBy("product_key", "warehouse_key")
-        .agg(F.sum("cogs_signed").alias("_cogs"))
-    )
-
-
 def inventory_reporting_position(
     positions: DataFrame,
-    sales: DataFrame,
+    sales: PositionSales,
     dim_product: DataFrame,
     dim_warehouse: DataFrame,
     policy: PositionPolicy = PositionPolicy(),
@@ -175,7 +202,8 @@ def inventory_reporting_position(
         "warehouse_name",
         F.col("region").alias("warehouse_region"),
     )
-    cogs = position_cogs(sales, positions, policy)
+    end = positions.agg(F.max("snapshot_date")).first()[0] or dt.date.max
+    cogs = sales.between(end - dt.timedelta(policy.cogs_days - 1), end).select("product_key", "warehouse_key", F.col("cogs").alias("_cogs"))
     out = (
         positions.join(prod, "product_key", "left")
         .join(wh, "warehouse_key", "left")

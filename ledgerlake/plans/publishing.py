@@ -133,9 +133,13 @@ def open_published_views(spark: SparkSession, root: str) -> dict[str, DataFrame]
 
 def published_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """The published star as a warehouse, so that any report runs on it
-    without a rebuild; tables that reports derive go to a folder of this session."""
+    without a rebuild; tables that reports derive go to a folder of this session,
+    except for the monthly sales per position, which are published too."""
     wh = Warehouse(None, location=new_run_dir(spark, "reports"))
     wh.star.tables.update(open_published(spark, root))
+    months = f"{published_location(spark, root)}/semantic/position_months"
+    if files.exists(spark, months):
+        wh.derived["position_months"] = spark.read.parquet(months)
     return wh
 
 
@@ -165,6 +169,7 @@ def refresh_warehouse(
     report.write_json(f"{run_dir}/_validation.json")
     published = report.ok or override
     if published:
+        semantic.position_sales(wh)
         for name, build in semantic.REPORT_VIEWS.items() if with_views else ():
             write_table(build(wh), f"{run_dir}/views/{name}")
         files.write_text(spark, f"{root}/{POINTER}", run_dir)

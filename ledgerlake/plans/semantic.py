@@ -17,11 +17,16 @@ POLICY = P.PositionPolicy()
 SCREENS = R.ScreenPolicy()
 
 
+def position_sales(wh: Warehouse) -> P.PositionSales:
+    """Sales per position, with the sums of whole months stored once."""
+    return P.PositionSales(wh["fact_sales"], wh.semantic_table("position_months", lambda w: P.position_months(w["fact_sales"])))
+
+
 def inventory_position(wh: Warehouse) -> DataFrame:
     return wh.semantic_table(
         "inventory_position",
         lambda w: P.inventory_position(
-            w["fact_inventory_snapshot"], w["fact_sales"], w["fact_sales_order"], POLICY
+            w["fact_inventory_snapshot"], position_sales(w), w["fact_sales_order"], POLICY
         ),
     )
 
@@ -30,7 +35,7 @@ def inventory_reporting_position(wh: Warehouse) -> DataFrame:
     return wh.semantic_table(
         "inventory_reporting_position",
         lambda w: P.inventory_reporting_position(
-            inventory_position(w), w["fact_sales"], w["dim_product"], w["dim_warehouse"], POLICY
+            inventory_position(w), position_sales(w), w["dim_product"], w["dim_warehouse"], POLICY
         ),
     )
 

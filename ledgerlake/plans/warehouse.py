@@ -127,7 +127,8 @@ class Warehouse:
         self.snapshot_date = snapshot_date
         self._location = location
         self.star = Star(self)
-        self._semantic: dict[str, DataFrame] = {}
+        #: Derived tables that are written already, by name.
+        self.derived: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
 
     @property
@@ -224,9 +225,9 @@ class Warehouse:
         """Materialize a derived table once per warehouse (``build`` is
         called with this warehouse and returns a lazy DataFrame)."""
         with self._lock:
-            if name not in self._semantic:
-                self._semantic[name] = write_table(build(self), f"{self.location}/semantic/{name}")
-            return self._semantic[name]
+            if name not in self.derived:
+                self.derived[name] = write_table(build(self), f"{self.location}/semantic/{name}")
+            return self.derived[name]
 
 
 _OPEN: dict[tuple, Warehouse] = {}

@@ -10,9 +10,8 @@ import re
 import pytest
 
 from conftest import data_dir
-from ledgerlake.operators import analysis, reports
-from ledgerlake.operators.positions import INVENTORY_POSITION
-from ledgerlake.plans import jobs
+from ledgerlake.operators import analysis, positions, reports
+from ledgerlake.plans import jobs, semantic
 from ledgerlake.plans.warehouse import STAR_TABLES, open_warehouse
 
 JOBS = [
@@ -83,11 +82,20 @@ def test_report_of_one_month_opens_only_its_folder(spark, folder):
 
 def test_scorecard_reads_sales_once(spark, folder):
     star = open_warehouse(spark, folder).star
-    positions = spark.createDataFrame([], INVENTORY_POSITION)
-    plan = _plan(reports.kpi_scorecard(star["fact_sales"], star["fact_sales_order"], positions, star["fact_inventory_snapshot"]))
+    stock = spark.createDataFrame([], positions.INVENTORY_POSITION)
+    plan = _plan(reports.kpi_scorecard(star["fact_sales"], star["fact_sales_order"], stock, star["fact_inventory_snapshot"]))
     assert len(re.findall(r"Location: .*/fact_sales\]", plan)) == 1
 
 
+def test_positions_read_sales_of_partial_months_only(spark, folder):
+    """The snapshot is at a month's end, so only the first month of the demand window is read from the fact."""
+    wh = open_warehouse(spark, folder)
+    plan = _plan(positions.inventory_position(wh["fact_inventory_snapshot"], semantic.position_sales(wh), wh["fact_sales_order"]))
+    months = re.findall(r"Location: .*/fact_sales\]\nPartitionFilters: \[(.*)\]", plan)
+    assert plan.count("/semantic/position_months]") == 2
+    assert len(months) == 1 and ">= 202606" in months[0] and "<= 202606" in months[0]
+
+
 def test_hierarchy_copies_only_aggregated_rows(spark, folder):
     """In depth-first order of the plan, every Expand stands above an aggregate of the fact rows."""
     star = open_warehouse(spark, folder).star
