@@ -35,6 +35,22 @@ def _gate(wh: Warehouse, override: bool, report_path: str | None) -> suites.Vali
     return report
 
 
+POINTER = "CURRENT"
+
+
+def raw_layer_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders whose rows together are the current raw layer under ``root``."""
+    return (files.read_text(spark, f"{root.rstrip('/')}/{POINTER}") or "").split()
+
+
+def open_raw_layer(spark: SparkSession, root: str) -> RawTables:
+    """The raw layer that the last finished load left under ``root``."""
+    folders = raw_layer_folders(spark, root)
+    if not folders:
+        raise FileNotFoundError(f"no raw layer loaded under {root}")
+    return RawTables.read_parquet(spark, folders)
+
+
 def load_raw_dataset(
     spark: SparkSession,
     source_dir: str,
@@ -42,34 +58,31 @@ def load_raw_dataset(
     override: bool = False,
     truncate: bool = True,
 ) -> DataFrame:
-    """Load the twelve entities from ``source_dir`` into the raw layer at
-    ``target_dir``.
-
-    Every entity is read with its declared schema (a missing entity or
-    column stops the job before anything is written), the raw validation
-    suite gates the load unless ``override`` is set, and each entity is then
-    replaced (``truncate``) or appended. A manifest of row counts and column
-    lists is written beside the tables. Returns (entity, row_count,
-    column_count) of the written layer.
+    """Load the twelve entities from ``source_dir`` into the raw layer under
+    ``target_dir``, which ``open_raw_layer`` reads.
+
+    Every entity is read with its declared schema; one that is missing, or a
+    column missing in any of its files, stops the job before anything is
+    written. The raw validation suite gates the load unless ``override`` is set.
+
+    Each load writes a folder of its own, with a manifest of row counts and
+    column lists and the validation report. A pointer file then names the
+    folders that form the layer: the new one alone (``truncate``) or after those
+    before it. All entities thus change together, and a load that stops half-way
+    leaves the old layer as it was. Returns (entity, row_count, column_count)
+    of the new layer.
     """
-    raw = RawTables.read_parquet(spark, source_dir)
-    wh = Warehouse(raw)
-    _gate(wh, override, f"{target_dir.rstrip('/')}/_validation.json")
-    mode = "overwrite" if truncate else "append"
+    root = target_dir.rstrip("/")
+    folder = f"{root}/loads/{uuid.uuid4().hex}"
+    raw = RawTables.read_parquet(spark, source_dir, every_file=True)
+    _gate(Warehouse(raw), override, f"{folder}/_validation.json")
     for name in schemas.ENTITIES:
-        raw[name].write.mode(mode).parquet(f"{target_dir.rstrip('/')}/{name}.parquet")
-    written = RawTables.read_parquet(spark, target_dir)
-    rows = manifest.manifest(dict(written.items()))
-    collected = rows.collect()
-    files.write_text(
-        spark,
-        f"{target_dir.rstrip('/')}/_manifest.json",
-        json.dumps([r.asDict() for r in sorted(collected, key=lambda r: r["entity"])], indent=2),
-    )
-    return spark.createDataFrame(
-        [(r["entity"], r["row_count"], r["column_count"]) for r in collected],
-        "entity string, row_count bigint, column_count int",
-    )
+        raw[name].write.parquet(f"{folder}/{name}.parquet")
+    folders = [*([] if truncate else raw_layer_folders(spark, root)), folder]
+    rows = manifest.manifest(dict(RawTables.read_parquet(spark, folders).items())).collect()
+    files.write_text(spark, f"{folder}/_manifest.json", json.dumps([r.asDict() for r in sorted(rows, key=lambda r: r["entity"])], indent=2))
+    files.write_text(spark, f"{root}/{POINTER}", "\n".join(folders))
+    return spark.createDataFrame([(r["entity"], r["row_count"], r["column_count"]) for r in rows], "entity string, row_count bigint, column_count int")
 
 
 def export_raw_dataset(
@@ -107,9 +120,6 @@ def write_ledger(posted: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     return entries, write_table(values, f"{folder}/value_entry")
 
 
-POINTER = "CURRENT"
-
-
 def published_location(spark: SparkSession, root: str) -> str | None:
     """Folder of the currently published star under ``root``, if any."""
     text = files.read_text(spark, f"{root.rstrip('/')}/{POINTER}")

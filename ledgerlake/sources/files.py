@@ -7,6 +7,8 @@ the cluster's default file system, beside the tables that Spark writes there.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +59,26 @@ def remove_own(spark: SparkSession, path: str) -> None:
     system.delete(found, True)
 
 
+def parquet_columns(spark: SparkSession, path: str) -> Iterator[tuple[str, set[str]]]:
+    """Every Parquet file under ``path`` with the names of its columns, read from its footer alone."""
+    system, found = _resolve(spark, path)
+    parquet, entries, listing = spark._jvm.org.apache.parquet.hadoop, [], system.listFiles(found, True)
+    while listing.hasNext():
+        entry = listing.next()
+        if not entry.getPath().getName().startswith(("_", ".")):
+            entries.append(entry)
+
+    def columns(entry) -> tuple[str, set[str]]:
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromStatus(entry, system.getConf()))
+        try:
+            return entry.getPath().toString(), {f.getName() for f in reader.getFileMetaData().getSchema().getFields()}
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        yield from pool.map(columns, entries)
+
+
 def signature(spark: SparkSession, folder: str) -> tuple:
     """Name, time, size and number of files of everything in ``folder``, which change with its content."""
     system, found = _resolve(spark, folder)

@@ -13,12 +13,14 @@ differing versions per id, so they are de-duplicated on all columns.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from . import schemas
+from . import files, schemas
 
 # How exact repeats are removed: a column list, "all" for whole-row distinct,
 # or None where the identifying column is unique (no repeats possible).
@@ -102,22 +104,24 @@ class RawTables(Mapping[str, DataFrame]):
     def read_parquet(
         cls,
         spark: SparkSession,
-        folder: str,
+        folder: str | Sequence[str],
         entities: Iterable[str] = schemas.ENTITIES,
         strict: bool = True,
+        every_file: bool = False,
     ) -> "RawTables":
-        """Read ``<folder>/<entity>.parquet`` for each entity.
+        """Read ``<folder>/<entity>.parquet`` for each entity, from several folders together if need be.
 
-        The file's own column list is compared with the declared one; a
-        missing entity or column raises ``MissingEntityError`` naming it
+        A missing entity or column raises ``MissingEntityError`` naming it
         (``strict``), or is recorded in ``missing`` and read as an empty table,
-        so that the presence check reports it and the other checks still run. The data is read with the
-        declared types.
+        so that the presence check reports it and the other checks still run.
+        Columns are looked up in one file of each entity or, with
+        ``every_file``, in all of them. The data is read with the declared types.
         """
         frames, missing = {}, {}
+        folders = [folder] if isinstance(folder, str) else folder
         for name in entities:
             try:
-                frames[name] = read_entity_parquet(spark, f"{folder.rstrip('/')}/{name}.parquet", name)
+                frames[name] = read_entity_parquet(spark, [f"{f.rstrip('/')}/{name}.parquet" for f in folders], name, every_file)
             except MissingEntityError as exc:
                 if strict:
                     raise
@@ -126,27 +130,20 @@ class RawTables(Mapping[str, DataFrame]):
         return cls(frames, missing=missing)
 
 
-def read_entity_parquet(spark: SparkSession, path: str, entity: str) -> DataFrame:
+def read_entity_parquet(spark: SparkSession, paths: list[str], entity: str, every_file: bool = False) -> DataFrame:
+    """The entity's declared columns in declared order and types, whatever schema the files suggest.
+
+    A stored type that differs is cast explicitly, and a value that does not
+    fit fails the job (ANSI casts).
+    """
     try:
-        found = spark.read.parquet(path)
-    except Exception as exc:  # AnalysisException: path does not exist
-        raise MissingEntityError(f"entity {entity!r}: cannot read {path}: {exc}") from exc
-    present = {f.name: f.dataType for f in found.schema.fields}
+        stored = {f.name: f.dataType for f in spark.read.parquet(*paths).schema.fields}
+    except AnalysisException as exc:  # the path does not exist, or holds no table
+        raise MissingEntityError(f"entity {entity!r}: cannot read {paths}: {exc}") from exc
     declared = schemas.reading_schema(entity)
-    missing = [f.name for f in declared.fields if f.name not in present]
-    if missing:
-        raise MissingEntityError(f"entity {entity!r} lacks columns {missing}")
-    wrong = [
-        f.name
-        for f in declared.fields
-        if present[f.name] != f.dataType
-    ]
-    # Columns come out in declared order with declared types; a stored type
-    # that differs is cast explicitly and a value that does not fit fails the
-    # job (ANSI casts). Matching types are selected as they are.
-    return found.select(
-        [
-            (F.col(f.name).cast(f.dataType) if f.name in wrong else F.col(f.name)).alias(f.name)
-            for f in declared.fields
-        ]
-    )
+    every = (found for path in paths for found in files.parquet_columns(spark, path)) if every_file else []
+    for place, columns in [(paths[0], set(stored)), *every]:
+        if missing := [name for name in declared.names if name not in columns]:
+            raise MissingEntityError(f"entity {entity!r} lacks columns {missing} in {place}")
+    reading = T.StructType([T.StructField(f.name, stored[f.name]) for f in declared.fields])
+    return spark.read.schema(reading).parquet(*paths).select([F.col(f.name) if stored[f.name] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])

@@ -11,24 +11,53 @@ from conftest import data_dir
 from ledgerlake.plans import publishing, suites
 from ledgerlake.plans.warehouse import STAR_TABLES
 from ledgerlake.sources import schemas
-from ledgerlake.sources.raw import RawTables
+from ledgerlake.sources.raw import MissingEntityError, RawTables
 
 
-def test_raw_load_gate_blocks_without_override(spark):
-    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    with pytest.raises(suites.ValidationFailed):
-        publishing.load_raw_dataset(spark, data_dir("sf0.001"), f"{target}/raw")
-    assert not os.path.exists(f"{target}/raw/warehouse.parquet")
+def raw_counts(raw: RawTables) -> dict[str, int]:
+    return {n: raw[n].count() for n in schemas.ENTITIES}
 
 
-def test_raw_load_with_override_is_repeatable(spark):
-    target = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/raw"
-    first = {r["entity"]: r["row_count"] for r in publishing.load_raw_dataset(spark, data_dir("sf0.001"), target, override=True).collect()}
-    second = {r["entity"]: r["row_count"] for r in publishing.load_raw_dataset(spark, data_dir("sf0.001"), target, override=True).collect()}
-    src = RawTables.read_parquet(spark, data_dir("sf0.001"))
-    assert first == second == {n: src[n].count() for n in schemas.ENTITIES}
-    with open(f"{target}/_manifest.json") as fh:
-        assert len(json.load(fh)) == 12
+def test_raw_load_gate_blocks_without_override(spark, tmp_path):
+    with pytest.raises(suites.ValidationFailed):
+        publishing.load_raw_dataset(spark, data_dir("sf0.001"), str(tmp_path / "raw"))
+    assert not os.path.exists(tmp_path / "raw")
+
+
+def test_raw_load_replaces_or_appends(spark, tmp_path):
+    root, source = str(tmp_path / "raw"), raw_counts(RawTables.read_parquet(spark, data_dir("sf0.001")))
+    for truncate, times in ((True, 1), (True, 1), (False, 2)):
+        found = publishing.load_raw_dataset(spark, data_dir("sf0.001"), root, override=True, truncate=truncate).collect()
+        assert {r["entity"]: r["row_count"] for r in found} == {n: times * c for n, c in source.items()} == raw_counts(publishing.open_raw_layer(spark, root))
+    with open(f"{publishing.raw_layer_folders(spark, root)[-1]}/_manifest.json") as fh:
+        assert {r["entity"]: r["row_count"] for r in json.load(fh)} == {n: 2 * c for n, c in source.items()}
+
+
+def test_stopped_raw_load_leaves_the_old_layer(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "raw")
+    publishing.load_raw_dataset(spark, data_dir("sf0.001"), root, override=True)
+    before = raw_counts(publishing.open_raw_layer(spark, root))
+    # The new load has written some entities when it comes to one that does not exist.
+    monkeypatch.setattr(publishing.schemas, "ENTITIES", [*schemas.ENTITIES[:3], "none such"])
+    monkeypatch.setattr(publishing, "_gate", lambda *_: None)
+    monkeypatch.setattr(publishing.RawTables, "read_parquet", lambda *_, **__: RawTables({n: spark.range(1) for n in schemas.ENTITIES[:3]}))
+    with pytest.raises(MissingEntityError):
+        publishing.load_raw_dataset(spark, data_dir("sf0.001"), root)
+    monkeypatch.undo()
+    assert raw_counts(publishing.open_raw_layer(spark, root)) == before
+
+
+def test_raw_load_sees_a_column_that_one_file_lacks(spark, tmp_path):
+    """Made-up damage: a second file of warehouses without their region."""
+    for name in schemas.ENTITIES:
+        if name != "warehouse":
+            os.symlink(f"{data_dir('sf0.001')}/{name}.parquet", tmp_path / f"{name}.parquet")
+    warehouses = spark.read.parquet(f"{data_dir('sf0.001')}/warehouse.parquet").coalesce(1)
+    warehouses.write.parquet(str(tmp_path / "warehouse.parquet"))
+    warehouses.drop("region").write.mode("append").parquet(str(tmp_path / "warehouse.parquet"))
+    with pytest.raises(MissingEntityError, match="region"):
+        publishing.load_raw_dataset(spark, str(tmp_path), str(tmp_path / "raw"), override=True)
+    assert not os.path.exists(tmp_path / "raw")
 
 
 def test_export_round_trip(spark):
