@@ -13,8 +13,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,7 @@ from ledgerlake.llm.common import checkpointed, identified, text_slices
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-RANDOM = re.compile(r"(?<![A-Za-z0-9_-])(?=[^a-z]*[a-z])(?=[^A-Z]*[A-Z])[A-Za-z0-9_-]{24,}")
+RANDOM = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,}")
 KEY_NAMES = ("passw", "secret", "token", "api")
 #: Kinds in the order in which spans with the same start are listed; the last is found by ownership.
 KINDS = ("assign", "access", "hex", "random")
@@ -48,9 +50,11 @@ def find_candidates(text: str) -> list[tuple[int, int, int, str, bool]]:
         found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text)]
     if max(map(len, text.split()), default=0) >= 24:
         found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
-        taken = sorted((s, e) for s, _, e, _ in found)
+        starts = sorted(s for s, _, _, _ in found)
+        reach = [0, *accumulate((e for _, e in sorted((s, e) for s, _, e, _ in found)), max)]
         for m in RANDOM.finditer(text):
-            if looks_random(m[0]) and not any(s < m.end() and m.start() < e for s, e in taken):
+            free = reach[bisect_left(starts, m.end())] <= m.start()  # no other span that starts before its end reaches into it
+            if free and not m[0].islower() and not m[0].isupper() and looks_random(m[0]):
                 found.append((m.start(), 3, m.end(), m[0]))
     return [(s, k, e, hashlib.sha256(v.encode()).hexdigest()[:32], looks_random(v)) for s, k, e, v in sorted(found)]
 
