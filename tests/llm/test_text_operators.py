@@ -173,6 +173,24 @@ def test_secret_ownership(spark):
     assert [(s.start, s.end, s.copied) for s in found[9]] == [(0, 25, False)] and found[10] == []
 
 
+def test_secret_spans_in_odd_texts(spark):
+    """Base spans against one plain search for each kind; all credentials are made up."""
+    code = "Zx9Kq2Lm7Pw4Rt6YbN3vC5"
+    rows = [
+        "日本語" * 300_000, f"日本語{code}xy語", "a" * 500_000, f"{code} {code}aZ9-{code}", "secret = abcdefgh token:short API-key=12345678 api_key = '12345678'",
+        "AKIA" + "Q7" * 8 + " AKIAQ AKIA" + "AKIA" * 4, "0" * 31 + " " + "0a" * 16 + "G" + "f" * 40, "", None, f"password: {code}" * 3000,
+    ]
+    table = spark.createDataFrame([(k, t, "s") for k, t in enumerate(rows)], "doc_id long, text string, source string")
+    found = {r.doc_id: [(s.start, s.kind, s.end) for s in r.spans] for r in secret_scan.scan_secrets(table).collect()}
+    assign = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    for k, text in enumerate(rows):
+        plain = [(m.start(), 0, m.end()) for m in re.finditer(assign, text or "") if len(m[2]) >= 8]
+        plain += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 16]
+        plain += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 32]
+        assert [s for s in found[k] if s[1] < 3] == sorted(plain)
+    assert [s for s in found[3] if s[1] == 3] == [(23, 3, 71)] and found[0] == [] and [s[1] for s in found[1]] == [3]
+
+
 def test_benchmark_copies(spark, docs, texts):
     item = dict(texts)[9]
     changed = item.split()
@@ -192,6 +210,32 @@ def test_edited_copies_of_a_widely_copied_item(spark):
     assert {r.doc_id: r.similarity for r in found} == {k: 1.0 if k < 12 else 0.8 for k in range(15)}
 
 
+def test_copies_with_evenly_spread_changes_and_short_items(spark):
+    item = [f"word{k}" for k in range(40)]
+    fifth = [f"other{k}" if k % 5 == 4 else w for k, w in enumerate(item)]
+    fourth = [f"other{k}" if k % 4 == 3 else w for k, w in enumerate(item)]
+    rows = [(1, f"{prose(1, 30)} {' '.join(fifth)} {prose(2, 30)}"), (2, " ".join(fourth)), (3, f"{prose(3, 9)} Alpha, beta gamma delta. {prose(4, 9)}"), (4, "alpha beta and gamma delta")]
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "alpha beta gamma delta")], "item_id long, text string")
+    found = decontamination.leaked_items(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.similarity for r in found} == {(1, 1): 0.8, (3, 2): 1.0}
+
+
+def test_leaks_equal_those_of_aligning_every_pair(spark):
+    """Items share a question template, and documents hold edited copies of them, the template or neither."""
+    pick = random.Random(12)
+    items = ["which of these is the right answer to".split() + [pick.choice(WORDS) + str(pick.randrange(60)) for _ in range(pick.randrange(4, 40))] for _ in range(30)]
+    rows = []
+    for k in range(90):
+        copy = [w if pick.random() > k % 3 * 0.12 else f"new{pick.randrange(99)}" for w in pick.choice(items)]
+        rows.append((k, " ".join([prose(k, pick.randrange(60)), *copy, prose(k + 500, pick.randrange(60))])))
+    benchmark = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")
+    found = decontamination.leaked_items(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), benchmark).collect()
+    number = {}
+    coded = lambda text: np.array([number.setdefault(w, len(number)) for w in re.findall("[^\\x00-\\x2f\\x3a-\\x40\\x5b-\\x60\\x7b-\\x7f]+", text.lower())])
+    shares = {(d, k): decontamination.matched_words(coded(t), coded(" ".join(i))) / len(i) for d, t in rows for k, i in enumerate(items)}
+    assert len(found) > 40 and {(r.doc_id, r.item_id) for r in found} == {pair for pair, share in shares.items() if share >= 0.8}
+
+
 def test_quality_on_held_out_texts(spark):
     rows = [(k, prose(k, 60) if k % 2 else " ".join(w + "$$$" for w in prose(k, 60).split())) for k in range(240)] + [(999, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
