@@ -221,7 +221,7 @@ def check_returns(raw: RawTables) -> DataFrame:
 
 def reconcile_transfers(raw: RawTables) -> DataFrame:
     """Transfers exist, every (pair, product) nets to zero and every pair
-    has exactly two legs."""
+    has exactly two legs. Legs without a pair id count as those of one pair."""
     legs = raw.unique("inventory_ledger_entry").filter(F.col("entry_type").isin("transfer_out", "transfer_in"))
     present = _count(legs, "n")
     net = _count(

@@ -311,23 +311,21 @@ def calibrate_revenue(
     """Rescale prices and document amounts so that posted net sales meet an
     annual revenue target, then refresh the invoice and credit totals.
 
-    Every rescaled amount is amount x factor rounded to cents. The factor is
-    a one-row aggregate, broadcast to every table it rescales. Returns the
+    The factor is computed once, before any table is rescaled. Returns the
     five rescaled entities (product, order lines, invoice header and lines,
     credit memos); the others are unchanged.
     """
-    factor = F.broadcast(
-        calibration_factor(raw, annual_revenue, history_start, history_end, scale_factor).select(
-            F.col("factor").alias("_factor")
-        )
-    )
+    factor = calibration_factor(raw, annual_revenue, history_start, history_end, scale_factor).first()["factor"]
+    return rescale_amounts(raw, factor, tax_rate)
+
+
+def rescale_amounts(raw: RawTables, factor: float, tax_rate: Decimal = TAX_RATE) -> dict[str, DataFrame]:
+    """The five entities with prices and amounts: each amount x ``factor``
+    rounded to cents, and header totals that follow from the lines."""
 
     def rescale(name: str) -> DataFrame:
-        df = raw.unique(name).crossJoin(factor)
-        for col in CALIBRATED_COLUMNS[name]:
-            scaled = M.round2(F.col(col).cast("double") * F.col("_factor"))
-            df = df.withColumn(col, scaled.cast("decimal(18,4)"))
-        return df.drop("_factor")
+        scaled = {c: M.round2(F.col(c).cast("double") * F.lit(factor)).cast("decimal(18,4)") for c in CALIBRATED_COLUMNS[name]}
+        return raw.unique(name).withColumns(scaled)
 
     out = {name: rescale(name) for name in CALIBRATED_COLUMNS}
     line_totals = out["sales_invoice_line"].groupBy("sales_invoice_id").agg(

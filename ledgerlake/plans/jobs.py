@@ -100,8 +100,8 @@ def calibrate_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     with its main amount before and after."""
     raw = _raw(spark, raw_dir)
     end = _wh(spark, raw_dir).snapshot_date
-    out = posting.calibrate_revenue(raw, CALIBRATION_ANNUAL_REVENUE, None, end)
-    factor = posting.calibration_factor(raw, CALIBRATION_ANNUAL_REVENUE, None, end).select("factor")
+    factor = posting.calibration_factor(raw, CALIBRATION_ANNUAL_REVENUE, None, end).first()["factor"]
+    out = posting.rescale_amounts(raw, factor)
     amount = {
         "product": "standard_sales_price",
         "sales_order_line": "net_line_amount",
@@ -114,8 +114,8 @@ def calibrate_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
         before = raw.unique(name).agg(M.sum0(F.col(col)).alias("amount_before"))
         after = out[name].agg(F.count(F.lit(1)).alias("row_count"), M.sum0(F.col(col)).alias("amount_after"))
         parts.append(
-            before.crossJoin(after).crossJoin(factor).select(
-                F.lit(name).alias("entity"), F.lit(col).alias("amount_column"), "row_count", "factor", "amount_before", "amount_after"
+            before.crossJoin(after).select(
+                F.lit(name).alias("entity"), F.lit(col).alias("amount_column"), "row_count", F.lit(factor).alias("factor"), "amount_before", "amount_after"
             )
         )
     return union_all(parts)
