@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,6 +86,7 @@ def packed_runs(words: Words, size: int, frequent: np.ndarray) -> tuple[np.ndarr
 
 def _pack(batches: Iterator[pa.RecordBatch], size: int, buckets: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     seen: dict[bytes, int] = {}
+    task = TaskContext.get().partitionId() << 32
     packer = zstandard.ZstdCompressor(level=1)
     names = [x.split()[0] for x in BLOCKS.split(", ")]
     for number, part in enumerate(text_slices(batches)):
@@ -112,7 +114,7 @@ def _pack(batches: Iterator[pa.RecordBatch], size: int, buckets: int, frequent:
                 rows.append((int(bucket[own[0]]), key_a[own], key_b[own], start[own], [len(t) for t in chosen], packer.compress(b"".join(chosen))))
         known = np.flatnonzero(~fresh)
         if len(known):  # these need no counting: size holds the words that they cover
-            rows.append((number % buckets, key_a[known], key_b[known], start[known], (end - begin)[known] + size - 1, None))
+            rows.append((int(mixed(np.array([task + number], np.uint64))[0] % np.uint64(buckets)), key_a[known], key_b[known], start[known], (end - begin)[known] + size - 1, None))
         kinds = [pa.int64(), *[pa.list_(pa.int64())] * 2, *[pa.list_(pa.int32())] * 2, pa.binary()]
         yield pa.RecordBatch.from_arrays([pa.array(list(column), kind) for column, kind in zip(zip(*rows) if rows else [()] * 6, kinds)], names)
 
@@ -198,7 +200,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     shared = spark.sparkContext.broadcast(frequent_grams(named.select("text")))
     blocks = named.select("text", "key_a", "key_b").mapInArrow(lambda b: _pack(b, size, buckets, shared.value), BLOCKS)
     spans = blocks.groupBy("bucket").applyInArrow(lambda table: _count(table, size), SPANS)
-    per_text = spans.groupBy("key_a", "key_b").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    per_text = spans.groupBy("key_a", "key_b").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     joined = named.join(per_text, ["key_a", "key_b"], "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(_cut, f"doc_id {named.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, kept_text string")
 
