@@ -1,23 +1,27 @@
 """Likelihood of texts under a hierarchical Pitman-Yor language model.
 
-Training words are customers of one restaurant whose dishes are words. New
-dishes come from a spelling model: restaurants for contexts of two letters,
-which share parents for one letter and for none. Tables of the word restaurant
-are the customers of the spelling model. Gibbs sweeps seat all customers
-anew, each given the rest of the hierarchy as the sweep before left it, and
-the predictive probabilities of the last sweeps are averaged. Words that
-training never saw count as one further word: its probability is that of a new
-dish times the share of spellings that are no known word.
-
-Words meet their counts in buckets: a slice of some megabytes of text asks
-each bucket once for every distinct word it holds, so frequent words cost one
-entry per slice and not one per occurrence.
+Every word is predicted from the word before it. Each preceding word has a
+restaurant of its own, whose dishes are the words that follow it. All of them
+share one parent, the restaurant of single words: a table that a word takes
+after some other word is one customer there. New dishes of the parent come from
+a spelling model: restaurants for contexts of two letters, which share parents
+for one letter and for none. Gibbs sweeps seat all customers anew, each given
+the rest of the hierarchy as the sweep before left it, and the predictive
+probabilities of the sweeps are averaged. Words that training never saw count as
+one further word: its probability is that of a new dish times the share of
+spellings that are no known word.
+
+Words and word pairs meet their counts in buckets: a slice of some megabytes of
+text asks each bucket once for every distinct one it holds, so frequent ones cost
+one entry per slice and not one per occurrence. A pair travels as 40 bits of its
+hash beside its bucket; the size of buckets is fixed, so about one pair in a
+million shares its count with another, however large the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerlake.llm.common import byte_table, checkpointed, identified, split_words, text_slices, word_hashes
+from ledgerlake.llm.common import Words, byte_table, checkpointed, identified, mixed, split_words, text_slices, word_hashes
 
 TABLE = byte_table(lower=True)
 #: The end of a text is a token of its own; no word can hold a line feed.
@@ -35,6 +39,17 @@ END = b"\n "
 BUCKET_BYTES = 16 << 20
 STRENGTH = 1.0
 SWEEPS, AVERAGED = 4, 3
+#: Seatings of the word pairs: the first gives every pair one table, each later one follows from the one before.
+PAIR_SEATINGS = 2
+KEY_BYTES = 5
+#: A bucket of words: training counts, where the words of each slice stand, and for every seating the tables and chances of the words.
+MENU_DDL = "bucket long, words binary, counts binary, n long, v long, slices array<long>, places array<binary>, customers binary, tables array<binary>, chances array<binary>"
+_BLOBS = pa.list_(pa.binary())
+MENU = pa.schema(
+    [("bucket", pa.int64()), ("words", pa.binary()), ("counts", pa.binary()), ("n", pa.int64()), ("v", pa.int64()), ("slices", pa.list_(pa.int64()))]
+    + [("places", _BLOBS), ("customers", pa.binary()), ("tables", _BLOBS), ("chances", _BLOBS)]
+)
+ANSWER = pa.schema([("slice", pa.int64()), ("bucket", pa.int64()), ("counts", pa.binary()), ("tables", _BLOBS), ("chances", _BLOBS)])
 
 
 def packed(values: np.ndarray, kind: str) -> bytes:
@@ -64,24 +79,40 @@ def chosen_words(data: bytes, ends: np.ndarray, chosen: np.ndarray) -> bytes:
     return b"".join([data[a:b] for a, b in zip(np.append(0, ends)[chosen].tolist(), ends[chosen].tolist())])
 
 
-def seat(counts: np.ndarray, weight: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+def seat(counts: np.ndarray, weight: np.ndarray, discount: float, draw: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Tables that ``counts`` customers of each dish take, seated one after the other.
 
     ``weight`` is the pull of a new table: the restaurant's share for new
     dishes times the parent's probability. Once k customers sit, the next k / 8
-    are seated together, as the odds hardly change among them.
+    are seated together, as the odds hardly change among them. ``draw`` takes the
+    places of the dishes, their customers to seat and the odds, and returns the new tables.
     """
     tables, seated = np.minimum(counts, 1), 1
     live = np.flatnonzero(counts > seated)
     while len(live):
         group = max(1, seated // 8)
         odds = weight[live] / (weight[live] + seated - discount * tables[live])
-        tables[live] += rng.binomial(np.minimum(counts[live] - seated, group), odds)
+        tables[live] += draw(live, np.minimum(counts[live] - seated, group), odds)
         seated += group
         live = live[counts[live] > seated]
     return tables
 
 
+def random_draw(rng: np.random.Generator) -> Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+    return lambda live, customers, odds: rng.binomial(customers, odds)
+
+
+def repeatable_draw(weight: np.ndarray, seed: int) -> Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+    """Draws that follow from the weight of a dish, so that all slices which hold a word pair seat it alike."""
+    state = mixed(np.ascontiguousarray(weight, np.float64).view(np.uint64) + np.uint64(seed))
+
+    def draw(live: np.ndarray, customers: np.ndarray, odds: np.ndarray) -> np.ndarray:
+        state[live] = mixed(state[live] + np.uint64(0x9E3779B97F4A7C15))
+        return (customers * odds + (state[live] >> np.uint64(11)) / 2.0**53).astype(np.int64)
+
+    return draw
+
+
 def fitted_discount(once: float, twice: float) -> float:
     """Discount from the numbers of dishes seen once and twice."""
     return float(np.clip(once / max(once + 2 * twice, 1), 0.05, 0.95))
@@ -126,7 +157,7 @@ def learn_spelling(context: np.ndarray, letter: np.ndarray, counts: np.ndarray,
             discount = fitted_discount((customers == 1).sum(), (customers == 2).sum())
             tables = np.minimum(customers, 1)
             pull = (STRENGTH + discount * tables.sum(1, keepdims=True)) * parent
-            tables = seat(customers.ravel(), np.broadcast_to(pull, customers.shape).ravel(), discount, rng).reshape(customers.shape)
+            tables = seat(customers.ravel(), np.broadcast_to(pull, customers.shape).ravel(), discount, random_draw(rng)).reshape(customers.shape)
             seats.append((customers, tables, discount))
             if level == 0:
                 customers = np.zeros((256, 256), np.int64)
@@ -157,7 +188,7 @@ class Sample:
 
     def seat_words(self, bucket: int, counts: np.ndarray, spelled: np.ndarray) -> np.ndarray:
         pull = (STRENGTH + self.discount * self.tables) * spelled
-        return seat(counts, pull, self.discount, np.random.default_rng([self.seed, bucket]))
+        return seat(counts, pull, self.discount, random_draw(np.random.default_rng([self.seed, bucket])))
 
     def predict(self, bucket: int, counts: np.ndarray, data: bytes, ends: np.ndarray) -> np.ndarray:
         """Predictive probability of every word; ``known`` is the share of spellings that are known words."""
@@ -168,7 +199,10 @@ class Sample:
 
 
 def _slices(batches: Iterator[pa.RecordBatch], buckets: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """One row per slice of text: its documents, their words as numbers, and the distinct words by bucket with their training counts."""
+    """One row per slice of text: its documents, their words as numbers, and the distinct words by bucket with their training counts.
+
+    Every document is followed by the end token, which is also what stands before the first word of the next one.
+    """
     for number, part in enumerate(text_slices(batches)):
         words, n_docs = split_words(part.column("text"), TABLE), part.num_rows
         data = words.data.tobytes()
@@ -180,10 +214,9 @@ def _slices(batches: Iterator[pa.RecordBatch], buckets: int, schema: pa.Schema)
         order = np.argsort(bucket, kind="stable")
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
-        doc = np.concatenate([np.repeat(np.arange(n_docs), np.diff(words.first)), np.arange(n_docs)])
-        code, times = np.unique(np.concatenate([rank[ids], np.full(n_docs, rank[-1])]) * n_docs + doc, return_counts=True)
-        learned = ~part.column("held_out").to_numpy(zero_copy_only=False)
-        counts = np.bincount(code // n_docs, times * learned[code % n_docs], len(order))
+        tokens, sizes = rank[np.insert(ids, words.first[1:], len(order) - 1)], np.diff(words.first) + 1
+        learned = np.repeat(~part.column("held_out").to_numpy(zero_copy_only=False), sizes)
+        counts = np.bincount(tokens, learned, len(order))
         asked = [
             {"bucket": int(bucket[own[0]]), "words": zstandard.compress(chosen_words(data, ends, own), 1), "counts": packed(counts[rank[own]], "<u4")}
             for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
@@ -192,23 +225,114 @@ def _slices(batches: Iterator[pa.RecordBatch], buckets: int, schema: pa.Schema)
             "slice": [(TaskContext.get().partitionId() << 32) + number],
             "doc_ids": pa.array([part.column("doc_id").to_pylist()], schema.field("doc_ids").type),
             "held_out": [part.column("held_out").to_pylist()],
-            "n_tokens": [(np.diff(words.first) + 1).tolist()],
-            "word": [packed(code // n_docs, "<u4")],
-            "doc": [packed(code % n_docs, "<u4")],
-            "times": [packed(times, "<u4")],
+            "n_tokens": [sizes.tolist()],
+            "tokens": [packed(tokens, "<u4")],
+            "end": [int(rank[-1])],
             "asked": [asked],
         }
         yield pa.RecordBatch.from_pydict(row, schema)
 
 
 def _menu(table: pa.Table) -> pa.Table:
-    """All distinct words of a bucket with their training counts."""
-    data = b"".join(zstandard.decompress(x.as_py()) for x in table.column("words"))
+    """All distinct words of a bucket with their training counts, and the places of each slice's words among them."""
+    texts = [zstandard.decompress(x.as_py()) for x in table.column("words")]
+    data = b"".join(texts)
     ids, ends = word_ids(data)
     counts = np.bincount(ids, np.concatenate([unpacked(x.as_py(), "<u4") for x in table.column("counts")])).astype(np.int64)
-    words = zstandard.compress(chosen_words(data, ends, first_places(ids)), 1)
-    known = [int((counts == k).sum()) for k in (1, 2)]
-    return pa.table({"bucket": table.column("bucket")[:1], "words": [words], "counts": [packed(counts, "<i8")], "n": [int(counts.sum())], "v": [int((counts > 0).sum())], "once": [known[0]], "twice": [known[1]]})
+    places = [packed(own, "<u4") for own in np.split(ids, np.cumsum([t.count(b" ") for t in texts])[:-1])]
+    row = {
+        "bucket": table.column("bucket")[0].as_py(),
+        "words": zstandard.compress(chosen_words(data, ends, first_places(ids)), 1),
+        "counts": packed(counts, "<i8"),
+        "n": int(counts.sum()),
+        "v": int((counts > 0).sum()),
+        "slices": table.column("slice").to_pylist(),
+        "places": places,
+        "customers": b"",
+        "tables": [],
+        "chances": [],
+    }
+    return pa.Table.from_pylist([row], MENU)
+
+
+def word_pairs(tokens: np.ndarray, end: int, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of successive words, as their first and second words, and the pair that each token ends."""
+    codes, pair = np.unique(np.append(end, tokens[:-1]).astype(np.int64) * n_words + tokens, return_inverse=True)
+    return codes // n_words, codes % n_words, pair
+
+
+def _hashed_pairs(asked: list[dict], first: np.ndarray, second: np.ndarray, buckets: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Hash of every pair, and the pairs of each bucket in ascending order of buckets."""
+    data = np.frombuffer(b"".join(zstandard.decompress(x["words"]) for x in asked), np.uint8)
+    hashes = word_hashes(Words(data, np.append(0, np.flatnonzero(data == 32) + 1), np.empty(0)))
+    pairs = mixed(mixed(hashes)[first] + hashes[second])
+    bucket = pairs % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    return pairs, np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
+
+
+def _asked_pairs(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """For each slice and bucket, the keys of its distinct word pairs and their training counts."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            tokens = unpacked(row["tokens"], "<u4")
+            first, second, pair = word_pairs(tokens, row["end"], int(tokens.max()) + 1)
+            counts = np.bincount(pair, np.repeat(~np.array(row["held_out"]), row["n_tokens"]))
+            hashes, parts = _hashed_pairs(row["asked"], first, second, buckets)
+            keys = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, -KEY_BYTES:]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "slice": [row["slice"]] * len(parts),
+                    "bucket": [int(hashes[own[0]] % np.uint64(buckets)) for own in parts],
+                    "keys": [keys[own].tobytes() for own in parts],
+                    "counts": [packed(counts[own], "<u4") for own in parts],
+                }
+            )
+
+
+def _pair_totals(table: pa.Table) -> pa.Table:
+    """Training count of every pair in the whole corpus, doubled; one is added for the one slice that speaks for the pair."""
+    table = table.sort_by("slice")
+    sizes = [len(x.as_py()) // KEY_BYTES for x in table.column("keys")]
+    keys = np.zeros((sum(sizes), 8), np.uint8)
+    keys[:, :KEY_BYTES] = np.frombuffer(b"".join(x.as_py() for x in table.column("keys")), np.uint8).reshape(-1, KEY_BYTES)
+    _, first, pair = np.unique(keys.view("<u8").ravel(), return_index=True, return_inverse=True)
+    totals = 2 * np.bincount(pair, np.concatenate([unpacked(x.as_py(), "<u4") for x in table.column("counts")])).astype(np.int64)[pair]
+    totals[first] += 1
+    return pa.table({"slice": table.column("slice"), "bucket": table.column("bucket"), "totals": [packed(own, "<i8") for own in np.split(totals, np.cumsum(sizes)[:-1])]})
+
+
+def _seated(buckets: list[int], sizes: list[int], first: np.ndarray, second: np.ndarray, tables: np.ndarray) -> list[dict]:
+    """For each bucket of words, the tables in the restaurant of each word and the tables at which it is served."""
+    cuts, n = np.cumsum(sizes)[:-1], sum(sizes)
+    inside, served = (np.split(np.bincount(word, tables, n), cuts) for word in (first, second))
+    return [{"bucket": b, "inside": packed(i, "<i8"), "served": packed(s, "<i8")} for b, i, s in zip(buckets, inside, served)]
+
+
+def _with_totals(own: pa.Table, totals: pa.Table, buckets: int, schema: pa.Schema) -> pa.Table:
+    """A slice with the corpus count of each of its word pairs, and the first seating: one table for every pair."""
+    asked, tokens = own.column("asked")[0].as_py(), unpacked(own.column("tokens")[0].as_py(), "<u4")
+    sizes = [len(unpacked(x["counts"], "<u4")) for x in asked]
+    first, second, _ = word_pairs(tokens, own.column("end")[0].as_py(), sum(sizes))
+    found = np.empty(len(first), np.int64)
+    found[np.concatenate(_hashed_pairs(asked, first, second, buckets)[1])] = np.concatenate([unpacked(x.as_py(), "<i8") for x in totals.sort_by("bucket").column("totals")])
+    speaks = np.where(found % 2 == 1, found // 2, 0)
+    added = {
+        "totals": [packed(found, "<i8")],
+        "seated": [_seated([x["bucket"] for x in asked], sizes, first, second, speaks > 0)],
+        "once": [int((speaks == 1).sum())],
+        "twice": [int((speaks == 2).sum())],
+    }
+    return pa.table([own.column(f.name) if f.name not in added else pa.array(added[f.name], f.type) for f in schema], schema=schema)
+
+
+def _received(seated: pa.Table, menu: pa.Table) -> pa.Table:
+    """Customers of every word in the restaurant of single words, and the tables in the restaurant of each word."""
+    row = menu.to_pylist()[0]
+    places, n = dict(zip(row["slices"], row["places"])), len(unpacked(row["counts"], "<i8"))
+    word = np.concatenate([unpacked(places[x.as_py()], "<u4") for x in seated.column("slice")])
+    inside, served = (np.bincount(word, np.concatenate([unpacked(x.as_py(), "<i8") for x in seated.column(c)]), n) for c in ("inside", "served"))
+    return pa.Table.from_pylist([row | {"customers": packed(served, "<i8"), "tables": [*row["tables"], packed(inside, "<i8")]}], MENU)
 
 
 def _letters(batches: Iterator[pa.RecordBatch], sample: Sample | None) -> Iterator[pa.RecordBatch]:
@@ -218,7 +342,7 @@ def _letters(batches: Iterator[pa.RecordBatch], sample: Sample | None) -> Iterat
     cell -2 the share of spellings that are known words.
     """
     for batch in batches:
-        for bucket, words, counts in zip(*(batch.column(c).to_pylist() for c in ("bucket", "words", "counts"))):
+        for bucket, words, counts in zip(*(batch.column(c).to_pylist() for c in ("bucket", "words", "customers"))):
             data, counts = zstandard.decompress(words), unpacked(counts, "<i8")
             ends = np.flatnonzero(np.frombuffer(data, np.uint8) == 32) + 1
             spelled = np.zeros(len(counts)) if sample is None else np.exp(sample.spelling.log_words(data, ends))
@@ -233,26 +357,88 @@ def _letters(batches: Iterator[pa.RecordBatch], sample: Sample | None) -> Iterat
             yield pa.RecordBatch.from_arrays([pa.array(np.append(cells, [-1, -2])), pa.array(np.append(customers[some], [tables.sum(), spelled[counts > 0].sum()]))], ["cell", "n"])
 
 
-def _answers(asked: pa.Table, menu: pa.Table, samples: list[Sample]) -> pa.Table:
-    """For each slice, training count and averaged log10 probability of the words it asked about."""
-    bucket, known = menu.column("bucket")[0].as_py(), zstandard.decompress(menu.column("words")[0].as_py())
-    counts = unpacked(menu.column("counts")[0].as_py(), "<i8")
-    ends = np.flatnonzero(np.frombuffer(known, np.uint8) == 32) + 1
-    chance = np.log10(np.mean([s.predict(bucket, counts, known, ends) for s in samples], axis=0))
-    texts = [zstandard.decompress(x.as_py()) for x in asked.column("words")]
-    ids = word_ids(known + b"".join(texts))[0][len(counts) :]
-    rows = [(packed(counts[own], "<i8"), packed(chance[own], "<f4")) for own in np.split(ids, np.cumsum([t.count(b" ") for t in texts])[:-1])]
-    return pa.table({"slice": asked.column("slice"), "bucket": asked.column("bucket"), "counts": [r[0] for r in rows], "chances": [r[1] for r in rows]})
+def _predicted(batches: Iterator[pa.RecordBatch], samples: list[Sample]) -> Iterator[pa.RecordBatch]:
+    """Add the averaged probability of every single word under the present seating."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            data, customers = zstandard.decompress(row["words"]), unpacked(row["customers"], "<i8")
+            ends = np.flatnonzero(np.frombuffer(data, np.uint8) == 32) + 1
+            chance = np.mean([s.predict(row["bucket"], customers, data, ends) for s in samples], axis=0)
+            yield pa.RecordBatch.from_pylist([row | {"chances": [*row["chances"], packed(chance, "<f4")]}], MENU)
+
+
+def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each slice, what is known of the words it asked about."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            counts = unpacked(row["counts"], "<i8")
+            tables, chances = [unpacked(x, "<i8") for x in row["tables"]], [unpacked(x, "<f4") for x in row["chances"]]
+            for number, content in zip(row["slices"], row["places"]):
+                own = unpacked(content, "<u4")
+                answer = {
+                    "slice": number,
+                    "bucket": row["bucket"],
+                    "counts": packed(counts[own], "<i8"),
+                    "tables": [packed(x[own], "<i8") for x in tables],
+                    "chances": [packed(x[own], "<f4") for x in chances],
+                }
+                yield pa.RecordBatch.from_pylist([answer], ANSWER)
+
 
+@dataclass
+class Restaurants:
+    """The word pairs of a slice, each a dish in the restaurant of its first word, with all their seatings so far."""
+
+    first: np.ndarray
+    second: np.ndarray
+    pair: np.ndarray
+    totals: np.ndarray
+    counts: np.ndarray
+    tables: list[np.ndarray]
+    chances: list[np.ndarray]
+    discount: float
 
-def _scores(own: pa.Table, answers: pa.Table, vocabulary: float) -> pa.Table:
-    """Sum the answers over the words of every document of a slice."""
+    @classmethod
+    def of(cls, own: pa.Table, answers: pa.Table, discount: float) -> Restaurants:
+        """``answers`` are in ascending order of buckets, as the words of the slice are numbered."""
+        counts = np.concatenate([unpacked(x.as_py(), "<i8") for x in answers.column("counts")])
+        tables, chances = ([np.concatenate([unpacked(x, kind) for x in state]) for state in zip(*answers.column(c).to_pylist())] for c, kind in (("tables", "<i8"), ("chances", "<f4")))
+        first, second, pair = word_pairs(unpacked(own.column("tokens")[0].as_py(), "<u4"), own.column("end")[0].as_py(), len(counts))
+        return cls(first, second, pair, unpacked(own.column("totals")[0].as_py(), "<i8"), counts, tables, chances, discount)
+
+    def fresh(self, state: int) -> np.ndarray:
+        """Pull of a new table for each pair: the share of its restaurant for new tables times the chance of the single word."""
+        return (STRENGTH + self.discount * self.tables[state][self.first]) * self.chances[state][self.second].astype(np.float64)
+
+    def seating(self, state: int) -> np.ndarray:
+        """Tables of every pair in one of the seatings."""
+        customers = self.totals // 2
+        if not state:
+            return np.minimum(customers, 1)
+        weight = self.fresh(state - 1)
+        return seat(customers, weight, self.discount, repeatable_draw(weight, state))
+
+    def predict(self) -> np.ndarray:
+        """Probability of the second word of every pair after the first, averaged over the seatings."""
+        each = [self.totals // 2 - self.discount * self.seating(k) + self.fresh(k) for k in range(len(self.chances))]
+        return np.mean(each, axis=0) / (STRENGTH + self.counts[self.first])
+
+
+def _reseated(own: pa.Table, answers: pa.Table, discount: float) -> pa.Table:
+    """Seat the word pairs for which this slice speaks anew."""
     answers = answers.sort_by("bucket")
-    counts, chances = (np.concatenate([unpacked(x.as_py(), kind) for x in answers.column(c)]) for c, kind in (("counts", "<i8"), ("chances", "<f4")))
-    word, doc, times = (unpacked(own.column(c)[0].as_py(), "<u4") for c in ("word", "doc", "times"))
-    n_docs = len(own.column("doc_ids")[0])
-    total = lambda values: np.bincount(doc, times * values[word], n_docs)
+    pairs = Restaurants.of(own, answers, discount)
+    sizes = [len(unpacked(x.as_py(), "<i8")) for x in answers.column("counts")]
+    rows = _seated(answers.column("bucket").to_pylist(), sizes, pairs.first, pairs.second, pairs.seating(len(pairs.chances)) * (pairs.totals % 2))
+    return pa.Table.from_pylist([{"slice": own.column("slice")[0].as_py()} | x for x in rows])
+
+
+def _scores(own: pa.Table, answers: pa.Table, discount: float, vocabulary: float) -> pa.Table:
+    """Sum the log-probabilities of the words of every document of a slice."""
+    pairs = Restaurants.of(own, answers.sort_by("bucket"), discount)
     tokens = np.array(own.column("n_tokens")[0].as_py())
+    doc, counts = np.repeat(np.arange(len(tokens)), tokens), pairs.counts[pairs.second]
+    total = lambda values: np.bincount(doc, values[pairs.pair], len(tokens))
     return pa.table(
         {
             "doc_id": own.column("doc_ids")[0].values,
@@ -260,11 +446,40 @@ def _scores(own: pa.Table, answers: pa.Table, vocabulary: float) -> pa.Table:
             "n_tokens": tokens,
             "n_known": total(counts > 0).astype(np.int64),
             "base_score": total(np.log10(counts + 1.0)) - tokens * np.log10(vocabulary),
-            "score": total(chances.astype(np.float64)),
+            "score": total(np.log10(pairs.predict())),
         }
     )
 
 
+def learn_words(menus: DataFrame, start: Sample | None) -> list[Sample]:
+    """Gibbs sweeps over the restaurant of single words and the spelling model below it, from the state ``start``."""
+    spark, sample, samples = menus.sparkSession, start, []
+    sizes = menus.mapInArrow(_sizes, "customers long, once long, twice long").groupBy().sum().first()
+    customers, once, twice = (x or 0 for x in sizes)
+    for sweep in range(SWEEPS + 1):
+        if sample is not None:
+            sample = replace(sample, discount=fitted_discount(once, twice), customers=float(customers))
+        shared = spark.sparkContext.broadcast(sample)
+        seated = menus.select("bucket", "words", "customers").mapInArrow(lambda b, shared=shared: _letters(b, shared.value), "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n"))
+        cells, letters = (c.to_numpy() for c in seated.orderBy("cell").toArrow().columns)  # a row for each three bytes that occur
+        tables = float(letters[cells == -1].sum())
+        if sample is not None:
+            sample.known = float(letters[cells == -2].sum())
+            samples.append(sample)
+        cells, letters = cells[cells >= 0], letters[cells >= 0].astype(np.int64)
+        spelling = learn_spelling(cells // 256, cells % 256, letters, np.random.default_rng(sweep))
+        sample = Sample(sweep, spelling, fitted_discount(once, twice), tables, float(customers))
+    return samples[-AVERAGED:]
+
+
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Customers of each bucket, and its words with one and with two of them."""
+    for batch in batches:
+        for content in batch.column("customers").to_pylist():
+            own = unpacked(content, "<i8")
+            yield pa.RecordBatch.from_pydict({"customers": [int(own.sum())], "once": [int((own == 1).sum())], "twice": [int((own == 2).sum())]})
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every whole text, learned from the rows that are not ``held_out``.
 
@@ -278,29 +493,35 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     named = identified(docs.withColumn("__held_out", F.coalesce(held_out, F.lit(False))), id_col, text_col, "__held_out").withColumnRenamed("__held_out", "held_out")
     id_type = named.schema["doc_id"].dataType.simpleString()
     buckets = 1 + (named.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
-    asked_type = "array<struct<bucket:bigint,words:binary,counts:binary>>"
-    ddl = f"slice long, doc_ids array<{id_type}>, held_out array<boolean>, n_tokens array<long>, word binary, doc binary, times binary, asked {asked_type}"
-    schema = to_arrow_schema(spark.createDataFrame([], ddl).schema)
-    slices = checkpointed(named.mapInArrow(lambda b: _slices(b, buckets, schema), ddl))
+    arrow = lambda ddl: to_arrow_schema(spark.createDataFrame([], ddl).schema)
+
+    own = f"slice long, doc_ids array<{id_type}>, held_out array<boolean>, n_tokens array<long>, tokens binary, end long"
+    cut = f"{own}, asked array<struct<bucket:bigint,words:binary,counts:binary>>"
+    cut_schema = arrow(cut)
+    slices = checkpointed(named.mapInArrow(lambda b: _slices(b, buckets, cut_schema), cut))
     asked = slices.select("slice", F.explode("asked").alias("a")).select("slice", "a.*")
-    menus = checkpointed(asked.groupBy("bucket").applyInArrow(_menu, "bucket long, words binary, counts binary, n long, v long, once long, twice long"))
-    n, v, once, twice = (x or 0 for x in menus.agg(*[F.sum(c) for c in ("n", "v", "once", "twice")]).first())
-    discount, sample, samples = fitted_discount(once, twice), None, []
-    for sweep in range(SWEEPS + 1):
-        shared = spark.sparkContext.broadcast(sample)
-        seated = menus.mapInArrow(lambda b, shared=shared: _letters(b, shared.value), "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n"))
-        cells, customers = (c.to_numpy() for c in seated.orderBy("cell").toArrow().columns)  # a row for each three bytes that occur
-        tables = float(customers[cells == -1].sum())
-        if sample is not None:
-            sample.known = float(customers[cells == -2].sum())
-            samples.append(sample)
-        cells, customers = cells[cells >= 0], customers[cells >= 0].astype(np.int64)
-        spelling = learn_spelling(cells // 256, cells % 256, customers, np.random.default_rng(sweep))
-        sample = Sample(sweep, spelling, discount, tables, float(n))
-    shared = spark.sparkContext.broadcast(samples[-AVERAGED:])
-    answers = asked.groupBy("bucket").cogroup(menus.groupBy("bucket")).applyInArrow(lambda a, m: _answers(a, m, shared.value), "slice long, bucket long, counts binary, chances binary")
+    menus = checkpointed(asked.groupBy("bucket").applyInArrow(_menu, MENU_DDL))
+    n, v = (x or 0 for x in menus.agg(F.sum("n"), F.sum("v")).first())
+
+    pairs = slices.mapInArrow(lambda b: _asked_pairs(b, buckets), "slice long, bucket long, keys binary, counts binary")
+    totals = pairs.groupBy("bucket").applyInArrow(_pair_totals, "slice long, bucket long, totals binary")
+    counted = f"{own}, totals binary, seated array<struct<bucket:bigint,inside:binary,served:binary>>, once long, twice long"
+    counted_schema = arrow(counted)
+    texts = checkpointed(slices.groupBy("slice").cogroup(totals.groupBy("slice")).applyInArrow(lambda s, t: _with_totals(s, t, buckets, counted_schema), counted))
+    discount = fitted_discount(*(x or 0 for x in texts.agg(F.sum("once"), F.sum("twice")).first()))
+
+    seated, state = texts.select("slice", F.explode("seated").alias("a")).select("slice", "a.*"), None
+    for seating in range(PAIR_SEATINGS):
+        menus = checkpointed(seated.groupBy("bucket").cogroup(menus.groupBy("bucket")).applyInArrow(_received, MENU_DDL))
+        samples = learn_words(menus, state)
+        state, shared = samples[-1], spark.sparkContext.broadcast(samples)
+        menus = menus.mapInArrow(lambda b, shared=shared: _predicted(b, shared.value), MENU_DDL)
+        answers = menus.mapInArrow(_answers, "slice long, bucket long, counts binary, tables array<binary>, chances array<binary>").groupBy("slice")
+        if seating < PAIR_SEATINGS - 1:
+            known = texts.select("slice", "tokens", "end", "totals").groupBy("slice")
+            seated = known.cogroup(answers).applyInArrow(lambda s, a: _reseated(s, a, discount), "slice long, bucket long, inside binary, served binary")
     out = f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    scored = slices.drop("asked").groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(lambda s, a: _scores(s, a, float(n + v + 1)), out)
+    scored = texts.drop("seated", "once", "twice").groupBy("slice").cogroup(answers).applyInArrow(lambda s, a: _scores(s, a, discount, float(n + v + 1)), out)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(n)).cast("long").alias("train_tokens"), "base_score", "score")
 
 

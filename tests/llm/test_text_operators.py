@@ -254,6 +254,41 @@ def test_likelihood(docs, texts):
     assert all(r.score < 0 for r in found)
 
 
+def test_likelihood_depends_on_the_order_of_words(spark):
+    pick = random.Random(5)
+    chain = {w: pick.sample(WORDS, 2) for w in WORDS}
+
+    def told(n: int) -> list[str]:
+        out = [pick.choice(WORDS)]
+        while len(out) < n:
+            out.append(pick.choice(chain[out[-1]]))
+        return out
+
+    held = [told(40) for _ in range(20)]
+    rows = [(k, " ".join(told(60))) for k in range(100, 400)] + [(k, " ".join(t)) for k, t in enumerate(held)]
+    rows += [(k + 50, " ".join(pick.sample(t, len(t)))) for k, t in enumerate(held)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    score = {r.doc_id: r.score for r in language_model.score_texts(table, F.col("doc_id") < 100).collect()}
+    assert all(score[k] > score[k + 50] for k in range(20))
+    # Two words can follow each word, so a good model needs little more than one bit a word.
+    assert np.mean([-score[k] for k in range(20)]) / 41 < 1.5 * np.log10(2)
+
+
+def test_pair_chances_sum_to_one():
+    pick = np.random.default_rng(3)
+    n = 12
+    counts = pick.integers(0, 9, (n, n))
+    first, second = (x.ravel() for x in np.indices((n, n)))
+    single = pick.dirichlet(np.ones(n))
+    one = np.minimum(counts, 1).sum(1)
+    pairs = language_model.Restaurants(first, second, np.arange(n * n), 2 * counts.ravel(), counts.sum(1), [one], [single], 0.7)
+    again = pairs.seating(1).reshape(n, n)
+    assert ((again >= np.minimum(counts, 1)) & (again <= counts)).all()
+    pairs.tables.append(again.sum(1))
+    pairs.chances.append(single)
+    assert np.allclose(pairs.predict().reshape(n, n).sum(1), 1)
+
+
 def test_repetition_is_junk_whatever_the_word(spark):
     again = lambda k: " ".join(f"{w} {w} {w} {w} {w} {w}" for w in prose(k, 12).split())
     table = spark.createDataFrame([(k, prose(k, 70) if k % 2 else again(k)) for k in range(400)], "doc_id long, text string")
