@@ -20,6 +20,7 @@ million shares its count with another, however large the corpus.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -42,22 +43,36 @@ SWEEPS, AVERAGED = 4, 3
 #: Seatings of the word pairs: the first gives every pair one table, each later one follows from the one before.
 PAIR_SEATINGS = 2
 KEY_BYTES = 5
-#: A bucket of words: training counts, where the words of each slice stand, and for every seating the tables and chances of the words.
-MENU_DDL = "bucket long, words binary, counts binary, n long, v long, slices array<long>, places array<binary>, customers binary, tables array<binary>, chances array<binary>"
+#: A bucket of words: training counts, where the words of each slice stand, and for every seating of the word pairs
+#: the customers of each word as a dish, the tables in its own restaurant and its chance.
+MENU_DDL = "bucket long, words binary, counts binary, n long, v long, slices array<long>, places array<binary>, customers array<binary>, tables array<binary>, chances array<binary>"
 _BLOBS = pa.list_(pa.binary())
 MENU = pa.schema(
     [("bucket", pa.int64()), ("words", pa.binary()), ("counts", pa.binary()), ("n", pa.int64()), ("v", pa.int64()), ("slices", pa.list_(pa.int64()))]
-    + [("places", _BLOBS), ("customers", pa.binary()), ("tables", _BLOBS), ("chances", _BLOBS)]
+    + [("places", _BLOBS), ("customers", _BLOBS), ("tables", _BLOBS), ("chances", _BLOBS)]
 )
+#: Word pairs of a slice: their corpus counts, those that can be seated in several ways, and the first seating.
+COUNTED_DDL = "slice long, totals binary, shared array<binary>, seated array<struct<bucket:bigint,inside:binary,served:binary>>, once long, twice long"
+_SEATED = pa.list_(pa.struct([("bucket", pa.int64()), ("inside", pa.binary()), ("served", pa.binary())]))
+COUNTED = pa.schema([("slice", pa.int64()), ("totals", pa.binary()), ("shared", _BLOBS), ("seated", _SEATED), ("once", pa.int64()), ("twice", pa.int64())])
 ANSWER = pa.schema([("slice", pa.int64()), ("bucket", pa.int64()), ("counts", pa.binary()), ("tables", _BLOBS), ("chances", _BLOBS)])
 
 
 def packed(values: np.ndarray, kind: str) -> bytes:
-    return zstandard.compress(values.astype(kind).tobytes(), 1)
+    """Compressed numbers; bytes of equal rank stand together, as the upper ones are mostly equal."""
+    plain = np.ascontiguousarray(values, kind).view(np.uint8)
+    return zstandard.compress(plain.reshape(-1, np.dtype(kind).itemsize).T.tobytes(), 1)
 
 
 def unpacked(content: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(content), kind)
+    planes = np.frombuffer(zstandard.decompress(content), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete shuffle files that no plan refers to any more; it does so when the driver collects garbage."""
+    gc.collect()
+    spark._jvm.System.gc()
 
 
 def word_ids(data: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -228,6 +243,7 @@ def _slices(batches: Iterator[pa.RecordBatch], buckets: int, schema: pa.Schema)
             "n_tokens": [sizes.tolist()],
             "tokens": [packed(tokens, "<u4")],
             "end": [int(rank[-1])],
+            "buckets": [packed(bucket[order], "<u4")],
             "asked": [asked],
         }
         yield pa.RecordBatch.from_pydict(row, schema)
@@ -248,7 +264,7 @@ def _menu(table: pa.Table) -> pa.Table:
         "v": int((counts > 0).sum()),
         "slices": table.column("slice").to_pylist(),
         "places": places,
-        "customers": b"",
+        "customers": [],
         "tables": [],
         "chances": [],
     }
@@ -261,29 +277,28 @@ def word_pairs(tokens: np.ndarray, end: int, n_words: int) -> tuple[np.ndarray,
     return codes // n_words, codes % n_words, pair
 
 
-def _hashed_pairs(asked: list[dict], first: np.ndarray, second: np.ndarray, buckets: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Hash of every pair, and the pairs of each bucket in ascending order of buckets."""
-    data = np.frombuffer(b"".join(zstandard.decompress(x["words"]) for x in asked), np.uint8)
-    hashes = word_hashes(Words(data, np.append(0, np.flatnonzero(data == 32) + 1), np.empty(0)))
-    pairs = mixed(mixed(hashes)[first] + hashes[second])
-    bucket = pairs % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    return pairs, np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
+def by_bucket(word_bucket: np.ndarray, first: np.ndarray, second: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of every pair, which follows from those of its words, and the pairs in ascending order of buckets."""
+    bucket = (word_bucket[first].astype(np.int64) + word_bucket[second]) % buckets
+    return bucket, np.argsort(bucket, kind="stable")
 
 
 def _asked_pairs(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """For each slice and bucket, the keys of its distinct word pairs and their training counts."""
     for batch in batches:
         for row in batch.to_pylist():
-            tokens = unpacked(row["tokens"], "<u4")
-            first, second, pair = word_pairs(tokens, row["end"], int(tokens.max()) + 1)
+            word_bucket = unpacked(row["buckets"], "<u4")
+            first, second, pair = word_pairs(unpacked(row["tokens"], "<u4"), row["end"], len(word_bucket))
             counts = np.bincount(pair, np.repeat(~np.array(row["held_out"]), row["n_tokens"]))
-            hashes, parts = _hashed_pairs(row["asked"], first, second, buckets)
-            keys = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, -KEY_BYTES:]
+            data = np.frombuffer(b"".join(zstandard.decompress(x["words"]) for x in row["asked"]), np.uint8)
+            hashes = word_hashes(Words(data, np.append(0, np.flatnonzero(data == 32) + 1), np.empty(0)))
+            keys = mixed(mixed(hashes)[first] + hashes[second]).astype("<u8").view(np.uint8).reshape(-1, 8)[:, -KEY_BYTES:]
+            bucket, order = by_bucket(word_bucket, first, second, buckets)
+            parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
             yield pa.RecordBatch.from_pydict(
                 {
                     "slice": [row["slice"]] * len(parts),
-                    "bucket": [int(hashes[own[0]] % np.uint64(buckets)) for own in parts],
+                    "bucket": [int(bucket[own[0]]) for own in parts],
                     "keys": [keys[own].tobytes() for own in parts],
                     "counts": [packed(counts[own], "<u4") for own in parts],
                 }
@@ -302,37 +317,47 @@ def _pair_totals(table: pa.Table) -> pa.Table:
     return pa.table({"slice": table.column("slice"), "bucket": table.column("bucket"), "totals": [packed(own, "<i8") for own in np.split(totals, np.cumsum(sizes)[:-1])]})
 
 
-def _seated(buckets: list[int], sizes: list[int], first: np.ndarray, second: np.ndarray, tables: np.ndarray) -> list[dict]:
+def _seated(word_bucket: np.ndarray, first: np.ndarray, second: np.ndarray, tables: np.ndarray) -> list[dict]:
     """For each bucket of words, the tables in the restaurant of each word and the tables at which it is served."""
-    cuts, n = np.cumsum(sizes)[:-1], sum(sizes)
-    inside, served = (np.split(np.bincount(word, tables, n), cuts) for word in (first, second))
-    return [{"bucket": b, "inside": packed(i, "<i8"), "served": packed(s, "<i8")} for b, i, s in zip(buckets, inside, served)]
+    cuts = np.flatnonzero(np.diff(word_bucket)) + 1
+    inside, served = (np.split(np.bincount(word, tables, len(word_bucket)), cuts) for word in (first, second))
+    return [{"bucket": int(b), "inside": packed(i, "<u4"), "served": packed(s, "<u4")} for b, i, s in zip(word_bucket[np.append(0, cuts)], inside, served)]
 
 
-def _with_totals(own: pa.Table, totals: pa.Table, buckets: int, schema: pa.Schema) -> pa.Table:
-    """A slice with the corpus count of each of its word pairs, and the first seating: one table for every pair."""
-    asked, tokens = own.column("asked")[0].as_py(), unpacked(own.column("tokens")[0].as_py(), "<u4")
-    sizes = [len(unpacked(x["counts"], "<u4")) for x in asked]
-    first, second, _ = word_pairs(tokens, own.column("end")[0].as_py(), sum(sizes))
+def _with_totals(own: pa.Table, totals: pa.Table, buckets: int) -> pa.Table:
+    """Corpus counts of the word pairs of a slice, and the first seating: one table for every pair.
+
+    The pairs for which the slice speaks and that have more than one customer are listed, as only they can be seated otherwise.
+    """
+    row, word_bucket = own.to_pylist()[0], unpacked(own.column("buckets")[0].as_py(), "<u4")
+    first, second, _ = word_pairs(unpacked(row["tokens"], "<u4"), row["end"], len(word_bucket))
     found = np.empty(len(first), np.int64)
-    found[np.concatenate(_hashed_pairs(asked, first, second, buckets)[1])] = np.concatenate([unpacked(x.as_py(), "<i8") for x in totals.sort_by("bucket").column("totals")])
+    found[by_bucket(word_bucket, first, second, buckets)[1]] = np.concatenate([unpacked(x.as_py(), "<i8") for x in totals.sort_by("bucket").column("totals")])
     speaks = np.where(found % 2 == 1, found // 2, 0)
-    added = {
-        "totals": [packed(found, "<i8")],
-        "seated": [_seated([x["bucket"] for x in asked], sizes, first, second, speaks > 0)],
-        "once": [int((speaks == 1).sum())],
-        "twice": [int((speaks == 2).sum())],
+    shared = speaks > 1
+    counted = {
+        "slice": row["slice"],
+        "totals": packed(found, "<i8"),
+        "shared": [packed(first[shared], "<u4"), packed(second[shared], "<u4"), packed(found[shared], "<i8")],
+        "seated": _seated(word_bucket, first, second, speaks > 0),
+        "once": int((speaks == 1).sum()),
+        "twice": int((speaks == 2).sum()),
     }
-    return pa.table([own.column(f.name) if f.name not in added else pa.array(added[f.name], f.type) for f in schema], schema=schema)
+    return pa.Table.from_pylist([counted], COUNTED)
 
 
 def _received(seated: pa.Table, menu: pa.Table) -> pa.Table:
-    """Customers of every word in the restaurant of single words, and the tables in the restaurant of each word."""
+    """Customers of every word in the restaurant of single words, and the tables in the restaurant of each word.
+
+    The first seating comes whole, each later one as the tables that it has beyond the first.
+    """
     row = menu.to_pylist()[0]
     places, n = dict(zip(row["slices"], row["places"])), len(unpacked(row["counts"], "<i8"))
     word = np.concatenate([unpacked(places[x.as_py()], "<u4") for x in seated.column("slice")])
-    inside, served = (np.bincount(word, np.concatenate([unpacked(x.as_py(), "<i8") for x in seated.column(c)]), n) for c in ("inside", "served"))
-    return pa.Table.from_pylist([row | {"customers": packed(served, "<i8"), "tables": [*row["tables"], packed(inside, "<i8")]}], MENU)
+    for own, sent in (("tables", "inside"), ("customers", "served")):
+        received = np.bincount(word, np.concatenate([unpacked(x.as_py(), "<u4") for x in seated.column(sent)]), n).astype(np.int64)
+        row[own].append(packed(received + (unpacked(row[own][0], "<i8") if row[own] else 0), "<i8"))
+    return pa.Table.from_pylist([row], MENU)
 
 
 def _letters(batches: Iterator[pa.RecordBatch], sample: Sample | None) -> Iterator[pa.RecordBatch]:
@@ -343,7 +368,7 @@ def _letters(batches: Iterator[pa.RecordBatch], sample: Sample | None) -> Iterat
     """
     for batch in batches:
         for bucket, words, counts in zip(*(batch.column(c).to_pylist() for c in ("bucket", "words", "customers"))):
-            data, counts = zstandard.decompress(words), unpacked(counts, "<i8")
+            data, counts = zstandard.decompress(words), unpacked(counts[-1], "<i8")
             ends = np.flatnonzero(np.frombuffer(data, np.uint8) == 32) + 1
             spelled = np.zeros(len(counts)) if sample is None else np.exp(sample.spelling.log_words(data, ends))
             tables = np.minimum(counts, 1) if sample is None else sample.seat_words(bucket, counts, spelled)
@@ -361,9 +386,10 @@ def _predicted(batches: Iterator[pa.RecordBatch], samples: list[Sample]) -> Iter
     """Add the averaged probability of every single word under the present seating."""
     for batch in batches:
         for row in batch.to_pylist():
-            data, customers = zstandard.decompress(row["words"]), unpacked(row["customers"], "<i8")
+            data, customers = zstandard.decompress(row["words"]), unpacked(row["customers"][-1], "<i8")
             ends = np.flatnonzero(np.frombuffer(data, np.uint8) == 32) + 1
             chance = np.mean([s.predict(row["bucket"], customers, data, ends) for s in samples], axis=0)
+            chance = (chance.astype("<f4").view("<u4") & np.uint32(0xFFFFF000)).view("<f4")  # twelve bits of precision, which pack well
             yield pa.RecordBatch.from_pylist([row | {"chances": [*row["chances"], packed(chance, "<f4")]}], MENU)
 
 
@@ -399,12 +425,11 @@ class Restaurants:
     discount: float
 
     @classmethod
-    def of(cls, own: pa.Table, answers: pa.Table, discount: float) -> Restaurants:
+    def of(cls, first: np.ndarray, second: np.ndarray, pair: np.ndarray, totals: np.ndarray, answers: pa.Table, discount: float) -> Restaurants:
         """``answers`` are in ascending order of buckets, as the words of the slice are numbered."""
         counts = np.concatenate([unpacked(x.as_py(), "<i8") for x in answers.column("counts")])
         tables, chances = ([np.concatenate([unpacked(x, kind) for x in state]) for state in zip(*answers.column(c).to_pylist())] for c, kind in (("tables", "<i8"), ("chances", "<f4")))
-        first, second, pair = word_pairs(unpacked(own.column("tokens")[0].as_py(), "<u4"), own.column("end")[0].as_py(), len(counts))
-        return cls(first, second, pair, unpacked(own.column("totals")[0].as_py(), "<i8"), counts, tables, chances, discount)
+        return cls(first, second, pair, totals, counts, tables, chances, discount)
 
     def fresh(self, state: int) -> np.ndarray:
         """Pull of a new table for each pair: the share of its restaurant for new tables times the chance of the single word."""
@@ -425,17 +450,21 @@ class Restaurants:
 
 
 def _reseated(own: pa.Table, answers: pa.Table, discount: float) -> pa.Table:
-    """Seat the word pairs for which this slice speaks anew."""
+    """Seat the word pairs for which a slice speaks anew; returns the tables beyond the first of each."""
     answers = answers.sort_by("bucket")
-    pairs = Restaurants.of(own, answers, discount)
-    sizes = [len(unpacked(x.as_py(), "<i8")) for x in answers.column("counts")]
-    rows = _seated(answers.column("bucket").to_pylist(), sizes, pairs.first, pairs.second, pairs.seating(len(pairs.chances)) * (pairs.totals % 2))
+    first, second, totals = (unpacked(x, kind) for x, kind in zip(own.column("shared")[0].as_py(), ("<u4", "<u4", "<i8")))
+    pairs = Restaurants.of(first, second, np.arange(len(first)), totals, answers, discount)
+    word_bucket = np.repeat(answers.column("bucket").to_numpy(), [len(unpacked(x.as_py(), "<i8")) for x in answers.column("counts")])
+    rows = _seated(word_bucket, first, second, pairs.seating(len(pairs.chances)) - 1)
     return pa.Table.from_pylist([{"slice": own.column("slice")[0].as_py()} | x for x in rows])
 
 
-def _scores(own: pa.Table, answers: pa.Table, discount: float, vocabulary: float) -> pa.Table:
-    """Sum the log-probabilities of the words of every document of a slice."""
-    pairs = Restaurants.of(own, answers.sort_by("bucket"), discount)
+def _scores(own: pa.Table, known: pa.Table, discount: float, vocabulary: float) -> pa.Table:
+    """Sum the log-probabilities of the words of every document of a slice; ``known`` has the counts of its pairs in bucket -1."""
+    known = known.sort_by("bucket")
+    totals, answers = unpacked(known.column("counts")[0].as_py(), "<i8"), known.slice(1)
+    n_words = sum(len(unpacked(x.as_py(), "<i8")) for x in answers.column("counts"))
+    pairs = Restaurants.of(*word_pairs(unpacked(own.column("tokens")[0].as_py(), "<u4"), own.column("end")[0].as_py(), n_words), totals, answers, discount)
     tokens = np.array(own.column("n_tokens")[0].as_py())
     doc, counts = np.repeat(np.arange(len(tokens)), tokens), pairs.counts[pairs.second]
     total = lambda values: np.bincount(doc, values[pairs.pair], len(tokens))
@@ -451,6 +480,19 @@ def _scores(own: pa.Table, answers: pa.Table, discount: float, vocabulary: float
     )
 
 
+def count_words(slices: DataFrame) -> DataFrame:
+    """All distinct words of the corpus in buckets."""
+    asked = slices.select("slice", F.explode("asked").alias("a")).select("slice", "a.*")
+    return checkpointed(asked.groupBy("bucket").applyInArrow(_menu, MENU_DDL))
+
+
+def count_pairs(slices: DataFrame, buckets: int) -> DataFrame:
+    """Corpus counts of the word pairs of every slice."""
+    totals = slices.mapInArrow(lambda b: _asked_pairs(b, buckets), "slice long, bucket long, keys binary, counts binary").groupBy("bucket").applyInArrow(_pair_totals, "slice long, bucket long, totals binary")
+    own = slices.select("slice", "tokens", "end", "buckets").groupBy("slice")
+    return checkpointed(own.cogroup(totals.groupBy("slice")).applyInArrow(lambda s, t: _with_totals(s, t, buckets), COUNTED_DDL))
+
+
 def learn_words(menus: DataFrame, start: Sample | None) -> list[Sample]:
     """Gibbs sweeps over the restaurant of single words and the spelling model below it, from the state ``start``."""
     spark, sample, samples = menus.sparkSession, start, []
@@ -476,7 +518,7 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Customers of each bucket, and its words with one and with two of them."""
     for batch in batches:
         for content in batch.column("customers").to_pylist():
-            own = unpacked(content, "<i8")
+            own = unpacked(content[-1], "<i8")
             yield pa.RecordBatch.from_pydict({"customers": [int(own.sum())], "once": [int((own == 1).sum())], "twice": [int((own == 2).sum())]})
 
 
@@ -493,35 +535,30 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     named = identified(docs.withColumn("__held_out", F.coalesce(held_out, F.lit(False))), id_col, text_col, "__held_out").withColumnRenamed("__held_out", "held_out")
     id_type = named.schema["doc_id"].dataType.simpleString()
     buckets = 1 + (named.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
-    arrow = lambda ddl: to_arrow_schema(spark.createDataFrame([], ddl).schema)
-
-    own = f"slice long, doc_ids array<{id_type}>, held_out array<boolean>, n_tokens array<long>, tokens binary, end long"
-    cut = f"{own}, asked array<struct<bucket:bigint,words:binary,counts:binary>>"
-    cut_schema = arrow(cut)
-    slices = checkpointed(named.mapInArrow(lambda b: _slices(b, buckets, cut_schema), cut))
-    asked = slices.select("slice", F.explode("asked").alias("a")).select("slice", "a.*")
-    menus = checkpointed(asked.groupBy("bucket").applyInArrow(_menu, MENU_DDL))
+    ddl = f"slice long, doc_ids array<{id_type}>, held_out array<boolean>, n_tokens array<long>, tokens binary, end long, buckets binary, asked array<struct<bucket:bigint,words:binary,counts:binary>>"
+    schema = to_arrow_schema(spark.createDataFrame([], ddl).schema)
+    slices = checkpointed(named.mapInArrow(lambda b: _slices(b, buckets, schema), ddl))
+    menus = count_words(slices)
     n, v = (x or 0 for x in menus.agg(F.sum("n"), F.sum("v")).first())
+    release_shuffles(spark)
+    counted = count_pairs(slices, buckets)
+    release_shuffles(spark)
+    discount = fitted_discount(*(x or 0 for x in counted.agg(F.sum("once"), F.sum("twice")).first()))
 
-    pairs = slices.mapInArrow(lambda b: _asked_pairs(b, buckets), "slice long, bucket long, keys binary, counts binary")
-    totals = pairs.groupBy("bucket").applyInArrow(_pair_totals, "slice long, bucket long, totals binary")
-    counted = f"{own}, totals binary, seated array<struct<bucket:bigint,inside:binary,served:binary>>, once long, twice long"
-    counted_schema = arrow(counted)
-    texts = checkpointed(slices.groupBy("slice").cogroup(totals.groupBy("slice")).applyInArrow(lambda s, t: _with_totals(s, t, buckets, counted_schema), counted))
-    discount = fitted_discount(*(x or 0 for x in texts.agg(F.sum("once"), F.sum("twice")).first()))
-
-    seated, state = texts.select("slice", F.explode("seated").alias("a")).select("slice", "a.*"), None
+    seated, state = counted.select("slice", F.explode("seated").alias("a")).select("slice", "a.*"), None
     for seating in range(PAIR_SEATINGS):
         menus = checkpointed(seated.groupBy("bucket").cogroup(menus.groupBy("bucket")).applyInArrow(_received, MENU_DDL))
         samples = learn_words(menus, state)
         state, shared = samples[-1], spark.sparkContext.broadcast(samples)
         menus = menus.mapInArrow(lambda b, shared=shared: _predicted(b, shared.value), MENU_DDL)
-        answers = menus.mapInArrow(_answers, "slice long, bucket long, counts binary, tables array<binary>, chances array<binary>").groupBy("slice")
+        answers = menus.mapInArrow(_answers, "slice long, bucket long, counts binary, tables array<binary>, chances array<binary>")
         if seating < PAIR_SEATINGS - 1:
-            known = texts.select("slice", "tokens", "end", "totals").groupBy("slice")
-            seated = known.cogroup(answers).applyInArrow(lambda s, a: _reseated(s, a, discount), "slice long, bucket long, inside binary, served binary")
+            seated = counted.select("slice", "shared").groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(lambda s, a: _reseated(s, a, discount), "slice long, bucket long, inside binary, served binary")
+    del seated
+    release_shuffles(spark)
+    known = answers.unionByName(counted.select("slice", F.lit(-1).cast("long").alias("bucket"), F.col("totals").alias("counts")), allowMissingColumns=True)
     out = f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    scored = texts.drop("seated", "once", "twice").groupBy("slice").cogroup(answers).applyInArrow(lambda s, a: _scores(s, a, discount, float(n + v + 1)), out)
+    scored = slices.drop("asked", "buckets").groupBy("slice").cogroup(known.groupBy("slice")).applyInArrow(lambda s, k: _scores(s, k, discount, float(n + v + 1)), out)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(n)).cast("long").alias("train_tokens"), "base_score", "score")
 
 
