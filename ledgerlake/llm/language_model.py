@@ -43,6 +43,8 @@ SWEEPS, AVERAGED = 4, 3
 #: Seatings of the word pairs: the first gives every pair one table, each later one follows from the one before.
 PAIR_SEATINGS = 2
 KEY_BYTES = 5
+#: Zstandard level of all that is stored or sent.
+LEVEL = 6
 #: A bucket of words: training counts, where the words of each slice stand, and for every seating of the word pairs
 #: the customers of each word as a dish, the tables in its own restaurant and its chance.
 MENU_DDL = "bucket long, words binary, counts binary, n long, v long, slices array<long>, places array<binary>, customers array<binary>, tables array<binary>, chances array<binary>"
@@ -61,7 +63,7 @@ ANSWER = pa.schema([("slice", pa.int64()), ("bucket", pa.int64()), ("counts", pa
 def packed(values: np.ndarray, kind: str) -> bytes:
     """Compressed numbers; bytes of equal rank stand together, as the upper ones are mostly equal."""
     plain = np.ascontiguousarray(values, kind).view(np.uint8)
-    return zstandard.compress(plain.reshape(-1, np.dtype(kind).itemsize).T.tobytes(), 1)
+    return zstandard.compress(plain.reshape(-1, np.dtype(kind).itemsize).T.tobytes(), LEVEL)
 
 
 def unpacked(content: bytes, kind: str) -> np.ndarray:
@@ -226,14 +228,16 @@ def _slices(batches: Iterator[pa.RecordBatch], buckets: int, schema: pa.Schema)
         data = chosen_words(data, ends, first_places(ids)) + END
         ends = np.flatnonzero(np.frombuffer(data, np.uint8) == 32) + 1
         bucket = (hashes % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
+        names = np.array([data[a:b] for a, b in zip(np.append(0, ends).tolist(), ends.tolist())], object)
+        order = np.argsort(names, kind="stable")  # neighbours in the alphabet pack best
+        order = order[np.argsort(bucket[order], kind="stable")]
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
         tokens, sizes = rank[np.insert(ids, words.first[1:], len(order) - 1)], np.diff(words.first) + 1
         learned = np.repeat(~part.column("held_out").to_numpy(zero_copy_only=False), sizes)
         counts = np.bincount(tokens, learned, len(order))
         asked = [
-            {"bucket": int(bucket[own[0]]), "words": zstandard.compress(chosen_words(data, ends, own), 1), "counts": packed(counts[rank[own]], "<u4")}
+            {"bucket": int(bucket[own[0]]), "words": zstandard.compress(chosen_words(data, ends, own), LEVEL), "counts": packed(counts[rank[own]], "<u4")}
             for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
         ]
         row = {
@@ -258,7 +262,7 @@ def _menu(table: pa.Table) -> pa.Table:
     places = [packed(own, "<u4") for own in np.split(ids, np.cumsum([t.count(b" ") for t in texts])[:-1])]
     row = {
         "bucket": table.column("bucket")[0].as_py(),
-        "words": zstandard.compress(chosen_words(data, ends, first_places(ids)), 1),
+        "words": zstandard.compress(chosen_words(data, ends, first_places(ids)), LEVEL),
         "counts": packed(counts, "<i8"),
         "n": int(counts.sum()),
         "v": int((counts > 0).sum()),
@@ -337,8 +341,8 @@ def _with_totals(own: pa.Table, totals: pa.Table, buckets: int) -> pa.Table:
     shared = speaks > 1
     counted = {
         "slice": row["slice"],
-        "totals": packed(found, "<i8"),
-        "shared": [packed(first[shared], "<u4"), packed(second[shared], "<u4"), packed(found[shared], "<i8")],
+        "totals": packed(found // 2, "<i8"),
+        "shared": [packed(first[shared], "<u4"), packed(second[shared], "<u4"), packed(speaks[shared], "<i8")],
         "seated": _seated(word_bucket, first, second, speaks > 0),
         "once": int((speaks == 1).sum()),
         "twice": int((speaks == 2).sum()),
@@ -437,15 +441,14 @@ class Restaurants:
 
     def seating(self, state: int) -> np.ndarray:
         """Tables of every pair in one of the seatings."""
-        customers = self.totals // 2
         if not state:
-            return np.minimum(customers, 1)
+            return np.minimum(self.totals, 1)
         weight = self.fresh(state - 1)
-        return seat(customers, weight, self.discount, repeatable_draw(weight, state))
+        return seat(self.totals, weight, self.discount, repeatable_draw(weight, state))
 
     def predict(self) -> np.ndarray:
         """Probability of the second word of every pair after the first, averaged over the seatings."""
-        each = [self.totals // 2 - self.discount * self.seating(k) + self.fresh(k) for k in range(len(self.chances))]
+        each = [self.totals - self.discount * self.seating(k) + self.fresh(k) for k in range(len(self.chances))]
         return np.mean(each, axis=0) / (STRENGTH + self.counts[self.first])
 
 

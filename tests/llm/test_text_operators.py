@@ -281,7 +281,7 @@ def test_pair_chances_sum_to_one():
     first, second = (x.ravel() for x in np.indices((n, n)))
     single = pick.dirichlet(np.ones(n))
     one = np.minimum(counts, 1).sum(1)
-    pairs = language_model.Restaurants(first, second, np.arange(n * n), 2 * counts.ravel(), counts.sum(1), [one], [single], 0.7)
+    pairs = language_model.Restaurants(first, second, np.arange(n * n), counts.ravel(), counts.sum(1), [one], [single], 0.7)
     again = pairs.seating(1).reshape(n, n)
     assert ((again >= np.minimum(counts, 1)) & (again <= counts)).all()
     pairs.tables.append(again.sum(1))
