@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -450,7 +450,8 @@ KPI_ROLLUP_CUSTOMER_GROUP = (
 def kpi_rollup_customer_group(star: Mapping[str, DataFrame], filters: Filters = Filters()) -> DataFrame:
     """Customer group -> customer matrix, by default over all dates, with group
     subtotals and a grand total; active customers recounted at each level."""
-    rows = _with_customer(_apply_filters(star["fact_sales"], star, filters, "date_key"), star, "customer_id", "customer_group")
+    rows = condensed_sales(_apply_filters(star["fact_sales"], star, filters, "date_key"), "customer_key")
+    rows = _with_customer(rows, star, "customer_id", "customer_group")
     out = hierarchy_matrix(rows, ["customer_group", "customer_id"], ["customer_group", "customer"])
     return conform(out, KPI_ROLLUP_CUSTOMER_GROUP)
 
@@ -523,10 +524,26 @@ def _with_product(df: DataFrame, star, *cols: str) -> DataFrame:
     return df.join(star["dim_product"].select("product_key", *cols), "product_key")
 
 
+def condensed_sales(sales: DataFrame, *keys: str) -> DataFrame:
+    """Sales rows summed per ``keys``, so that few rows meet the dimensions.
+
+    Document types and positive, negative and zero lines stay apart, so every
+    sales measure over the result is the one over ``sales``.
+    """
+    amounts = ("net_sales_signed", "cogs_signed", "gross_sales_signed", "quantity_signed", "discount_signed")
+    groups = sales.groupBy(*keys, "source_document_type", F.signum(K.net()).alias("_sign"))
+    return groups.agg(*[F.sum(c).cast(M.DEC).alias(c) for c in amounts]).drop("_sign")
+
+
+def _condensed_orders(orders: DataFrame, *keys: str) -> DataFrame:
+    """Order lines summed per order and ``keys``."""
+    return orders.groupBy(*keys, "sales_order_id").agg(F.sum("net_order_amount").alias("net_order_amount"))
+
+
 def _period_sales_by(period: ReportingPeriod, star, key_cols: Sequence[str], dim: str) -> DataFrame:
-    rows = period.sales()
+    rows = condensed_sales(period.sales(), f"{dim}_key")
     rows = _with_customer(rows, star, *key_cols) if dim == "customer" else _with_product(rows, star, *key_cols)
-    return K.with_sales_finals(rows.groupBy(*key_cols).agg(*K.sales_parts()))
+    return K.with_sales_finals(rows.groupBy(*key_cols).agg(*K.sales_sums()))
 
 
 MONTHLY_TREND = "year_month string, net_sales decimal(38,4), gross_profit decimal(38,4), sales_growth_pct double"
@@ -649,6 +666,12 @@ def customer_margin_attention(
     return conform(top_n(hits, "net_sales", ["customer_id"], n), CUSTOMER_MARGIN_ATTENTION)
 
 
+def _people_matrix(period: ReportingPeriod, label: Callable[[DataFrame], DataFrame], levels: Sequence[str], *keys: str) -> DataFrame:
+    """``hierarchy_matrix`` of a period's sales, orders and prior sales, summed per ``keys`` before ``label`` names them."""
+    sales, prior = (label(condensed_sales(rows, *keys)) for rows in (period.sales(), period.prior_sales()))
+    return hierarchy_matrix(sales, levels, order_rows=label(_condensed_orders(period.orders(), *keys)), prior_rows=prior)
+
+
 SALESPERSON_MATRIX = (
     "level string, salesperson_id string, customer_group string, customer_id string, "
     "net_sales decimal(38,4), sales_growth_pct double, units_sold decimal(38,4), order_count bigint, "
@@ -666,8 +689,7 @@ def salesperson_matrix(star: Mapping[str, DataFrame], filters: Filters = Filters
         df = df.join(star["dim_salesperson"].select("salesperson_key", "salesperson_id"), "salesperson_key")
         return _with_customer(df, star, "customer_id", "customer_group")
 
-    out = hierarchy_matrix(label(period.sales()), levels, order_rows=label(period.orders()), prior_rows=label(period.prior_sales()))
-    return conform(out, SALESPERSON_MATRIX)
+    return conform(_people_matrix(period, label, levels, "salesperson_key", "customer_key"), SALESPERSON_MATRIX)
 
 
 CUSTOMER_GROUP_MATRIX = (
@@ -683,8 +705,7 @@ def customer_group_matrix(star: Mapping[str, DataFrame], filters: Filters = Filt
     def label(df):
         return _with_customer(df, star, "customer_id", "customer_group")
 
-    out = hierarchy_matrix(label(period.sales()), levels, order_rows=label(period.orders()), prior_rows=label(period.prior_sales()))
-    return conform(out, CUSTOMER_GROUP_MATRIX)
+    return conform(_people_matrix(period, label, levels, "customer_key"), CUSTOMER_GROUP_MATRIX)
 
 
 CATEGORY_PRODUCT_MATRIX = (
