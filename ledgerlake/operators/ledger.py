@@ -10,6 +10,7 @@ from ..functions import money as M
 from ..functions.frames import conform, union_all
 from ..functions.keys import dense_index
 from ..sources.raw import RawTables
+from .facts import lookup
 from .posting import sales_movements
 
 POSTED_LEDGER = (
@@ -69,7 +70,7 @@ def post_ledger(raw: RawTables) -> DataFrame:
         moves = moves.unionByName(part, allowMissingColumns=True)
     products = raw.unique("product").select("product_id", "standard_unit_cost")
     valued = F.coalesce("_valued_quantity", "quantity")
-    out = moves.join(products, "product_id").withColumns(
+    out = moves.join(lookup(products), "product_id").withColumns(
         {
             "remaining_quantity": F.greatest(F.col("quantity"), M.zero()),
             "cost_amount_actual": M.money_times(valued, F.coalesce("_unit_cost", "standard_unit_cost")),

@@ -2,8 +2,26 @@
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ledgerlake.functions import measures as K
-from ledgerlake.operators import analysis
+from ledgerlake.operators import analysis, facts
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_large_dimensions_make_fact_rows_move(spark, monkeypatch):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines, dimension = (spark.range(20).select(F.col("id").alias(name)) for name in ("product_id", "known"))
+        joined = lambda: _plan(lines.join(facts.lookup(dimension), F.col("product_id") == F.col("known")))
+        assert "BroadcastHashJoin" in joined()
+        monkeypatch.setattr(facts, "LOOKUP_ROWS", 19)
+        assert "SortMergeJoin" in joined()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_condensed_sales_give_the_same_measures(spark):
