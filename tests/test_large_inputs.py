@@ -1,17 +1,42 @@
 """Work per task and rows per join stay bounded when the tables grow."""
 
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerlake import session
 from ledgerlake.functions import measures as K
 from ledgerlake.operators import analysis, facts
 
+SETTINGS = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_shuffles_are_split_by_the_size_of_the_input(spark):
+    current = lambda: [spark.conf.get(key, None) for key in SETTINGS]
+    before = current()
+    with session.sized_shuffles(spark, 0):
+        with session.sized_shuffles(spark, 50 * session.TASK_BYTES + 1):
+            assert current() == [f"{session.TASK_BYTES}b", "51"]
+            assert re.search(r"hashpartitioning\(.*, 51\)", _plan(spark.range(9).groupBy(F.col("id") % 3).count()))
+        assert current() != before
+    assert current() == before
+
+
+def test_smaller_partitions_of_the_session_stay(spark):
+    spark.conf.set(SETTINGS[0], "1m")
+    try:
+        with session.sized_shuffles(spark, 0):
+            assert spark.conf.get(SETTINGS[0]) == f"{1024 * 1024}b"
+        assert spark.conf.get(SETTINGS[0]) == "1m"
+    finally:
+        spark.conf.unset(SETTINGS[0])
+
+
 def test_only_large_dimensions_make_fact_rows_move(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
