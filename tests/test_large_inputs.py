@@ -3,11 +3,13 @@
 import re
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake import session
 from ledgerlake.functions import measures as K
 from ledgerlake.operators import analysis, facts
+from ledgerlake.sources.raw import RawTables
 
 SETTINGS = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
@@ -49,6 +51,14 @@ def test_only_large_dimensions_make_fact_rows_move(spark, monkeypatch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.mark.parametrize("name, key", [("inventory_ledger_entry", "inventory_ledger_entry_id"), ("sales_order_header", "sales_order_id")])
+def test_repeats_are_dropped_after_one_shuffle_without_a_sort_before_it(spark, name, key):
+    rows = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", "y"), (None, "z")], f"{key} string, note string")
+    unique = RawTables({name: rows}).unique(name)
+    assert "Aggregate" not in _plan(unique).split("Exchange")[1]
+    assert sorted(unique.collect(), key=str) == sorted([("a", "x"), ("b", "y"), (None, "z")], key=str)
+
+
 def test_condensed_sales_give_the_same_measures(spark):
     """Lines that cancel out, zero lines and NULL amounts count as they do row by row."""
     lines = [(1, "invoice", 5), (1, "invoice", -5), (2, "invoice", 0), (3, "credit_memo", -2), (3, "invoice", 7), (4, "invoice", None)]
