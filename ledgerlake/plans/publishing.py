@@ -13,6 +13,7 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from ..session import new_run_dir
 from ..sources import csv_io, files, manifest, schemas
 from ..sources.raw import RawTables
 from . import semantic, suites
-from .warehouse import STAR_TABLES, Warehouse, row_counts, write_table
+from .warehouse import SIDE_BY_SIDE, STAR_TABLES, Warehouse, row_counts, write_table
 
 
 def _gate(wh: Warehouse, override: bool, report_path: str | None) -> suites.ValidationReport:
@@ -180,7 +181,8 @@ def refresh_warehouse(
     published = report.ok or override
     if published:
         semantic.position_sales(wh)
-        for name, build in semantic.REPORT_VIEWS.items() if with_views else ():
-            write_table(build(wh), f"{run_dir}/views/{name}")
+        with ThreadPoolExecutor(max_workers=SIDE_BY_SIDE) as pool:
+            views = semantic.REPORT_VIEWS.items() if with_views else ()
+            list(pool.map(lambda view: write_table(view[1](wh), f"{run_dir}/views/{view[0]}"), views))
         files.write_text(spark, f"{root}/{POINTER}", run_dir)
     return frozen, report, published
