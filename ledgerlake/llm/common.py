@@ -21,6 +21,8 @@ from ledgerlake.session import work_dir
 #: The bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = (32, 9, 10, 11, 12, 13)
 SLICE_BYTES = 4 << 20
+#: For work that gives a result per text and keeps nothing per slice: hashing takes some 60 bytes of memory for each byte of a slice.
+SMALL_SLICE_BYTES = 1 << 20
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import BLANKS, byte_table, checkpointed, identified, split_words, text_slices, with_row_key, word_hashes
+from ledgerlake.llm.common import BLANKS, SMALL_SLICE_BYTES, byte_table, checkpointed, identified, split_words, text_slices, with_row_key, word_hashes
 
 #: ASCII characters other than letters and digits separate words, and case is ignored.
 PLAIN = byte_table(separators=(*BLANKS, *(b for b in range(128) if not chr(b).isalnum())))
@@ -76,7 +76,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterat
 
 def _passages(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Stretches of words around seeds, as wide as the longest item that seeks them."""
-    for part in text_slices(batches):
+    for part in text_slices(batches, max_bytes=SMALL_SLICE_BYTES):
         hashes, first = _hashed(part.column("text"))
         sizes = table[hashes & np.uint64(PLACES - 1)]
         hits = np.flatnonzero(sizes)

@@ -11,13 +11,12 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
-from ledgerlake.llm.common import byte_table, mixed, split_words, text_slices, word_hashes
+from ledgerlake.llm.common import SMALL_SLICE_BYTES, byte_table, mixed, split_words, text_slices, word_hashes
 
 BUCKET_BITS = 16
 #: Lengths in bytes of the character n-grams; they may cross word borders but not texts.
@@ -95,7 +94,7 @@ def train(documents: list[tuple[np.ndarray, np.ndarray]], labels: list[int], siz
 
 
 def _featurised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in text_slices(batches):
+    for part in text_slices(batches, max_bytes=SMALL_SLICE_BYTES):
         runs = list(feature_runs(part.column("text")))
         each = [np.unique(np.concatenate([f[s[d] : e[d]] for f, s, e in runs]), return_counts=True) for d in range(part.num_rows)]
         yield pa.RecordBatch.from_arrays(
@@ -120,15 +119,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     return train([(f, (n / max(1, n.sum())).astype(np.float32)) for f, n in documents], [r[2] for r in rows])
 
 
+def score_batch(model: QualityModel, texts: pa.Array) -> np.ndarray:
+    """``model.score`` slice by slice, so that its memory does not depend on the number of texts."""
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    return np.concatenate([np.empty(0), *(model.score(part.column(0)) for part in text_slices([batch], max_bytes=SMALL_SLICE_BYTES))])
+
+
 def scorer(spark: SparkSession, model: QualityModel) -> Callable[[Column], Column]:
     """A column function that scores whole texts; null counts as empty."""
     shared = spark.sparkContext.broadcast(model)
 
-    @pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in texts:
-            batch = pa.RecordBatch.from_arrays([pa.array(column, pa.string(), from_pandas=True)], ["text"])
-            yield pd.Series(np.concatenate([shared.value.score(part.column(0)) for part in text_slices([batch])] or [np.empty(0)]))
+            yield pa.array(score_batch(shared.value, column))
 
     return score
 

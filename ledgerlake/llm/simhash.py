@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import byte_table, checkpointed, identified, split_words, text_slices, with_row_key
+from ledgerlake.llm.common import SMALL_SLICE_BYTES, byte_table, checkpointed, identified, split_words, text_slices, with_row_key
 
 TILE = 1024
 SEED = 42
@@ -129,7 +129,7 @@ def simhash_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     named = identified(docs, id_col, text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_bytes=SMALL_SLICE_BYTES):
             found = fingerprints(part.column("text"), shingle).view(np.int64)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found)], ["doc_id", "fingerprint"])
 
