@@ -29,6 +29,20 @@ def test_shuffles_are_split_by_the_size_of_the_input(spark):
     assert current() == before
 
 
+def test_file_reads_are_split_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_BYTES", 1024)
+    spark.range(0, 4000, 1, 4).write.parquet(str(tmp_path / "rows"))
+    tasks = lambda: spark.read.parquet(str(tmp_path / "rows")).rdd.getNumPartitions()
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert tasks() == 1
+        with session.sized_shuffles(spark, 0):
+            assert tasks() >= 4
+        assert tasks() == 1
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_smaller_partitions_of_the_session_stay(spark):
     spark.conf.set(SETTINGS[0], "1m")
     try:
